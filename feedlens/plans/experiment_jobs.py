@@ -307,3 +307,181 @@ def ctr_experiment_report(spark: SparkSession, tables_dir: str, start=START, end
         .unionByName(welch_row(bk, "bucket_ctr", "welch_bucket_ctr"))
     )
     return rows.withColumn("significant", F.when(F.col("p").isNotNull(), F.col("p") <= alpha))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for cross-checking
+# the standard runs above.  DuckDB has no t or normal distribution function,
+# so tail probabilities integrate the density with Simpson's rule
+# (2,000 panels), accurate to about 1e-9.
+# ---------------------------------------------------------------------------
+
+_UTC_DATE = "CAST(timezone('UTC', time) AS DATE)"
+
+# Two-sided Student-t tail at (t, df): 1 - 2 C * integral of cos^(df-1) from 0 to atan(|t|/sqrt(df)).
+_T_TAIL = """CASE WHEN t IS NULL OR df IS NULL THEN NULL ELSE LEAST(1.0, 1.0
+    - 2.0 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi())
+    * (SELECT atan(abs(t) / sqrt(df)) / 6000.0
+              * sum(CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                    * pow(cos(i * atan(abs(t) / sqrt(df)) / 2000.0), df - 1))
+       FROM range(0, 2001) AS r(i))) END"""
+
+# Two-sided normal tail at z: min(1, 2 * (1 - Phi(z))).
+_Z_TAIL = """CASE WHEN z IS NULL THEN NULL WHEN z <= 0 THEN 1.0 ELSE LEAST(1.0, 1.0
+    - 2.0 * (SELECT z / 6000.0 * sum(CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                                      * exp(-pow(i * z / 2000.0, 2) / 2))
+             FROM range(0, 2001) AS r(i)) / sqrt(2 * pi())) END"""
+
+
+def _units_sql(start, end, arms=None) -> str:
+    arm_filter = "" if arms is None else f" AND exp_group IN ({', '.join(str(a) for a in arms)})"
+    return f"""units AS (
+    SELECT exp_group, user_id, views, likes,
+           CASE WHEN views = 0 THEN NULL ELSE likes::DOUBLE / views END AS ctr
+    FROM (SELECT exp_group, user_id,
+                 count(*) FILTER (WHERE action = 'view') AS views,
+                 count(*) FILTER (WHERE action = 'like') AS likes
+          FROM feed_actions
+          WHERE {_UTC_DATE} BETWEEN DATE '{start}' AND DATE '{end}'
+            AND exp_group IS NOT NULL{arm_filter}
+          GROUP BY exp_group, user_id) AS per_user)"""
+
+
+def _welch_sql(sample_cte: str, a, b, keys: str = "") -> str:
+    """Welch test over a CTE ``s(keys..., g, v)``."""
+    sel = f"{keys}, " if keys else ""
+    grp = f" GROUP BY {keys}" if keys else ""
+    return f"""{sample_cte},
+m AS (
+    SELECT {sel}count(v) FILTER (WHERE g = {a!r}) AS n_a, count(v) FILTER (WHERE g = {b!r}) AS n_b,
+           avg(v) FILTER (WHERE g = {a!r}) AS mean_a, avg(v) FILTER (WHERE g = {b!r}) AS mean_b,
+           var_samp(v) FILTER (WHERE g = {a!r}) AS var_a, var_samp(v) FILTER (WHERE g = {b!r}) AS var_b
+    FROM s WHERE v IS NOT NULL AND g IN ({a!r}, {b!r}){grp}),
+w AS (
+    SELECT *,
+           CASE WHEN n_a >= 2 AND n_b >= 2 AND NOT (var_a = 0 AND var_b = 0)
+                THEN (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
+           CASE WHEN n_a >= 2 AND n_b >= 2 AND NOT (var_a = 0 AND var_b = 0)
+                THEN pow(var_a / n_a + var_b / n_b, 2)
+                     / (pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)) END AS df
+    FROM m)"""
+
+
+def _rank_sum_sql(sample_cte: str, a, b) -> str:
+    """Mann-Whitney over a CTE ``s(g, v)``, from mid-ranks: U_a = R_a - n_a (n_a + 1) / 2."""
+    return f"""WITH {sample_cte},
+x AS (SELECT g, v FROM s WHERE v IS NOT NULL AND g IN ({a}, {b})),
+r AS (SELECT g, rank() OVER (ORDER BY v) + (count(*) OVER (PARTITION BY v) - 1) / 2.0 AS mr FROM x),
+agg AS (SELECT count(*) FILTER (WHERE g = {a}) AS n_a, count(*) FILTER (WHERE g = {b}) AS n_b,
+               sum(mr) FILTER (WHERE g = {a}) AS r_a FROM r),
+ties AS (SELECT coalesce(sum(c * c * c - c), 0) AS tt FROM (SELECT count(*)::DOUBLE AS c FROM x GROUP BY v) AS t),
+u AS (SELECT n_a, n_b,
+             CASE WHEN n_a > 0 AND n_b > 0 THEN coalesce(r_a, 0) - n_a * (n_a + 1) / 2.0 END AS u,
+             n_a::DOUBLE * n_b / 12.0 * (n_a + n_b + 1
+                 - tt / nullif((n_a + n_b)::DOUBLE * (n_a + n_b - 1), 0)) AS var
+      FROM agg, ties),
+zz AS (SELECT n_a, n_b, u,
+              CASE WHEN u IS NOT NULL AND var > 0 THEN (abs(u - n_a * n_b / 2.0) - 0.5) / sqrt(var) END AS z
+       FROM u)
+SELECT n_a, n_b, u, z, {_Z_TAIL} AS p FROM zz"""
+
+
+USER_CTR_SQL = f"WITH {_units_sql(START, END)} SELECT * FROM units"
+
+ARM_SIZES_SQL = f"""WITH {_units_sql(AA_START, AA_END)}
+SELECT exp_group, count(*) AS n_users, count(ctr) AS n_ctr FROM units GROUP BY exp_group"""
+
+GLOBAL_CTR_SQL = f"""WITH {_units_sql(START, END)}
+SELECT exp_group, sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
+       CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes)::DOUBLE / sum(views) END AS ctr
+FROM units GROUP BY exp_group"""
+
+WELCH_CTR_TEST_SQL = "WITH " + _welch_sql(
+    f"{_units_sql(START, END, [ARM_A, ARM_B])}, s AS (SELECT exp_group AS g, ctr AS v FROM units)", ARM_A, ARM_B
+) + f"\nSELECT n_a, n_b, mean_a, mean_b, t, df, {_T_TAIL} AS p FROM w"
+
+MANN_WHITNEY_CTR_SQL = _rank_sum_sql(
+    f"{_units_sql(START, END, [ARM_A, ARM_B])}, s AS (SELECT exp_group AS g, ctr AS v FROM units)", ARM_A, ARM_B
+)
+
+_SMOOTHED_CTE = f"""{_units_sql(START, END, [ARM_A, ARM_B])},
+pooled AS (SELECT exp_group, CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes)::DOUBLE / sum(views) END AS r
+           FROM units GROUP BY exp_group),
+smoothed AS (
+    SELECT u.exp_group, u.user_id, u.views, u.likes, u.ctr,
+           CASE WHEN u.views + {SMOOTHING} = 0 THEN NULL
+                ELSE (u.likes + {SMOOTHING} * p.r) / (u.views + {SMOOTHING}) END AS smoothed_ctr
+    FROM units AS u JOIN pooled AS p USING (exp_group))"""
+
+SMOOTHED_CTR_SQL = f"WITH {_SMOOTHED_CTE} SELECT * FROM smoothed"
+
+SMOOTHED_CTR_TEST_SQL = "WITH " + _welch_sql(
+    f"{_SMOOTHED_CTE}, s AS (SELECT exp_group AS g, smoothed_ctr AS v FROM smoothed)", ARM_A, ARM_B
+) + f"\nSELECT n_a, n_b, mean_a, mean_b, t, df, {_T_TAIL} AS p FROM w"
+
+LINEARIZED_LIKES_SQL = f"""WITH {_units_sql(START, END, [ARM_A, ARM_B])},
+r AS (SELECT CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes)::DOUBLE / sum(views) END AS r
+      FROM units WHERE exp_group = {ARM_A})
+SELECT exp_group, user_id, views, likes, likes - r.r * views AS linearized_likes FROM units, r"""
+
+WELCH_CTR_ALL_PAIRS_SQL = f"""WITH {_units_sql(START, END)},
+m AS (SELECT exp_group AS arm, count(ctr) AS n, avg(ctr) AS mean, var_samp(ctr) AS var FROM units GROUP BY exp_group),
+w AS (
+    SELECT a.arm AS arm_a, b.arm AS arm_b, a.n AS n_a, b.n AS n_b, a.mean AS mean_a, b.mean AS mean_b,
+           CASE WHEN a.n >= 2 AND b.n >= 2 AND NOT (a.var = 0 AND b.var = 0)
+                THEN (a.mean - b.mean) / sqrt(a.var / a.n + b.var / b.n) END AS t,
+           CASE WHEN a.n >= 2 AND b.n >= 2 AND NOT (a.var = 0 AND b.var = 0)
+                THEN pow(a.var / a.n + b.var / b.n, 2)
+                     / (pow(a.var / a.n, 2) / (a.n - 1) + pow(b.var / b.n, 2) / (b.n - 1)) END AS df
+    FROM m AS a JOIN m AS b ON a.arm < b.arm)
+SELECT arm_a, arm_b, n_a, n_b, mean_a, mean_b, t, df, {_T_TAIL} AS p FROM w"""
+
+_LINEARIZED_SAMPLES = f"""{_units_sql(START, END)},
+pairs(control, treatment) AS (VALUES {", ".join(f"({c}, {t})" for c, t in LINEARIZED_PAIRS)}),
+r AS (SELECT p.control, p.treatment,
+             CASE WHEN sum(u.views) = 0 THEN NULL ELSE sum(u.likes)::DOUBLE / sum(u.views) END AS r
+      FROM pairs AS p JOIN units AS u ON u.exp_group = p.control GROUP BY p.control, p.treatment),
+s AS (
+    SELECT p.control, p.treatment, 'ctr' AS method,
+           CASE WHEN u.exp_group = p.control THEN 'a' ELSE 'b' END AS g, u.ctr AS v
+    FROM pairs AS p JOIN units AS u ON u.exp_group IN (p.control, p.treatment)
+    UNION ALL
+    SELECT p.control, p.treatment, 'linearized' AS method,
+           CASE WHEN u.exp_group = p.control THEN 'a' ELSE 'b' END AS g, u.likes - r.r * u.views AS v
+    FROM pairs AS p JOIN units AS u ON u.exp_group IN (p.control, p.treatment)
+    JOIN r ON r.control = p.control AND r.treatment = p.treatment)"""
+
+LINEARIZED_CTR_COMPARISON_SQL = "WITH " + _welch_sql(
+    _LINEARIZED_SAMPLES, "a", "b", "control, treatment, method"
+) + f"\nSELECT control, treatment, method, n_a, n_b, t, {_T_TAIL} AS p FROM w"
+
+ARM_OVERLAP_USERS_SQL = f"""WITH per_arm AS (
+    SELECT user_id, exp_group, count(*) AS c FROM feed_actions
+    WHERE {_UTC_DATE} BETWEEN DATE '{START}' AND DATE '{END}' AND exp_group IS NOT NULL
+    GROUP BY user_id, exp_group),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY c DESC, exp_group) AS rn FROM per_arm)
+SELECT user_id, count(*) AS n_arms, sum(c)::BIGINT AS rows, max(CASE WHEN rn = 1 THEN exp_group END) AS main_arm
+FROM ranked GROUP BY user_id HAVING count(*) >= 2"""
+
+ASSIGNED_ARM_SIZES_SQL = f"""WITH active AS (
+    SELECT DISTINCT user_id FROM feed_actions WHERE {_UTC_DATE} BETWEEN DATE '{START}' AND DATE '{END}')
+SELECT p.exp_group,
+       count(*) FILTER (WHERE p.registered_at < TIMESTAMPTZ '{END} 00:00:00+00' + INTERVAL 1 DAY) AS registered,
+       count(*) FILTER (WHERE p.registered_at < TIMESTAMPTZ '{END} 00:00:00+00' + INTERVAL 1 DAY
+                        AND a.user_id IS NOT NULL) AS active
+FROM user_profiles AS p LEFT JOIN active AS a ON a.user_id = p.user_id
+GROUP BY p.exp_group"""
+
+ARM_ASSIGNMENT_MISMATCH_SQL = f"""SELECT p.exp_group AS assigned_group, f.exp_group AS event_group,
+       count(DISTINCT f.user_id) AS users, count(*) AS rows
+FROM feed_actions AS f JOIN user_profiles AS p ON p.user_id = f.user_id
+WHERE CAST(timezone('UTC', f.time) AS DATE) BETWEEN DATE '{START}' AND DATE '{END}'
+  AND (f.exp_group IS NULL OR f.exp_group <> p.exp_group)
+GROUP BY p.exp_group, f.exp_group"""
+
+CTR_EXPERIMENT_REPORT_SQL = f"""WITH welch AS ({WELCH_CTR_TEST_SQL}),
+rank_sum AS ({MANN_WHITNEY_CTR_SQL}),
+smoothed AS ({SMOOTHED_CTR_TEST_SQL})
+SELECT 'welch_ctr' AS method, n_a, n_b, t AS statistic, p, p <= {ALPHA} AS significant FROM welch
+UNION ALL SELECT 'mann_whitney_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM rank_sum
+UNION ALL SELECT 'welch_smoothed_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM smoothed"""

@@ -7,6 +7,8 @@ The standard run is the morning report of 2023-02-15 at 11:00 UTC, so
 from __future__ import annotations
 
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.time import yesterday
@@ -143,3 +145,160 @@ def message_row_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.message_row_quality(read_messages(spark, tables_dir))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for cross-checking
+# the standard runs above.
+# ---------------------------------------------------------------------------
+
+_Y = yesterday(AS_OF)
+_WEEK_START, _WEEK_END = kpis.window_days(AS_OF, DAYS)
+_AS_OF_TS = f"TIMESTAMPTZ '{AS_OF}:00+00'"
+
+
+def _feed_daily_sql(where: str) -> str:
+    return f"""WITH d AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions)
+SELECT date,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr,
+       count(DISTINCT user_id) AS dau
+FROM d {where} GROUP BY date"""
+
+
+FEED_KPIS_DAY_SQL = _feed_daily_sql(f"WHERE date = DATE '{_Y}'")
+FEED_KPIS_WEEK_SQL = _feed_daily_sql(f"WHERE date BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}'")
+FEED_KPIS_HISTORY_SQL = _feed_daily_sql("")
+
+FEED_ENGAGEMENT_SQL = f"""WITH d AS (
+    SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions
+    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}'),
+a AS (SELECT date,
+             count(*) FILTER (WHERE action = 'like') AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views,
+             count(DISTINCT user_id) FILTER (WHERE action = 'like') AS likers,
+             count(DISTINCT user_id) FILTER (WHERE action = 'view') AS viewers
+      FROM d GROUP BY date)
+SELECT date, likes, views,
+       CASE WHEN views = 0 THEN NULL ELSE likes::DOUBLE / views END AS ctr,
+       CASE WHEN likers = 0 THEN NULL ELSE likes::DOUBLE / likers END AS likes_per_user,
+       CASE WHEN viewers = 0 THEN NULL ELSE views::DOUBLE / viewers END AS views_per_user
+FROM a"""
+
+MESSAGE_ENGAGEMENT_SQL = f"""WITH d AS (
+    SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM message_actions
+    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}')
+SELECT date, count(*) AS messages_sent,
+       count(*)::DOUBLE / count(DISTINCT user_id) AS sent_per_user,
+       CASE WHEN count(DISTINCT receiver_id) = 0 THEN NULL
+            ELSE count(receiver_id)::DOUBLE / count(DISTINCT receiver_id) END AS received_per_user
+FROM d GROUP BY date"""
+
+_APP_COLUMNS = """f.likes, f.views, f.ctr, m.messages_sent, f.likes_per_user, f.views_per_user,
+       m.sent_per_user, m.received_per_user"""
+
+APP_KPIS_SQL = f"""WITH f AS ({FEED_ENGAGEMENT_SQL}), m AS ({MESSAGE_ENGAGEMENT_SQL})
+SELECT f.date, {_APP_COLUMNS} FROM f JOIN m ON f.date = m.date"""
+
+APP_KPIS_FULL_SQL = f"""WITH f AS ({FEED_ENGAGEMENT_SQL}), m AS ({MESSAGE_ENGAGEMENT_SQL})
+SELECT coalesce(f.date, m.date) AS date, {_APP_COLUMNS} FROM f FULL JOIN m ON f.date = m.date"""
+
+_SEGMENTS_CTE = f"""fu AS (SELECT DISTINCT user_id FROM feed_actions WHERE time < {_AS_OF_TS}),
+mu AS (SELECT DISTINCT user_id FROM message_actions WHERE time < {_AS_OF_TS}),
+seg AS (
+    SELECT coalesce(fu.user_id, mu.user_id) AS user_id,
+           CASE WHEN fu.user_id IS NOT NULL AND mu.user_id IS NOT NULL THEN 'both'
+                WHEN fu.user_id IS NOT NULL THEN 'feed' ELSE 'message' END AS segment
+    FROM fu FULL JOIN mu ON fu.user_id = mu.user_id)"""
+
+SERVICE_SEGMENTS_SQL = f"WITH {_SEGMENTS_CTE} SELECT user_id, segment FROM seg"
+
+
+def _user_days_cte(start, end) -> str:
+    return f"""ud AS (
+    SELECT DISTINCT user_id, date FROM (
+        SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions
+        UNION ALL
+        SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS date FROM message_actions) AS a
+    WHERE date BETWEEN DATE '{start}' AND DATE '{end}')"""
+
+
+USER_DAYS_SQL = f"WITH {_user_days_cte(USER_DAYS_START, USER_DAYS_END)} SELECT user_id, date FROM ud"
+
+DAU_BY_SEGMENT_SQL = f"""WITH {_SEGMENTS_CTE}, {_user_days_cte(_WEEK_START, _WEEK_END)}
+SELECT ud.date,
+       count(*) FILTER (WHERE seg.segment = 'both') AS dau_both,
+       count(*) FILTER (WHERE seg.segment = 'feed') AS dau_feed,
+       count(*) FILTER (WHERE seg.segment = 'message') AS dau_message
+FROM ud JOIN seg ON seg.user_id = ud.user_id GROUP BY ud.date"""
+
+
+def _retention_sql(start, end) -> str:
+    return f"""WITH {_user_days_cte(start, end)}
+SELECT ud.date, count(*) AS dau, count(prev.user_id) AS retain
+FROM ud LEFT JOIN ud AS prev ON prev.user_id = ud.user_id AND prev.date = ud.date - 1
+GROUP BY ud.date"""
+
+
+DAILY_RETENTION_SQL = _retention_sql(USER_DAYS_START, USER_DAYS_END)
+
+_FLOW_START = _WEEK_START - dt.timedelta(days=1)
+
+AUDIENCE_FLOW_SQL = f"""WITH r AS ({_retention_sql(_FLOW_START, _WEEK_END)}),
+l AS (SELECT date, dau, retain, coalesce(lag(dau) OVER (ORDER BY date), 0) AS prev FROM r)
+SELECT date, dau - retain AS new, retain, retain - prev AS gone FROM l WHERE date >= DATE '{_WEEK_START}'"""
+
+AUDIENCE_FLOW_FILLED_SQL = f"""WITH r AS ({_retention_sql(_FLOW_START, _WEEK_END)}),
+spine AS (SELECT CAST(d AS DATE) AS date
+          FROM generate_series(DATE '{_FLOW_START}', DATE '{_WEEK_END}', INTERVAL 1 DAY) AS g(d)),
+f AS (SELECT spine.date, coalesce(r.dau, 0) AS dau, coalesce(r.retain, 0) AS retain
+      FROM spine LEFT JOIN r ON r.date = spine.date),
+l AS (SELECT date, dau, retain, coalesce(lag(dau) OVER (ORDER BY date), 0) AS prev FROM f)
+SELECT date, dau - retain AS new, retain, retain - prev AS gone FROM l WHERE date >= DATE '{_WEEK_START}'"""
+
+
+def _first_seen_sql(table: str) -> str:
+    return f"""SELECT user_id, min(CAST(timezone('UTC', time) AS DATE)) AS first_date
+FROM {table} WHERE time < {_AS_OF_TS} GROUP BY user_id"""
+
+
+FIRST_SEEN_FEED_SQL = _first_seen_sql("feed_actions")
+FIRST_SEEN_MESSAGE_SQL = _first_seen_sql("message_actions")
+
+_ADOPTERS = f"""WITH ff AS ({FIRST_SEEN_FEED_SQL}), fm AS ({FIRST_SEEN_MESSAGE_SQL}),
+both_ AS (SELECT ff.user_id, ff.first_date AS feed_first, fm.first_date AS msg_first,
+                 greatest(ff.first_date, fm.first_date) AS adopted
+          FROM ff JOIN fm ON ff.user_id = fm.user_id)"""
+
+CROSS_SERVICE_ADOPTION_SQL = f"""{_ADOPTERS}
+SELECT adopted AS date, count(*) AS user_cnt FROM both_
+WHERE adopted BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}' GROUP BY adopted"""
+
+CROSS_SERVICE_ADOPTION_ASYMMETRIC_SQL = f"""{_ADOPTERS}
+SELECT adopted AS date, count(*) AS user_cnt FROM both_
+WHERE feed_first = DATE '{_WEEK_END}' OR msg_first BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}'
+GROUP BY adopted"""
+
+FEED_ROW_QUALITY_SQL = """WITH d AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions),
+rep AS (SELECT date, sum(k - 1)::BIGINT AS repeats
+        FROM (SELECT date, count(*) AS k FROM d
+              GROUP BY date, user_id, post_id, action, time, os, source, exp_group) AS g GROUP BY date)
+SELECT d.date, count(*) AS rows,
+       count(*) FILTER (WHERE action IS NULL OR action NOT IN ('view', 'like')) AS bad_action,
+       count(*) FILTER (WHERE os IS NULL OR os NOT IN ('iOS', 'Android')) AS bad_os,
+       count(*) FILTER (WHERE exp_group IS NULL) AS null_arm,
+       any_value(rep.repeats) AS repeats
+FROM d JOIN rep ON rep.date = d.date GROUP BY d.date"""
+
+MESSAGE_ROW_QUALITY_SQL = """WITH d AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM message_actions),
+rep AS (SELECT date, sum(k - 1)::BIGINT AS repeats
+        FROM (SELECT date, count(*) AS k FROM d GROUP BY date, user_id, receiver_id, time, os, source) AS g
+        GROUP BY date)
+SELECT d.date, count(*) AS rows,
+       count(*) FILTER (WHERE receiver_id IS NULL) AS null_receiver,
+       count(*) FILTER (WHERE receiver_id = user_id) AS self_sent,
+       count(*) FILTER (WHERE os IS NULL OR os NOT IN ('iOS', 'Android')) AS bad_os,
+       any_value(rep.repeats) AS repeats
+FROM d JOIN rep ON rep.date = d.date GROUP BY d.date"""

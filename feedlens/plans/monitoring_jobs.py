@@ -7,9 +7,12 @@ deployed band uses 5 periods and width 3.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.time import to_instant
 from feedlens.operators import monitoring as mon
 from feedlens.sources import read_feed, read_messages
 
@@ -97,3 +100,124 @@ def metric_alert_run(spark: SparkSession, tables_dir: str, as_of=ALERT_AS_OF, pe
             F.col("value"), F.col("low"), F.col("high"),
         ).alias("text"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for cross-checking
+# the standard runs above.  Bands use DuckDB's interpolated quantile over the
+# same row frames.
+# ---------------------------------------------------------------------------
+
+
+def _range_sql(as_of) -> tuple[str, str]:
+    lo, hi = mon.intraday_range(as_of)
+    return (f"TIMESTAMPTZ '{lo:%Y-%m-%d %H:%M:%S}+00'", f"TIMESTAMPTZ '{hi:%Y-%m-%d %H:%M:%S}+00'")
+
+
+def _feed_intraday_sql(as_of) -> str:
+    lo, hi = _range_sql(as_of)
+    return f"""SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+       count(DISTINCT user_id) AS active_users,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr
+FROM feed_actions
+WHERE time >= {lo} AND time < {hi} AND os IN ('iOS', 'Android')
+GROUP BY ALL"""
+
+
+def _message_intraday_sql(as_of) -> str:
+    lo, hi = _range_sql(as_of)
+    return f"""SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+       count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
+FROM message_actions WHERE time >= {lo} AND time < {hi}
+GROUP BY ALL"""
+
+
+def _filled_sql(as_of) -> tuple[str, str]:
+    lo, hi = mon.intraday_range(as_of)
+    last = hi - dt.timedelta(minutes=15)
+    spine = f"""spine AS (SELECT ts FROM generate_series(TIMESTAMPTZ '{lo:%Y-%m-%d %H:%M:%S}+00',
+                TIMESTAMPTZ '{last:%Y-%m-%d %H:%M:%S}+00', INTERVAL 15 MINUTE) AS g(ts))"""
+    feed = f"""WITH {spine}, slices(slice) AS (VALUES ('iOS'), ('Android')), got AS ({_feed_intraday_sql(as_of)})
+SELECT s.slice, spine.ts, coalesce(got.active_users, 0) AS active_users, coalesce(got.likes, 0) AS likes,
+       coalesce(got.views, 0) AS views, got.ctr
+FROM slices AS s CROSS JOIN spine LEFT JOIN got ON got.slice = s.slice AND got.ts = spine.ts"""
+    msg = f"""WITH {spine}, got AS ({_message_intraday_sql(as_of)})
+SELECT spine.ts, coalesce(got.active_users, 0) AS active_users, coalesce(got.msg_sent, 0) AS msg_sent
+FROM spine LEFT JOIN got ON got.ts = spine.ts"""
+    return feed, msg
+
+
+def _series_sql(feed_sql: str, msg_sql: str) -> str:
+    parts = [
+        f"SELECT 'feed' AS service, slice, '{m}' AS metric, ts, {m}::DOUBLE AS value FROM f"
+        for m in mon.FEED_METRICS
+    ] + [
+        f"SELECT 'messenger', NULL::VARCHAR, '{m}', ts, {m}::DOUBLE FROM m"
+        for m in mon.MESSAGE_METRICS
+    ]
+    return f"WITH f AS ({feed_sql}), m AS ({msg_sql})\n" + "\nUNION ALL ".join(parts)
+
+
+def _bands_sql(series_sql: str, smoothing: str, periods=PERIODS, width=WIDTH) -> str:
+    p = int(periods)
+    ahead = (p - 1) // 2 if smoothing == mon.CENTERED else 0
+    return f"""WITH s AS ({series_sql}),
+q AS (
+    SELECT *,
+           CASE WHEN count(value) OVER prev = {p} THEN quantile_cont(value, 0.25) OVER prev END AS q25,
+           CASE WHEN count(value) OVER prev = {p} THEN quantile_cont(value, 0.75) OVER prev END AS q75
+    FROM s
+    WINDOW prev AS (PARTITION BY service, slice, metric ORDER BY ts ROWS BETWEEN {p} PRECEDING AND 1 PRECEDING)),
+raw AS (SELECT *, q25 - {width} * (q75 - q25) AS raw_low, q75 + {width} * (q75 - q25) AS raw_high FROM q)
+SELECT service, slice, metric, ts, value, q25, q75,
+       avg(raw_low) OVER sm AS low, avg(raw_high) OVER sm AS high
+FROM raw
+WINDOW sm AS (PARTITION BY service, slice, metric ORDER BY ts ROWS BETWEEN {p // 2} PRECEDING AND {ahead} FOLLOWING)"""
+
+
+_STATUS_SQL = """CASE WHEN value IS NULL OR low IS NULL OR high IS NULL THEN 'undefined'
+            WHEN value < low THEN 'low' WHEN value > high THEN 'high' ELSE 'ok' END"""
+
+
+def _latest_sql(bands_sql: str) -> str:
+    return f"""WITH b AS ({bands_sql}),
+n AS (SELECT *, row_number() OVER (PARTITION BY service, slice, metric ORDER BY ts DESC) AS rn FROM b),
+l AS (SELECT service, slice, metric, ts, value, low, high, {_STATUS_SQL} AS status FROM n WHERE rn = 1)
+SELECT *, status IN ('low', 'high') AS is_alert FROM l"""
+
+
+FEED_INTRADAY_SQL = _feed_intraday_sql(SERIES_AS_OF)
+MESSAGE_INTRADAY_SQL = _message_intraday_sql(SERIES_AS_OF)
+FEED_INTRADAY_FILLED_SQL = _filled_sql(ALERT_AS_OF)[0]
+INTRADAY_SERIES_SQL = _series_sql(FEED_INTRADAY_SQL, MESSAGE_INTRADAY_SQL)
+IQR_BANDS_CENTERED_SQL = _bands_sql(INTRADAY_SERIES_SQL, mon.CENTERED)
+IQR_BANDS_TRAILING_SQL = _bands_sql(INTRADAY_SERIES_SQL, mon.TRAILING)
+_ALERT_SERIES_SQL = _series_sql(_feed_intraday_sql(ALERT_AS_OF), _message_intraday_sql(ALERT_AS_OF))
+LATEST_ANOMALY_STATUS_SQL = _latest_sql(_bands_sql(_ALERT_SERIES_SQL, mon.TRAILING))
+METRIC_ALERTS_GAP_FILLED_SQL = _latest_sql(_bands_sql(_series_sql(*_filled_sql(ALERT_AS_OF)), mon.TRAILING))
+
+ALERT_CONTEXT_SQL = f"""WITH latest AS ({LATEST_ANOMALY_STATUS_SQL}),
+c AS ({_bands_sql(_ALERT_SERIES_SQL, mon.CENTERED)})
+SELECT c.service, c.slice, c.metric, c.ts, c.value, c.low, c.high
+FROM c JOIN latest AS l
+  ON l.service = c.service AND l.slice IS NOT DISTINCT FROM c.slice AND l.metric = c.metric
+WHERE l.is_alert
+  AND (CAST(timezone('UTC', c.ts) AS DATE) = DATE '{to_instant(ALERT_AS_OF).date()}' OR c.ts = l.ts)"""
+
+_FULL_SERIES_SQL = _series_sql(
+    """SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+       count(DISTINCT user_id) AS active_users,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr
+FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY ALL""",
+    """SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS active_users,
+       count(*) AS msg_sent FROM message_actions GROUP BY ALL""",
+)
+
+ALERT_HISTORY_SQL = f"""WITH b AS ({_bands_sql(_FULL_SERIES_SQL, mon.TRAILING)})
+SELECT service, slice, metric, ts, value, low, high, {_STATUS_SQL} AS status FROM b"""

@@ -155,7 +155,7 @@ TRAILING = "trailing"
 
 def iqr_bands(series: DataFrame, periods: int = 4, width: float = 1.5,
               smoothing: str = CENTERED) -> DataFrame:
-    """Add q25, q75, low and high to each series row.
+    """Add q25, q75, low and high to each series row (other columns are kept at the end).
 
     Quartiles come from the ``periods`` rows before the current one and are
     NULL unless all of them exist and are non-NULL.  Fences are not clamped.
@@ -182,6 +182,7 @@ def iqr_bands(series: DataFrame, periods: int = 4, width: float = 1.5,
         frame = order.rowsBetween(-(p // 2), 0)
     else:
         raise ValueError(f"unknown smoothing {smoothing!r}")
+    extras = [c for c in series.columns if c not in (*SERIES_KEYS, "ts", "value")]
     return banded.select(
         *SERIES_KEYS,
         "ts",
@@ -190,6 +191,7 @@ def iqr_bands(series: DataFrame, periods: int = 4, width: float = 1.5,
         "q75",
         F.avg("_raw_low").over(frame).alias("low"),
         F.avg("_raw_high").over(frame).alias("high"),
+        *extras,
     )
 
 

@@ -47,12 +47,27 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "feedlens", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of a partition column already written under ``path`` (folder names only)."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(hconf)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if missing."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column already written under ``path`` (folder names only)."""
+    fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
     out = []

@@ -86,13 +86,17 @@ def mann_whitney(samples: DataFrame, value: str, arm: str, a, b,
         F.count_if(F.col(arm) == F.lit(a)).alias("_ca"),
         F.count_if(F.col(arm) == F.lit(b)).alias("_cb"),
     )
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx("_v", probs, 10000).alias("_bounds")
-    )
-    ranged = counts.join(bounds, keys, "inner").withColumn(
-        "_r", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))
-    ).drop("_bounds")
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = counts.groupBy(*keys).agg(
+            F.percentile_approx("_v", probs, 10000).alias("_bounds")
+        )
+        # One row of cut points per group: tiny next to the distinct values.
+        ranged = counts.join(F.broadcast(bounds), keys, "inner").withColumn(
+            "_r", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))
+        ).drop("_bounds")
+    else:
+        ranged = counts.withColumn("_r", F.lit(0))
     lower = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*keys, "_r")

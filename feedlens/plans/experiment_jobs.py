@@ -478,10 +478,3 @@ FROM feed_actions AS f JOIN user_profiles AS p ON p.user_id = f.user_id
 WHERE CAST(timezone('UTC', f.time) AS DATE) BETWEEN DATE '{START}' AND DATE '{END}'
   AND (f.exp_group IS NULL OR f.exp_group <> p.exp_group)
 GROUP BY p.exp_group, f.exp_group"""
-
-CTR_EXPERIMENT_REPORT_SQL = f"""WITH welch AS ({WELCH_CTR_TEST_SQL}),
-rank_sum AS ({MANN_WHITNEY_CTR_SQL}),
-smoothed AS ({SMOOTHED_CTR_TEST_SQL})
-SELECT 'welch_ctr' AS method, n_a, n_b, t AS statistic, p, p <= {ALPHA} AS significant FROM welch
-UNION ALL SELECT 'mann_whitney_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM rank_sum
-UNION ALL SELECT 'welch_smoothed_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM smoothed"""

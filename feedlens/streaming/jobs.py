@@ -106,3 +106,29 @@ def intraday_bucket_merge(spark: SparkSession, tables_dir: str, first_as_of=MERG
         first_as_of, last_as_of, runs_per_merge,
     )
     return merge.read_series_table(spark, work_dir)
+
+
+# Reference SQL (DuckDB): over static tables the merged table holds the series
+# of every bucket from the first run's yesterday 00:00 up to the last run time.
+INTRADAY_BUCKET_MERGE_SQL = """WITH f AS (
+    SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+           count(DISTINCT user_id) AS active_users,
+           count(*) FILTER (WHERE action = 'like') AS likes,
+           count(*) FILTER (WHERE action = 'view') AS views,
+           CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+                ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr
+    FROM feed_actions
+    WHERE time >= TIMESTAMPTZ '2022-12-15 00:00:00+00' AND time < TIMESTAMPTZ '2023-02-15 00:00:00+00'
+      AND os IN ('iOS', 'Android')
+    GROUP BY ALL),
+m AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
+    FROM message_actions
+    WHERE time >= TIMESTAMPTZ '2022-12-15 00:00:00+00' AND time < TIMESTAMPTZ '2023-02-15 00:00:00+00'
+    GROUP BY ALL)
+SELECT 'feed' AS service, slice, 'active_users' AS metric, ts, active_users::DOUBLE AS value FROM f
+UNION ALL SELECT 'feed', slice, 'likes', ts, likes::DOUBLE FROM f
+UNION ALL SELECT 'feed', slice, 'views', ts, views::DOUBLE FROM f
+UNION ALL SELECT 'feed', slice, 'ctr', ts, ctr FROM f
+UNION ALL SELECT 'messenger', NULL, 'active_users', ts, active_users::DOUBLE FROM m
+UNION ALL SELECT 'messenger', NULL, 'msg_sent', ts, msg_sent::DOUBLE FROM m"""

@@ -122,7 +122,8 @@ def _arm_sizes(pool: DataFrame) -> dict:
 
 
 def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int = 10000,
-               seed: int = 0, value: str = "ctr") -> DataFrame:
+               seed: int = 0, value: str = "ctr", margin_sigmas: float = 8.0,
+               margin_rows: float = 30.0) -> DataFrame:
     """Welch p-values of repeated A/A comparisons of ``k`` users per arm.
 
     In each iteration ``k`` users with a non-NULL value are drawn from each arm
@@ -134,6 +135,10 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
     (iteration, arm) left with fewer than ``k`` candidates is ranked again over
     all its users, so samples are always exact.
 
+    The threshold keeps ``k + margin_sigmas * sqrt(k) + margin_rows`` expected
+    candidates per sample; the margins only trade shuffle size against how
+    often the exact fallback runs, never the result.
+
     Raises ``ValueError`` when an arm has fewer than ``k`` users.  Output:
     iteration, t, p.
     """
@@ -147,7 +152,7 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
                 f"arm {arm} has {sizes.get(arm, 0)} users with a defined {value}, "
                 f"fewer than the sample size k={k}"
             )
-    margin = k + 8.0 * math.sqrt(k) + 30.0
+    margin = k + margin_sigmas * math.sqrt(k) + margin_rows
     thr = F.when(F.col(ARM) == a, F.lit(min(1.0, margin / sizes[a]))).otherwise(
         F.lit(min(1.0, margin / sizes[b]))
     )

@@ -123,7 +123,7 @@ def _arm_sizes(pool: DataFrame) -> dict:
 
 def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int = 10000,
                seed: int = 0, value: str = "ctr", margin_sigmas: float = 8.0,
-               margin_rows: float = 30.0) -> DataFrame:
+               margin_rows: float = 30.0, rows_per_task: int = 2_000_000) -> DataFrame:
     """Welch p-values of repeated A/A comparisons of ``k`` users per arm.
 
     In each iteration ``k`` users with a non-NULL value are drawn from each arm
@@ -152,6 +152,14 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
                 f"arm {arm} has {sizes.get(arm, 0)} users with a defined {value}, "
                 f"fewer than the sample size k={k}"
             )
+    # The pool is small (one row per user) and adaptive execution would pack it
+    # into one partition; spread it so each task generates about
+    # ``rows_per_task`` (iteration, user) rows.
+    parts = max(
+        pool.sparkSession.sparkContext.defaultParallelism,
+        math.ceil((sizes[a] + sizes[b]) * iterations / rows_per_task),
+    )
+    pool = pool.repartition(parts, "user_id")
     margin = k + margin_sigmas * math.sqrt(k) + margin_rows
     thr = F.when(F.col(ARM) == a, F.lit(min(1.0, margin / sizes[a]))).otherwise(
         F.lit(min(1.0, margin / sizes[b]))

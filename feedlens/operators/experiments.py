@@ -66,8 +66,10 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """
     pooled = global_ctr(units).select(ARM, F.col("ctr").alias("_arm_ctr"))
     a = F.lit(float(alpha))
+    # One row per arm.  A shuffle join keyed on the arm would send each arm's
+    # users to a single task, so the per-arm table is always broadcast.
     return (
-        units.join(pooled, ARM, "left")
+        units.join(F.broadcast(pooled), ARM, "left")
         .withColumn(
             "smoothed_ctr",
             F.try_divide(F.col("likes") + a * F.col("_arm_ctr"), F.col("views") + a),

@@ -108,7 +108,8 @@ def mann_whitney(samples: DataFrame, value: str, arm: str, a, b,
         Window.partitionBy(*keys, "_r").orderBy("_v")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = ranged.join(offsets, keys + ["_r"], "inner").withColumn(
+    # Offsets have one row per (group, range): broadcast next to the distinct values.
+    ranked = ranged.join(F.broadcast(offsets), keys + ["_r"], "inner").withColumn(
         "_b_below", F.col("_off") + F.coalesce(F.sum("_cb").over(within), F.lit(0))
     )
     tie = (F.col("_ca") + F.col("_cb")).cast("double")

@@ -107,6 +107,33 @@ def publish_ctr_experiment(spark: SparkSession, tables_dir: str, out_path: str,
     return ej.bootstrap_ctr_interval(spark, tables_dir, start, end, a, b)
 
 
+def publish_aa_split_check(spark: SparkSession, tables_dir: str, out_path: str, start=ej.AA_START,
+                           end=ej.AA_END, a=ej.AA_A, b=ej.AA_B, k=ej.AA_K, iterations=ej.AA_ITERATIONS,
+                           alpha=ej.ALPHA, seed=ej.SEED) -> DataFrame:
+    """Write the A/A p-values (one row per iteration) and return the split check from them.
+
+    The p-values are computed once; the check reads the written table, so the
+    resampling is never repeated.  Fails with a clear error when an arm has
+    fewer than ``k`` users.
+    """
+    from feedlens.operators import resampling as rs
+
+    u = ej.units(spark, tables_dir, start, end, [a, b])
+    rs.aa_pvalues(u, a, b, k, iterations, seed).write.mode("overwrite").parquet(out_path)
+    rate = rs.rejection_rate(spark.read.parquet(out_path), alpha)
+    r = rate.select(F.struct("iterations", "rejected", "rate")).scalar()
+    sizes = u.agg(
+        F.count_if((F.col(ej.ARM) == a) & F.col("ctr").isNotNull()).alias("n_a"),
+        F.count_if((F.col(ej.ARM) == b) & F.col("ctr").isNotNull()).alias("n_b"),
+    )
+    return sizes.select(
+        "n_a", "n_b",
+        r.getField("iterations").alias("iterations"),
+        r.getField("rejected").alias("rejected"),
+        r.getField("rate").alias("rate"),
+    )
+
+
 def publish_metric_alert_run(spark: SparkSession, tables_dir: str, out_path: str, as_of=oj.ALERT_AS_OF,
                              periods=oj.PERIODS, width=oj.WIDTH) -> DataFrame:
     """Write this run's alert rows under ``run_ts``; return the chart data of alerting series."""

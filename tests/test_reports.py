@@ -71,3 +71,26 @@ def test_experiment_results_table(spark, sf001, scratch):
     table = spark.read.parquet(out)
     assert sorted(r.method for r in table.collect()) == sorted(rj.ej.EXPERIMENT_METHODS)
     assert table.filter("significant IS NOT NULL AND significant <> (p <= 0.05)").count() == 0
+
+
+def test_kpi_history_rerun_replaces_only_computed_dates(spark, sf001, scratch):
+    out = os.path.join(scratch, "kpis")
+    rj.publish_feed_kpis_history(spark, sf001, out)
+    assert spark.read.parquet(out).select("date").distinct().count() == 62
+    rj.publish_feed_kpis_history(spark, sf001, out, "2023-01-01", "2023-01-02")
+    table = spark.read.parquet(out)
+    assert table.count() == 62
+    full = rj.kpis.feed_daily(rj.read_feed(spark, sf001))
+    assert table.select(*full.columns).exceptAll(full).count() == 0
+
+
+def test_aa_split_check_with_side_output(spark, sf001, scratch):
+    out = os.path.join(scratch, "aa")
+    check = rj.publish_aa_split_check(spark, sf001, out, k=20, iterations=200).first()
+    pvalues = spark.read.parquet(out)
+    assert pvalues.count() == 200 and check.iterations == 200
+    assert check.rejected == pvalues.filter("p <= 0.05").count()
+    import pytest as _pytest
+
+    with _pytest.raises(ValueError, match="fewer than the sample size"):
+        rj.publish_aa_split_check(spark, sf001, os.path.join(scratch, "aa2"), k=500, iterations=10)

@@ -51,3 +51,14 @@ def welch(n_a: Column, mean_a: Column, var_a: Column, n_b: Column, mean_b: Colum
         (v_a + v_b) * (v_a + v_b) / (v_a * v_a / (n_a - 1) + v_b * v_b / (n_b - 1)),
     )
     return t, df, student_t_two_sided(t, df)
+
+
+def chi_square_upper(chi2: Column, df: Column) -> Column:
+    """Upper tail ``P(X >= chi2)`` of the chi-square distribution with ``df`` degrees of freedom.
+
+    Equals the regularized upper incomplete gamma ``Q(df / 2, chi2 / 2)``.
+    """
+    q = _reflect_double(
+        "org.apache.commons.math3.special.Gamma", "regularizedGammaQ", df / 2.0, chi2 / 2.0
+    )
+    return F.when(chi2.isNotNull() & df.isNotNull() & (df > 0), F.least(F.lit(1.0), q))

@@ -199,3 +199,48 @@ def cross_service_adoption(feed: DataFrame, messages: DataFrame, as_of, days: in
     )
 
 
+
+
+def week_start(day: F.Column) -> F.Column:
+    """Monday of the ISO week holding a date (pure date arithmetic, no time zone)."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
+def retention_cohorts(feed: DataFrame, as_of, offsets=(1, 7, 28)) -> DataFrame:
+    """Weekly cohorts of new feed users and how many came back N days later.
+
+    A user's cohort is the Monday of the week of their first feed date (all
+    history before ``as_of``).  For each offset N, ``dN_eligible`` counts the
+    cohort's users whose day ``first + N`` is complete (at most yesterday),
+    ``dN_retained`` those of them with any feed row that day, and ``dN_share``
+    their ratio.  Active days are one row per (user, date), so even the
+    heaviest account adds at most one row per day.
+    """
+    y = date_lit(yesterday(as_of))
+    days = (
+        feed.filter(before("time", as_of))
+        .select("user_id", utc_date("time").alias("date"))
+        .distinct()
+    )
+    per_user_day = days.withColumn(
+        "_first", F.min("date").over(Window.partitionBy("user_id"))
+    ).withColumn("_age", F.datediff("date", "_first"))
+    flags = [F.max((F.col("_age") == n).cast("int")).alias(f"_d{n}") for n in offsets]
+    per_user = per_user_day.groupBy("user_id", "_first").agg(*flags)
+    aggs = [F.count(F.lit(1)).alias("users")]
+    for n in offsets:
+        eligible = F.date_add(F.col("_first"), n) <= y
+        aggs += [
+            F.count_if(eligible).alias(f"d{n}_eligible"),
+            F.count_if(eligible & (F.col(f"_d{n}") == 1)).alias(f"d{n}_retained"),
+        ]
+    out = per_user.groupBy(week_start(F.col("_first")).alias("cohort_week")).agg(*aggs)
+    return out.withColumns(
+        {
+            f"d{n}_share": F.try_divide(F.col(f"d{n}_retained"), F.col(f"d{n}_eligible"))
+            for n in offsets
+        }
+    ).select(
+        "cohort_week", "users",
+        *[c for n in offsets for c in (f"d{n}_eligible", f"d{n}_retained", f"d{n}_share")],
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.hashing import hash_bucket
+from feedlens.functions.stats import chi_square_upper
 from feedlens.functions.time import day_start, in_days, to_day
 from feedlens.sources.tables import LIKE, VIEW
 
@@ -206,3 +207,31 @@ def arm_assignment_mismatch(profiles: DataFrame, feed: DataFrame, start, end) ->
         .groupBy("assigned_group", "event_group")
         .agg(F.count(F.lit(1)).alias("users"), F.sum("_rows").alias("rows"))
     )
+
+
+def sample_ratio_mismatch(units: DataFrame) -> DataFrame:
+    """Chi-square test that units split evenly over the arms that have any.
+
+    With ``n_i`` units in each of ``k`` arms and ``N`` in all, the statistic is
+    ``sum((n_i - N/k)^2 / (N/k)) = k * sum(n_i^2) / N - N`` with ``k - 1``
+    degrees of freedom.  A small p means the split itself is broken, so no
+    comparison of the arms can be trusted.  One row: arms, users, smallest and
+    largest arm, chi2, df, p.
+    """
+    per_arm = units.groupBy(ARM).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n").cast("double")
+    stats = per_arm.agg(
+        F.count(F.lit(1)).alias("arms"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("users"),
+        F.min("_n").alias("min_arm_users"),
+        F.max("_n").alias("max_arm_users"),
+        F.sum(n * n).alias("_sq"),
+    )
+    k = F.col("arms").cast("double")
+    total = F.col("users").cast("double")
+    chi2 = F.when((F.col("arms") >= 2) & (F.col("users") > 0), k * F.col("_sq") / total - total)
+    df = F.when(F.col("arms") >= 2, k - 1.0)
+    return stats.select(
+        "arms", "users", "min_arm_users", "max_arm_users",
+        chi2.alias("chi2"), df.alias("df"), chi_square_upper(chi2, df).alias("p"),
+    )

@@ -273,6 +273,11 @@ def aa_split_check(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_
     )
 
 
+def sample_ratio_mismatch(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Chi-square check that the experiment's users split evenly over all arms."""
+    return ex.sample_ratio_mismatch(units(spark, tables_dir, start, end))
+
+
 EXPERIMENT_METHODS = [
     "welch_ctr", "mann_whitney_ctr", "welch_smoothed_ctr", "mann_whitney_bucket_ctr", "welch_bucket_ctr",
 ]
@@ -478,3 +483,8 @@ FROM feed_actions AS f JOIN user_profiles AS p ON p.user_id = f.user_id
 WHERE CAST(timezone('UTC', f.time) AS DATE) BETWEEN DATE '{START}' AND DATE '{END}'
   AND (f.exp_group IS NULL OR f.exp_group <> p.exp_group)
 GROUP BY p.exp_group, f.exp_group"""
+
+SAMPLE_RATIO_MISMATCH_COUNTS_SQL = f"""WITH {_units_sql(START, END)}
+SELECT count(*) AS arms, sum(n)::BIGINT AS users, min(n) AS min_arm_users, max(n) AS max_arm_users,
+       count(*) * sum(n * n)::DOUBLE / sum(n) - sum(n) AS chi2, count(*) - 1.0 AS df
+FROM (SELECT exp_group, count(*) AS n FROM units GROUP BY exp_group) AS per_arm"""

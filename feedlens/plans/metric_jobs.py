@@ -125,6 +125,11 @@ def cross_service_adoption_asymmetric(spark: SparkSession, tables_dir: str, as_o
     )
 
 
+def retention_cohorts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Weekly cohorts of new feed users with their day-1, day-7 and day-28 return."""
+    return au.retention_cohorts(read_feed(spark, tables_dir), as_of)
+
+
 def feed_digest(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Yesterday's feed digest row with a text line."""
     return _feed_digest(feed_kpis_day(spark, tables_dir, as_of))
@@ -302,3 +307,28 @@ SELECT d.date, count(*) AS rows,
        count(*) FILTER (WHERE os IS NULL OR os NOT IN ('iOS', 'Android')) AS bad_os,
        any_value(rep.repeats) AS repeats
 FROM d JOIN rep ON rep.date = d.date GROUP BY d.date"""
+
+RETENTION_COHORTS_SQL = f"""WITH days AS (
+    SELECT DISTINCT user_id, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions
+    WHERE time < {_AS_OF_TS}),
+firsts AS (SELECT user_id, min(date) AS first FROM days GROUP BY user_id),
+flags AS (
+    SELECT f.user_id, f.first,
+           max(CASE WHEN d.date = f.first + 1 THEN 1 ELSE 0 END) AS a1,
+           max(CASE WHEN d.date = f.first + 7 THEN 1 ELSE 0 END) AS a7,
+           max(CASE WHEN d.date = f.first + 28 THEN 1 ELSE 0 END) AS a28
+    FROM firsts AS f JOIN days AS d USING (user_id) GROUP BY f.user_id, f.first),
+c AS (
+    SELECT date_trunc('week', first)::DATE AS cohort_week, count(*) AS users,
+           count(*) FILTER (WHERE first + 1 <= DATE '{_Y}') AS d1_eligible,
+           count(*) FILTER (WHERE first + 1 <= DATE '{_Y}' AND a1 = 1) AS d1_retained,
+           count(*) FILTER (WHERE first + 7 <= DATE '{_Y}') AS d7_eligible,
+           count(*) FILTER (WHERE first + 7 <= DATE '{_Y}' AND a7 = 1) AS d7_retained,
+           count(*) FILTER (WHERE first + 28 <= DATE '{_Y}') AS d28_eligible,
+           count(*) FILTER (WHERE first + 28 <= DATE '{_Y}' AND a28 = 1) AS d28_retained
+    FROM flags GROUP BY ALL)
+SELECT cohort_week, users,
+       d1_eligible, d1_retained, d1_retained::DOUBLE / nullif(d1_eligible, 0) AS d1_share,
+       d7_eligible, d7_retained, d7_retained::DOUBLE / nullif(d7_eligible, 0) AS d7_share,
+       d28_eligible, d28_retained, d28_retained::DOUBLE / nullif(d28_eligible, 0) AS d28_share
+FROM c"""

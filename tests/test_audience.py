@@ -103,3 +103,19 @@ def test_engagement_ratios(tables):
     assert m[3].messages_sent == 3 and m[3].sent_per_user == 1.5 and m[3].received_per_user == 2.0
     full = kpis.app_kpis(feed, msgs, "2023-01-01", "2023-01-03", how="full").count()
     assert full == 3
+
+
+def test_retention_cohorts_on_known_table(spark):
+    # Users first seen on Monday 2023-01-02 (cohort of that week) and one on Sunday the 8th.
+    def row(u, d):
+        return (u, 7, "view", dt.datetime(2023, 1, d, 9, tzinfo=UTC), "iOS", "ads", 1)
+
+    feed = spark.createDataFrame(
+        [row(1, 2), row(1, 3), row(1, 9), row(2, 2), row(2, 9), row(3, 8), row(3, 9), row(3, 9)], FEED_SCHEMA
+    )
+    got = {r.cohort_week: r for r in au.retention_cohorts(feed, "2023-01-10 11:00").collect()}
+    week = got[dt.date(2023, 1, 2)]
+    assert week.users == 3
+    assert (week.d1_eligible, week.d1_retained) == (3, 2)
+    assert (week.d7_eligible, week.d7_retained) == (2, 2)
+    assert (week.d28_eligible, week.d28_share) == (0, None)

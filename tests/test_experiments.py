@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import struct
 
 import numpy as np
@@ -196,3 +197,31 @@ def test_overlap_and_mismatch(spark):
     sizes = {r.exp_group: (r.registered, r.active)
              for r in ex.assigned_arm_sizes(profiles, feed, "2023-01-01", "2023-01-07").collect()}
     assert sizes == {1: (1, 1), 3: (1, 1), 0: (1, 1)}
+
+
+def test_sample_ratio_mismatch_known_answers(spark):
+    def srm(counts):
+        rows = [(arm, uid) for arm, c in enumerate(counts) for uid in range(c)]
+        u = spark.createDataFrame(rows, "exp_group int, user_id bigint")
+        return ex.sample_ratio_mismatch(u).first()
+
+    even = srm([50, 50])
+    assert (even.chi2, even.df, even.p) == (0.0, 1.0, 1.0)
+    skew = srm([60, 40])
+    assert skew.chi2 == pytest.approx(4.0) and skew.p == pytest.approx(0.0455003, abs=1e-6)
+    five = srm([100, 100, 100, 100, 140])
+    # Expected 108 per arm: chi2 = (4 * 8**2 + 32**2) / 108; for df = 4, p = exp(-x/2) * (1 + x/2).
+    assert five.df == 4 and five.chi2 == pytest.approx(1280 / 108)
+    assert five.p == pytest.approx(math.exp(-640 / 108) * (1 + 640 / 108))
+    one = srm([10])
+    assert one.chi2 is None and one.p is None
+
+
+def test_sample_ratio_counts_match_sql(spark, sf001):
+    from feedlens.plans import experiment_jobs as ej
+    from tests.conftest import duck
+
+    got = ej.sample_ratio_mismatch(spark, sf001).first()
+    want = duck(sf001).sql(ej.SAMPLE_RATIO_MISMATCH_COUNTS_SQL).fetchall()[0]
+    assert (got.arms, got.users, got.min_arm_users, got.max_arm_users) == want[:4]
+    assert got.chi2 == pytest.approx(want[4]) and got.df == want[5]

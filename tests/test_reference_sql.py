@@ -63,6 +63,7 @@ CHECKS = {
     "feed_daily_report": (rj.feed_daily_report, rj.FEED_DAILY_REPORT_SQL),
     "app_daily_report": (rj.app_daily_report, rj.APP_DAILY_REPORT_SQL),
     "intraday_bucket_merge": (sj.intraday_bucket_merge, sj.INTRADAY_BUCKET_MERGE_SQL),
+    "retention_cohorts": (mj.retention_cohorts, mj.RETENTION_COHORTS_SQL),
 }
 
 

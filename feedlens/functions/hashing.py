@@ -34,9 +34,17 @@ def unsigned_mod(signed_hash: Column, n: int) -> Column:
     return F.when(signed_hash < 0, F.pmod(base + F.lit(wrap), F.lit(n))).otherwise(base).cast("int")
 
 
-def hash_bucket(user: Column, n: int) -> Column:
-    """Bucket of a user: unsigned XXH64 (seed 0) of the 8-byte id, modulo ``n``."""
-    return unsigned_mod(xxh64_seed0(user.cast("long")), n)
+def hash_bucket(user: Column, n: int, id_bytes: int = 8) -> Column:
+    """Bucket of a user: unsigned XXH64 (seed 0) of the little-endian id, modulo ``n``.
+
+    ``id_bytes`` is the width the id is hashed at (8 for bigint, 4 for int), so
+    buckets can match an assignment made elsewhere on the same ids.
+    """
+    if id_bytes == 8:
+        return unsigned_mod(xxh64_seed0(user.cast("long")), n)
+    if id_bytes == 4:
+        return unsigned_mod(xxh64_seed0(user.cast("int")), n)
+    raise ValueError("id_bytes must be 4 or 8")
 
 
 def uniform(*keys: Column) -> Column:

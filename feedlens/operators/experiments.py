@@ -100,7 +100,7 @@ def linearize(units: DataFrame, control: int, treatment: int) -> DataFrame:
     )
 
 
-def bucket_metrics(units: DataFrame, n_buckets: int = 50, q: float = 0.9) -> DataFrame:
+def bucket_metrics(units: DataFrame, n_buckets: int = 50, q: float = 0.9, id_bytes: int = 8) -> DataFrame:
     """Hash each arm's users into buckets; pooled CTR and exact quantile per bucket.
 
     The bucket is the unsigned seed-0 XXH64 of the 8-byte user id modulo
@@ -111,7 +111,7 @@ def bucket_metrics(units: DataFrame, n_buckets: int = 50, q: float = 0.9) -> Dat
     One shuffle by (arm, bucket): the window ranks CTRs inside each bucket and
     the aggregate reuses that partitioning.
     """
-    keyed = units.withColumn("bucket", hash_bucket(F.col("user_id"), n_buckets))
+    keyed = units.withColumn("bucket", hash_bucket(F.col("user_id"), n_buckets, id_bytes))
     part = Window.partitionBy(ARM, "bucket")
     ranked = keyed.withColumn(
         "_rn", F.row_number().over(part.orderBy(F.col("ctr").asc_nulls_last()))

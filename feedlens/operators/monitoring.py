@@ -213,16 +213,20 @@ def with_status(bands: DataFrame) -> DataFrame:
     )
 
 
-def latest_anomaly(bands: DataFrame) -> DataFrame:
-    """The newest row of each series with its status and alert flag."""
+def latest_anomaly(bands: DataFrame, alert_on_undefined: bool = False) -> DataFrame:
+    """The newest row of each series with its status and alert flag.
+
+    By default only ``low`` and ``high`` alert.  ``alert_on_undefined=True``
+    also alerts when the value or band is missing (warm-up, no views), as a
+    negated range test would.
+    """
     newest = bands.groupBy(*SERIES_KEYS).agg(
         F.max_by(F.struct("ts", "value", "low", "high"), F.col("ts")).alias("_n")
     )
     out = newest.select(*SERIES_KEYS, "_n.ts", "_n.value", "_n.low", "_n.high")
     status = status_of(F.col("value"), F.col("low"), F.col("high"))
-    return out.withColumn("status", status).withColumn(
-        "is_alert", F.col("status").isin(STATUS_LOW, STATUS_HIGH)
-    )
+    alerting = [STATUS_LOW, STATUS_HIGH] + ([STATUS_UNDEFINED] if alert_on_undefined else [])
+    return out.withColumn("status", status).withColumn("is_alert", F.col("status").isin(*alerting))
 
 
 def alert_context(centered_bands: DataFrame, latest: DataFrame, as_of) -> DataFrame:

@@ -11,6 +11,7 @@ shared checkpoint directory, read from the session.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,16 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | str,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder the session names (``spark.checkpoint.dir``).
+
+    A local-mode session without one (everything runs on this machine) gets a
+    new temporary folder; on a cluster the setting is required.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="feedlens-")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

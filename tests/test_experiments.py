@@ -225,3 +225,13 @@ def test_sample_ratio_counts_match_sql(spark, sf001):
     want = duck(sf001).sql(ej.SAMPLE_RATIO_MISMATCH_COUNTS_SQL).fetchall()[0]
     assert (got.arms, got.users, got.min_arm_users, got.max_arm_users) == want[:4]
     assert got.chi2 == pytest.approx(want[4]) and got.df == want[5]
+
+
+def test_bucket_of_four_byte_ids(spark):
+    from feedlens.functions.hashing import hash_bucket
+
+    df = spark.createDataFrame([(i,) for i in range(1, 6)], "user_id bigint")
+    got = [r.b for r in df.orderBy("user_id").select(hash_bucket(F.col("user_id"), 50, id_bytes=4).alias("b")).collect()]
+    assert got == [47, 12, 7, 19, 31]
+    with pytest.raises(ValueError):
+        hash_bucket(F.col("user_id"), 50, id_bytes=2)

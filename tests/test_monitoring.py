@@ -137,3 +137,10 @@ def test_history_law_on_real_tables(spark, sf001):
         r = live[(h.service, h.slice, h.metric)]
         assert norm(r.ts) == norm(h.ts) and r.status == h.status
         assert (r.low, r.high) == pytest.approx((h.low, h.high)) if h.low is not None else r.low is None
+
+
+def test_alert_on_undefined_restores_the_negated_range_rule(spark):
+    warm = series(spark, [1, 2, 3])
+    assert mon.latest_anomaly(mon.iqr_bands(warm, 5, 3, mon.TRAILING)).first().is_alert is False
+    r = mon.latest_anomaly(mon.iqr_bands(warm, 5, 3, mon.TRAILING), alert_on_undefined=True).first()
+    assert r.status == "undefined" and r.is_alert is True

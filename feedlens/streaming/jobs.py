@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.sources import read_feed, read_messages, stream_feed, stream_messages
 from feedlens.sources.sinks import fresh_work_dir, make_dirs
+from feedlens.operators import monitoring as mon
 from feedlens.streaming import alerts, intraday, merge
 
 INTRADAY_LATENESS = "2 hours"
@@ -110,7 +111,10 @@ def intraday_bucket_merge(spark: SparkSession, tables_dir: str, first_as_of=MERG
 
 # Reference SQL (DuckDB): over static tables the merged table holds the series
 # of every bucket from the first run's yesterday 00:00 up to the last run time.
-INTRADAY_BUCKET_MERGE_SQL = """WITH f AS (
+_MERGE_LO = mon.intraday_range(MERGE_FIRST)[0].strftime("%Y-%m-%d %H:%M:%S")
+_MERGE_HI = mon.intraday_range(MERGE_LAST)[1].strftime("%Y-%m-%d %H:%M:%S")
+
+INTRADAY_BUCKET_MERGE_SQL = f"""WITH f AS (
     SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
            count(DISTINCT user_id) AS active_users,
            count(*) FILTER (WHERE action = 'like') AS likes,
@@ -118,13 +122,13 @@ INTRADAY_BUCKET_MERGE_SQL = """WITH f AS (
            CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
                 ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr
     FROM feed_actions
-    WHERE time >= TIMESTAMPTZ '2022-12-15 00:00:00+00' AND time < TIMESTAMPTZ '2023-02-15 00:00:00+00'
+    WHERE time >= TIMESTAMPTZ '{_MERGE_LO}+00' AND time < TIMESTAMPTZ '{_MERGE_HI}+00'
       AND os IN ('iOS', 'Android')
     GROUP BY ALL),
 m AS (
     SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
     FROM message_actions
-    WHERE time >= TIMESTAMPTZ '2022-12-15 00:00:00+00' AND time < TIMESTAMPTZ '2023-02-15 00:00:00+00'
+    WHERE time >= TIMESTAMPTZ '{_MERGE_LO}+00' AND time < TIMESTAMPTZ '{_MERGE_HI}+00'
     GROUP BY ALL)
 SELECT 'feed' AS service, slice, 'active_users' AS metric, ts, active_users::DOUBLE AS value FROM f
 UNION ALL SELECT 'feed', slice, 'likes', ts, likes::DOUBLE FROM f

@@ -116,7 +116,7 @@ def _range_sql(as_of) -> tuple[str, str]:
 
 def _feed_intraday_sql(as_of) -> str:
     lo, hi = _range_sql(as_of)
-    return f"""SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+    return f"""SELECT os AS slice, to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
        count(DISTINCT user_id) AS active_users,
        count(*) FILTER (WHERE action = 'like') AS likes,
        count(*) FILTER (WHERE action = 'view') AS views,
@@ -129,7 +129,7 @@ GROUP BY ALL"""
 
 def _message_intraday_sql(as_of) -> str:
     lo, hi = _range_sql(as_of)
-    return f"""SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+    return f"""SELECT to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
        count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
 FROM message_actions WHERE time >= {lo} AND time < {hi}
 GROUP BY ALL"""
@@ -208,14 +208,14 @@ WHERE l.is_alert
   AND (CAST(timezone('UTC', c.ts) AS DATE) = DATE '{to_instant(ALERT_AS_OF).date()}' OR c.ts = l.ts)"""
 
 _FULL_SERIES_SQL = _series_sql(
-    """SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+    """SELECT os AS slice, to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
        count(DISTINCT user_id) AS active_users,
        count(*) FILTER (WHERE action = 'like') AS likes,
        count(*) FILTER (WHERE action = 'view') AS views,
        CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
             ELSE (count(*) FILTER (WHERE action = 'like'))::DOUBLE / count(*) FILTER (WHERE action = 'view') END AS ctr
 FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY ALL""",
-    """SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS active_users,
+    """SELECT to_timestamp(floor(epoch(time) / 900) * 900) AS ts, count(DISTINCT user_id) AS active_users,
        count(*) AS msg_sent FROM message_actions GROUP BY ALL""",
 )
 

@@ -115,7 +115,7 @@ _MERGE_LO = mon.intraday_range(MERGE_FIRST)[0].strftime("%Y-%m-%d %H:%M:%S")
 _MERGE_HI = mon.intraday_range(MERGE_LAST)[1].strftime("%Y-%m-%d %H:%M:%S")
 
 INTRADAY_BUCKET_MERGE_SQL = f"""WITH f AS (
-    SELECT os AS slice, time_bucket(INTERVAL 15 MINUTE, time) AS ts,
+    SELECT os AS slice, to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
            count(DISTINCT user_id) AS active_users,
            count(*) FILTER (WHERE action = 'like') AS likes,
            count(*) FILTER (WHERE action = 'view') AS views,
@@ -126,7 +126,7 @@ INTRADAY_BUCKET_MERGE_SQL = f"""WITH f AS (
       AND os IN ('iOS', 'Android')
     GROUP BY ALL),
 m AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
+    SELECT to_timestamp(floor(epoch(time) / 900) * 900) AS ts, count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
     FROM message_actions
     WHERE time >= TIMESTAMPTZ '{_MERGE_LO}+00' AND time < TIMESTAMPTZ '{_MERGE_HI}+00'
     GROUP BY ALL)

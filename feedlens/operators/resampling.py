@@ -122,25 +122,29 @@ def _arm_sizes(pool: DataFrame) -> dict:
 
 
 def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int = 10000,
-               seed: int = 0, value: str = "ctr", margin_sigmas: float = 8.0,
+               seed: int = 0, value: str = "ctr", method: str = "auto",
+               index_above: float = 2e9, margin_sigmas: float = 8.0,
                margin_rows: float = 30.0, rows_per_task: int = 2_000_000) -> DataFrame:
     """Welch p-values of repeated A/A comparisons of ``k`` users per arm.
 
     In each iteration ``k`` users with a non-NULL value are drawn from each arm
-    without replacement, independently between arms and iterations.  A user's
-    draw key in an iteration is a hashed uniform; the sample is the ``k``
-    smallest keys.  Only keys below a threshold a few standard deviations above
-    ``k / n`` are kept before ranking, which makes the shuffle carry about
-    ``iterations x k`` rows per arm instead of ``iterations x n``; any
-    (iteration, arm) left with fewer than ``k`` candidates is ranked again over
-    all its users, so samples are always exact.
-
-    The threshold keeps ``k + margin_sigmas * sqrt(k) + margin_rows`` expected
-    candidates per sample; the margins only trade shuffle size against how
-    often the exact fallback runs, never the result.
-
-    Raises ``ValueError`` when an arm has fewer than ``k`` users.  Output:
-    iteration, t, p.
+    without replacement, independently between arms and iterations, and Welch's
+    test compares the two samples.  Two exact samplers:
+
+    * ``"threshold"`` gives every (iteration, user) a hashed key and takes the
+      ``k`` smallest keys per sample; keys above a threshold a few standard
+      deviations past ``k / n`` are dropped before ranking, and a sample left
+      short is ranked again over all its users.  Work grows with
+      ``n x iterations``: the right choice for arms of modest size.
+    * ``"index"`` numbers each arm's users once (0..n-1 in a hashed order,
+      computed range by range), then per sample draws indices with
+      replacement and keeps the first ``k`` distinct ones, which is a uniform
+      ``k``-subset; a short draw sequence is extended.  Work grows with
+      ``n + iterations x k``: the choice for very large arms.
+
+    ``"auto"`` picks ``"index"`` when ``n x iterations`` exceeds
+    ``index_above``.  Raises ``ValueError`` when an arm has fewer than ``k``
+    users.  Output: iteration, t, p.
     """
     pool = units.filter(F.col(value).isNotNull() & F.col(ARM).isin(a, b)).select(
         ARM, "user_id", F.col(value).alias("_x")
@@ -152,6 +156,29 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
                 f"arm {arm} has {sizes.get(arm, 0)} users with a defined {value}, "
                 f"fewer than the sample size k={k}"
             )
+    if method == "auto":
+        method = "index" if (sizes[a] + sizes[b]) * iterations > index_above else "threshold"
+    if method == "threshold":
+        sample = _threshold_sample(pool, sizes, a, b, k, iterations, seed,
+                                   margin_sigmas, margin_rows, rows_per_task)
+    elif method == "index":
+        sample = _index_sample(pool, sizes, a, b, k, iterations, seed)
+    else:
+        raise ValueError(f"unknown sampling method {method!r}")
+    tests = welch_test(sample, "_x", ARM, a, b, group_cols=["iteration"])
+    return tests.select(F.col("iteration").cast("int").alias("iteration"), "t", "p")
+
+
+def _sample_spine(spark, iterations: int, a: int, b: int) -> DataFrame:
+    return (
+        spark.range(1, int(iterations) + 1)
+        .select(F.col("id").cast("int").alias("iteration"))
+        .withColumn(ARM, F.explode(F.array(F.lit(a), F.lit(b))))
+    )
+
+
+def _threshold_sample(pool, sizes, a, b, k, iterations, seed, margin_sigmas, margin_rows,
+                      rows_per_task) -> DataFrame:
     # The pool is small (one row per user) and adaptive execution would pack it
     # into one partition; spread it so each task generates about
     # ``rows_per_task`` (iteration, user) rows.
@@ -172,16 +199,11 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
     candidates = drawn.filter(F.col("_u") < thr)
 
     # (iteration, arm) pairs whose candidates fall short of k: rank all users.
-    spine = (
-        units.sparkSession.range(1, int(iterations) + 1)
-        .select(F.col("id").cast("int").alias("iteration"))
-        .withColumn(ARM, F.explode(F.array(F.lit(a), F.lit(b))))
-    )
     full = (
         candidates.groupBy("iteration", ARM).agg(F.count(F.lit(1)).alias("_c"))
         .filter(F.col("_c") >= k)
     )
-    short = spine.join(full, ["iteration", ARM], "left_anti")
+    short = _sample_spine(pool.sparkSession, iterations, a, b).join(full, ["iteration", ARM], "left_anti")
     # At most iterations x 2 rows, bounded by the parameters: safe to broadcast.
     extra = (
         pool.join(F.broadcast(short), ARM, "inner")
@@ -190,13 +212,88 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
     )
     ranked = candidates.unionByName(extra).withColumn(
         "_rank",
-        F.row_number().over(
-            Window.partitionBy("iteration", ARM).orderBy("_u", "user_id")
-        ),
+        F.row_number().over(Window.partitionBy("iteration", ARM).orderBy("_u", "user_id")),
     )
-    sample = ranked.filter(F.col("_rank") <= k)
-    tests = welch_test(sample, "_x", ARM, a, b, group_cols=["iteration"])
-    return tests.select(F.col("iteration").cast("int").alias("iteration"), "t", "p")
+    return ranked.filter(F.col("_rank") <= k).select("iteration", ARM, "_x")
+
+
+def _dense_index(pool: DataFrame, seed: int, ranges: int = 64) -> DataFrame:
+    """Number each arm's users 0..n-1 in a seeded hash order, without one task per arm.
+
+    Users are cut into hash ranges at approximate quantiles; a range's offset
+    is the size of the ranges before it, plus the row number inside the range.
+    The numbering is exact whatever the cut points.
+    """
+    keyed = pool.withColumn("_key", F.xxhash64(F.lit(int(seed)), F.lit(-1), F.col(ARM), F.col("user_id")))
+    bounds = keyed.groupBy(ARM).agg(
+        F.percentile_approx("_key", [i / ranges for i in range(1, ranges)], 10000).alias("_bounds")
+    )
+    # One row per arm: broadcast.
+    ranged = keyed.join(F.broadcast(bounds), ARM, "inner").withColumn(
+        "_r", F.size(F.filter("_bounds", lambda x: x < F.col("_key")))
+    ).drop("_bounds")
+    offsets = (
+        ranged.groupBy(ARM, "_r").agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn(
+            "_off",
+            F.coalesce(
+                F.sum("_c").over(Window.partitionBy(ARM).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .drop("_c")
+    )
+    within = Window.partitionBy(ARM, "_r").orderBy("_key", "user_id")
+    return ranged.join(F.broadcast(offsets), [ARM, "_r"], "inner").select(
+        ARM, "_x", (F.col("_off") + F.row_number().over(within) - 1).alias("_idx")
+    )
+
+
+def _draw_budget(n: int, k: int) -> int:
+    """Draws that yield ``k`` distinct indices out of ``n`` with overwhelming probability.
+
+    The number of draws is a sum of geometric waits with success ``(n - i) / n``;
+    take its mean plus six standard deviations plus a constant.
+    """
+    mean = sum(n / (n - i) for i in range(k))
+    var = sum((i / n) / ((n - i) / n) ** 2 for i in range(k))
+    return int(math.ceil(mean + 6.0 * math.sqrt(var) + 20))
+
+
+def _index_sample(pool, sizes, a, b, k, iterations, seed) -> DataFrame:
+    spark = pool.sparkSession
+    indexed = _dense_index(pool, seed)
+    n_col = F.when(F.col(ARM) == a, F.lit(sizes[a])).otherwise(F.lit(sizes[b]))
+    budget = max(_draw_budget(sizes[a], k), _draw_budget(sizes[b], k))
+    groups = _sample_spine(spark, iterations, a, b)
+    done = None
+    while True:
+        draws = groups.withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(budget)))).withColumn(
+            "_idx",
+            F.floor(uniform(F.lit(int(seed)), F.lit(-2), F.col("iteration"), F.col(ARM), F.col("_m")) * n_col)
+            .cast("long"),
+        )
+        # First draw of each distinct index, then the first k of those in draw order.
+        firsts = draws.groupBy("iteration", ARM, "_idx").agg(F.min("_m").alias("_m"))
+        chosen = firsts.withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("iteration", ARM).orderBy("_m"))
+        ).filter(F.col("_rank") <= k).drop("_rank")
+        # Cut lineage in the shared checkpoint folder: the check below and the
+        # join after it both read this table.
+        chosen = chosen.checkpoint(eager=True)
+        complete = (
+            chosen.groupBy("iteration", ARM).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") == k)
+            .select("iteration", ARM)
+        )
+        kept = chosen.join(complete, ["iteration", ARM], "left_semi")
+        done = kept if done is None else done.unionByName(kept)
+        groups = groups.join(complete, ["iteration", ARM], "left_anti")
+        if groups.isEmpty():
+            break
+        # A short sample keeps its draw sequence and extends it.
+        groups = F.broadcast(groups.checkpoint(eager=True))
+        budget *= 2
+    return done.join(indexed, [ARM, "_idx"], "inner").select("iteration", ARM, "_x")
 
 
 def rejection_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:

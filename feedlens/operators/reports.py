@@ -107,7 +107,7 @@ def app_report_runs(feed: DataFrame, messages: DataFrame, run_dates: Iterable, d
     app = kpis.app_kpis(feed, messages, win_lo, last)
     app_rows = _fan_out(app, runs, days - 1)
 
-    # dau: per (user, date) activity and lifetime first times, segment judged per run.
+    # dau: per (user, date) activity and lifetime first times, segment decided per run.
     acts = feed.select("user_id", "time", F.lit(True).alias("_is_feed")).unionByName(
         messages.select("user_id", "time", F.lit(False).alias("_is_feed"))
     )

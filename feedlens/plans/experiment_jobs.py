@@ -244,7 +244,7 @@ def aa_pvalues(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END,
 
 
 def aa_pvalue_histogram(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """Histogram of the A/A p-values on ten equal bins of [0, 1], to judge uniformity."""
+    """Histogram of the A/A p-values on ten equal bins of [0, 1], to see whether they are uniform."""
     pv = aa_pvalues(spark, tables_dir, **params)
     return (
         pv.filter(F.col("p").isNotNull())

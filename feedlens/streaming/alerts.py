@@ -1,7 +1,7 @@
 """Live alert verdicts for every closed bucket.
 
 A second streaming query reads the bucket tables (only their committed files)
-and, per micro-batch, judges each newly closed bucket against the band of its
+and, per micro-batch, checks each newly closed bucket against the band of its
 series.  The band needs the ``p + p // 2`` rows before a bucket, which are
 read back from the bucket tables; since buckets close in watermark order,
 those rows are all older than the batch.  Verdicts are written under the
@@ -47,7 +47,7 @@ def bucket_series(spark: SparkSession, feed_table: str, message_table: str) -> D
     return mon.to_series(f, m)
 
 
-def judge_new_buckets(new_rows: DataFrame, history: DataFrame, periods: int, width: float) -> DataFrame:
+def verdicts_for_new_buckets(new_rows: DataFrame, history: DataFrame, periods: int, width: float) -> DataFrame:
     """Verdicts for ``new_rows`` (long series rows) given earlier rows in ``history``."""
     p = int(periods)
     need = p + p // 2
@@ -74,21 +74,21 @@ def judge_new_buckets(new_rows: DataFrame, history: DataFrame, periods: int, wid
 def start_verdict_stream(spark: SparkSession, feed_table: str, message_table: str, verdict_table: str,
                          checkpoint: str, periods: int = 5, width: float = 3.0,
                          available_now: bool = True, every: str = "15 minutes") -> StreamingQuery:
-    """Judge every newly committed bucket of both tables; verdicts partitioned by batch id."""
+    """Check every newly committed bucket of both tables; verdicts partitioned by batch id."""
     f = spark.readStream.schema(FEED_BUCKET_SCHEMA).parquet(feed_table)
     m = spark.readStream.schema(MESSAGE_BUCKET_SCHEMA).parquet(message_table)
     new_rows = mon.to_series(f, m)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def check_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         history = bucket_series(batch.sparkSession, feed_table, message_table)
-        verdicts = judge_new_buckets(batch, history, periods, width).withColumn(
+        verdicts = verdicts_for_new_buckets(batch, history, periods, width).withColumn(
             "batch_id", F.lit(int(batch_id))
         )
         write_partitions(verdicts, verdict_table, "batch_id")
 
-    writer = new_rows.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
+    writer = new_rows.writeStream.foreachBatch(check_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 

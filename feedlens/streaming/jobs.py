@@ -75,7 +75,7 @@ def stream_metric_alerts(spark: SparkSession, tables_dir: str, lateness: str = A
     """Verdict for every closed bucket of the ten series, from both tables read as streams.
 
     Two bucket queries (one per table, each with its own watermark) append
-    closed buckets; a verdict query judges each newly committed bucket.
+    closed buckets; a verdict query checks each newly committed bucket.
     """
     work_dir = work_dir or fresh_work_dir(spark, "stream-metric-alerts")
     _run(run_feed_buckets(spark, tables_dir, work_dir, lateness, max_files_per_trigger))

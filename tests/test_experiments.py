@@ -235,3 +235,11 @@ def test_bucket_of_four_byte_ids(spark):
     assert got == [47, 12, 7, 19, 31]
     with pytest.raises(ValueError):
         hash_bucket(F.col("user_id"), 50, id_bytes=2)
+
+
+def test_histogram_with_fixed_bins(spark):
+    df = spark.createDataFrame([(float(x),) for x in [0, 1, 2, 3, 4, 5, 6, 7, 8, 10]], "v double")
+    got = sorted((r.bin, r.lo, r.hi, r["count"]) for r in histogram(df, "v", bins=2).collect())
+    assert got == [(1, 0, 5, 5), (2, 5, 10, 5)]
+    with pytest.raises(ValueError):
+        histogram(df, "v", bins=0)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.sources import read_feed, read_messages, stream_feed, stream_messages
 from feedlens.sources.sinks import fresh_work_dir, make_dirs
 from feedlens.operators import monitoring as mon
+from feedlens.plans.monitoring_jobs import ALERT_HISTORY_SQL
 from feedlens.streaming import alerts, intraday, merge
 
 INTRADAY_LATENESS = "2 hours"
@@ -136,3 +137,32 @@ UNION ALL SELECT 'feed', slice, 'views', ts, views::DOUBLE FROM f
 UNION ALL SELECT 'feed', slice, 'ctr', ts, ctr FROM f
 UNION ALL SELECT 'messenger', NULL, 'active_users', ts, active_users::DOUBLE FROM m
 UNION ALL SELECT 'messenger', NULL, 'msg_sent', ts, msg_sent::DOUBLE FROM m"""
+
+
+def _closed(table: str, lateness_sql: str) -> str:
+    return f"ts + INTERVAL 15 MINUTE + {lateness_sql} <= (SELECT max(time) FROM {table})"
+
+
+# Reference SQL (DuckDB) for the streams over the tables as stored: every row
+# arrives in one pass, so no row is late and a bucket is emitted exactly when
+# the newest time of its table reaches its end plus the lateness.
+STREAM_FEED_INTRADAY_SQL = f"""WITH b AS (
+    SELECT os AS slice, to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
+           count(DISTINCT user_id) AS active_users,
+           count(*) FILTER (WHERE action = 'like') AS likes,
+           count(*) FILTER (WHERE action = 'view') AS views
+    FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY ALL)
+SELECT slice, ts, active_users, likes, views,
+       CASE WHEN views = 0 THEN NULL ELSE likes::DOUBLE / views END AS ctr
+FROM b WHERE {_closed("feed_actions", "INTERVAL 2 HOUR")}"""
+
+STREAM_MESSAGE_INTRADAY_SQL = f"""WITH b AS (
+    SELECT to_timestamp(floor(epoch(time) / 900) * 900) AS ts,
+           count(DISTINCT user_id) AS active_users, count(*) AS msg_sent
+    FROM message_actions GROUP BY ALL)
+SELECT ts, active_users, msg_sent FROM b WHERE {_closed("message_actions", "INTERVAL 2 HOUR")}"""
+
+STREAM_METRIC_ALERTS_SQL = f"""WITH h AS ({ALERT_HISTORY_SQL})
+SELECT * FROM h
+WHERE (service = 'feed' AND {_closed("feed_actions", "INTERVAL 4 DAY")})
+   OR (service = 'messenger' AND {_closed("message_actions", "INTERVAL 4 DAY")})"""

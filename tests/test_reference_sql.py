@@ -64,6 +64,9 @@ CHECKS = {
     "app_daily_report": (rj.app_daily_report, rj.APP_DAILY_REPORT_SQL),
     "intraday_bucket_merge": (sj.intraday_bucket_merge, sj.INTRADAY_BUCKET_MERGE_SQL),
     "retention_cohorts": (mj.retention_cohorts, mj.RETENTION_COHORTS_SQL),
+    "stream_feed_intraday": (sj.stream_feed_intraday, sj.STREAM_FEED_INTRADAY_SQL),
+    "stream_message_intraday": (sj.stream_message_intraday, sj.STREAM_MESSAGE_INTRADAY_SQL),
+    "stream_metric_alerts": (sj.stream_metric_alerts, sj.STREAM_METRIC_ALERTS_SQL),
 }
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.stats import chi_square_upper
+from feedlens.operators.quantiles import ELEMENT, exact_quantiles
 from feedlens.functions.time import day_start, in_days, to_day
 from feedlens.sources.tables import LIKE, VIEW
 
@@ -103,37 +104,28 @@ def linearize(units: DataFrame, control: int, treatment: int) -> DataFrame:
 def bucket_metrics(units: DataFrame, n_buckets: int = 50, q: float = 0.9, id_bytes: int = 8) -> DataFrame:
     """Hash each arm's users into buckets; pooled CTR and exact quantile per bucket.
 
-    The bucket is the unsigned seed-0 XXH64 of the 8-byte user id modulo
+    The bucket is the unsigned seed-0 XXH64 of the user id modulo
     ``n_buckets``, so it depends on the user only.  ``ctr_q`` is the element at
     zero-based position ``min(floor(q * n), n - 1)`` of the bucket's sorted
-    non-NULL CTRs (an element, never interpolated).
-
-    One shuffle by (arm, bucket): the window ranks CTRs inside each bucket and
-    the aggregate reuses that partitioning.
+    non-NULL CTRs (an element, never interpolated), found range by range so no
+    task sorts a whole bucket.
     """
     keyed = units.withColumn("bucket", hash_bucket(F.col("user_id"), n_buckets, id_bytes))
-    part = Window.partitionBy(ARM, "bucket")
-    ranked = keyed.withColumn(
-        "_rn", F.row_number().over(part.orderBy(F.col("ctr").asc_nulls_last()))
-    ).withColumn("_n", F.count("ctr").over(part))
-    pick = F.least(F.floor(F.lit(float(q)) * F.col("_n")), F.col("_n") - 1) + 1
-    return (
-        ranked.groupBy(ARM, "bucket")
-        .agg(
-            F.count(F.lit(1)).alias("users"),
-            F.sum("likes").alias("likes"),
-            F.sum("views").alias("views"),
-            F.max(F.when((F.col("_n") > 0) & (F.col("_rn") == pick), F.col("ctr"))).alias("ctr_q"),
-        )
-        .select(
-            ARM,
-            "bucket",
-            "users",
-            "likes",
-            "views",
-            F.try_divide(F.col("likes"), F.col("views")).alias("bucket_ctr"),
-            "ctr_q",
-        )
+    sums = keyed.groupBy(ARM, "bucket").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+    )
+    quantile = exact_quantiles(keyed, "ctr", {"ctr_q": q}, [ARM, "bucket"], method=ELEMENT)
+    # At most arms x n_buckets rows.
+    return sums.join(F.broadcast(quantile), [ARM, "bucket"], "left").select(
+        ARM,
+        "bucket",
+        "users",
+        "likes",
+        "views",
+        F.try_divide(F.col("likes"), F.col("views")).alias("bucket_ctr"),
+        "ctr_q",
     )
 
 

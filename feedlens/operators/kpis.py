@@ -5,7 +5,8 @@ Feed KPIs are computed in two steps: rows are first rolled up per (date, user)
 one row per task -- then per date.  Distinct users per date are simply the
 number of (date, user) rows, and distinct likers or viewers those with a
 non-zero count, so one rollup serves DAU, CTR and per-user ratios without a
-distinct-aggregate expansion.
+distinct-aggregate expansion.  Messenger ratios use the same idea with one
+rollup per (date, role, user).
 """
 
 from __future__ import annotations
@@ -76,15 +77,26 @@ def message_engagement(messages: DataFrame, start, end) -> DataFrame:
     Messages to oneself count like any other; rows without a recipient count
     as sent but not as received.
     """
-    daily = (
-        messages.filter(in_days("time", start, end))
-        .groupBy(utc_date("time").alias("date"))
-        .agg(
-            F.count(F.lit(1)).alias("messages_sent"),
-            F.count_distinct("user_id").alias("_senders"),
-            F.count("receiver_id").alias("_received"),
-            F.count_distinct("receiver_id").alias("_receivers"),
-        )
+    # Each message is counted once as sent (by its sender) and once as
+    # received (by its recipient, when there is one); a rollup per
+    # (date, role, user) then gives distinct senders and recipients as row counts.
+    roles = messages.filter(in_days("time", start, end)).select(
+        utc_date("time").alias("date"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("sent"), F.col("user_id").alias("id")),
+                F.struct(F.lit(False).alias("sent"), F.col("receiver_id").alias("id")),
+            )
+        ).alias("_r"),
+    ).filter(F.col("_r.id").isNotNull())
+    per_user = roles.groupBy("date", F.col("_r.sent").alias("_sent"), F.col("_r.id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    daily = per_user.groupBy("date").agg(
+        F.coalesce(F.sum(F.when(F.col("_sent"), F.col("_n"))), F.lit(0)).alias("messages_sent"),
+        F.count_if(F.col("_sent")).alias("_senders"),
+        F.sum(F.when(~F.col("_sent"), F.col("_n"))).alias("_received"),
+        F.count_if(~F.col("_sent")).alias("_receivers"),
     )
     return daily.select(
         "date",

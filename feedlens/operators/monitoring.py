@@ -50,14 +50,25 @@ def _bounded(df: DataFrame, as_of, minutes: int) -> DataFrame:
 
 
 def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
-    """Per (platform, bucket): distinct users, likes, views, CTR.  No time bound."""
-    return (
+    """Per (platform, bucket): distinct users, likes, views, CTR.  No time bound.
+
+    Rows are rolled up per (platform, bucket, user) first, so distinct users
+    are the rollup's row count and a heavy account is one row per task.
+    """
+    per_user = (
         feed.filter(F.col("os").isin(*PLATFORMS))
-        .groupBy(F.col("os").alias("slice"), bucket_start("time", minutes).alias("ts"))
+        .groupBy(F.col("os").alias("slice"), bucket_start("time", minutes).alias("ts"), "user_id")
+        .agg(
+            F.count_if(F.col("action") == LIKE).alias("_likes"),
+            F.count_if(F.col("action") == VIEW).alias("_views"),
+        )
+    )
+    return (
+        per_user.groupBy("slice", "ts")
         .agg(
-            F.count_distinct("user_id").alias("active_users"),
-            F.count_if(F.col("action") == LIKE).alias("likes"),
-            F.count_if(F.col("action") == VIEW).alias("views"),
+            F.count(F.lit(1)).alias("active_users"),
+            F.sum("_likes").alias("likes"),
+            F.sum("_views").alias("views"),
         )
         .withColumn("ctr", F.try_divide(F.col("likes"), F.col("views")))
     )
@@ -65,9 +76,12 @@ def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
 
 def message_buckets(messages: DataFrame, minutes: int = 15) -> DataFrame:
     """Per bucket: distinct senders and messages sent.  No time bound."""
-    return messages.groupBy(bucket_start("time", minutes).alias("ts")).agg(
-        F.count_distinct("user_id").alias("active_users"),
-        F.count(F.lit(1)).alias("msg_sent"),
+    per_user = messages.groupBy(bucket_start("time", minutes).alias("ts"), "user_id").agg(
+        F.count(F.lit(1)).alias("_sent")
+    )
+    return per_user.groupBy("ts").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum("_sent").alias("msg_sent"),
     )
 
 

@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (possibly remote) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system if missing."""
     fs, p = _fs_path(spark, path)

@@ -11,11 +11,11 @@ data and simply match no metric, as the row-quality jobs report.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedlens.sources.sinks import is_dir
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -58,7 +58,7 @@ PLATFORMS = ("iOS", "Android")
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
@@ -86,10 +86,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructTyp
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # A single-file table: stream its folder, restricted to that file.
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    parent, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def stream_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

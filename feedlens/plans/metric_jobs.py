@@ -119,7 +119,7 @@ def cross_service_adoption(spark: SparkSession, tables_dir: str, as_of=AS_OF, da
 
 def cross_service_adoption_asymmetric(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                                       days=DAYS) -> DataFrame:
-    """Cross-service adoption under the original asymmetric window rule."""
+    """Cross-service adoption counted when the feed was first used yesterday or the messenger within the window."""
     return au.cross_service_adoption(
         read_feed(spark, tables_dir), read_messages(spark, tables_dir), as_of, days, rule=au.ASYMMETRIC
     )

@@ -112,15 +112,18 @@ def publish_aa_split_check(spark: SparkSession, tables_dir: str, out_path: str,
                            alpha=ej.ALPHA, seed=ej.SEED) -> DataFrame:
     """Write the A/A p-values (one row per iteration) and return the split check from them.
 
-    The p-values are computed once; the check reads the written table, so the
-    resampling is never repeated.  Fails with a clear error when an arm has
+    P-values go to a partition keyed by window, arms, k, iterations and seed;
+    a rerun replaces only that partition.  They are computed once; the check
+    reads the written partition, so the resampling is never repeated.  Fails with a clear error when an arm has
     fewer than ``k`` users.
     """
     from feedlens.operators import resampling as rs
 
     u = ej.units(spark, tables_dir, start, end, [a, b])
-    rs.aa_pvalues(u, a, b, k, iterations, seed).write.mode("overwrite").parquet(out_path)
-    rate = rs.rejection_rate(spark.read.parquet(out_path), alpha)
+    run = f"{to_day(start)}_{to_day(end)}_arms{a}-{b}_k{k}_n{iterations}_seed{seed}"
+    pvalues = rs.aa_pvalues(u, a, b, k, iterations, seed).withColumn("run", F.lit(run))
+    write_partitions(pvalues, out_path, "run")
+    rate = rs.rejection_rate(spark.read.parquet(out_path).filter(F.col("run") == run), alpha)
     r = rate.select(F.struct("iterations", "rejected", "rate")).scalar()
     sizes = u.agg(
         F.count_if((F.col(ej.ARM) == a) & F.col("ctr").isNotNull()).alias("n_a"),

@@ -87,7 +87,12 @@ def test_kpi_history_rerun_replaces_only_computed_dates(spark, sf001, scratch):
 def test_aa_split_check_with_side_output(spark, sf001, scratch):
     out = os.path.join(scratch, "aa")
     check = rj.publish_aa_split_check(spark, sf001, out, k=20, iterations=200).first()
-    pvalues = spark.read.parquet(out)
+    rj.publish_aa_split_check(spark, sf001, out, k=20, iterations=100)
+    again = rj.publish_aa_split_check(spark, sf001, out, k=20, iterations=200).first()
+    assert again == check
+    table = spark.read.parquet(out)
+    assert table.select("run").distinct().count() == 2
+    pvalues = table.filter(F.col("run").contains("_n200_"))
     assert pvalues.count() == 200 and check.iterations == 200
     assert check.rejected == pvalues.filter("p <= 0.05").count()
     import pytest as _pytest

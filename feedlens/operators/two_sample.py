@@ -79,25 +79,27 @@ def mann_whitney(samples: DataFrame, value: str, arm: str, a, b,
     """
     v = F.col(value)
     s = samples.filter(v.isNotNull() & F.col(arm).isin(a, b))
-    keys = list(group_cols) if group_cols else ["_g"]
-    if not group_cols:
-        s = s.withColumn("_g", F.lit(0))
+    keys = list(group_cols)
     counts = s.groupBy(*keys, v.alias("_v")).agg(
         F.count_if(F.col(arm) == F.lit(a)).alias("_ca"),
         F.count_if(F.col(arm) == F.lit(b)).alias("_cb"),
     )
     if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = counts.groupBy(*keys).agg(
-            F.percentile_approx("_v", probs, 10000).alias("_bounds")
-        )
-        # One row of cut points per group: tiny next to the distinct values.
-        ranged = counts.join(F.broadcast(bounds), keys, "inner").withColumn(
+        cut = F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], 10000)
+        if keys:
+            # One row of cut points per group: tiny next to the distinct values.
+            bounds = counts.groupBy(*keys).agg(cut.alias("_bounds"))
+            ranged = counts.join(F.broadcast(bounds), keys, "inner")
+        else:
+            ranged = counts.withColumn("_bounds", counts.select(cut).scalar())
+        ranged = ranged.withColumn(
             "_r", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))
         ).drop("_bounds")
     else:
         ranged = counts.withColumn("_r", F.lit(0))
-    lower = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    # The offsets table has at most ``ranges`` rows per group.
+    by_group = Window.partitionBy(*keys) if keys else Window
+    lower = by_group.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*keys, "_r")
         .agg(F.sum("_cb").alias("_rb"))

@@ -17,6 +17,8 @@ JOBS = {
     "bucket_ctr": ej.bucket_ctr,
     "linearized_ctr_comparison": ej.linearized_ctr_comparison,
     "ctr_histogram_by_arm": ej.ctr_histogram_by_arm,
+    "bootstrap_difference_histogram": ej.bootstrap_difference_histogram,
+    "bucket_mann_whitney": ej.bucket_mann_whitney,
     "poisson_bootstrap_ctr": ej.poisson_bootstrap_ctr,
     "ctr_experiment_report": ej.ctr_experiment_report,
     "arm_assignment_mismatch": ej.arm_assignment_mismatch,
@@ -47,9 +49,9 @@ def plans(spark, sf001):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_cartesian_product_or_row_python(plans, name):
     plan = plans[name]
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    if name != "poisson_bootstrap_ctr":
+    if name not in ("poisson_bootstrap_ctr", "bootstrap_difference_histogram"):
         assert "MapInPandas" not in plan and "PythonMapInArrow" not in plan
 
 

@@ -33,24 +33,28 @@ def _run(query) -> None:
 
 
 def run_feed_buckets(spark: SparkSession, tables_dir: str, work_dir: str, lateness: str = INTRADAY_LATENESS,
-                     max_files_per_trigger: int | None = None, available_now: bool = True):
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     every: str = "15 minutes"):
     src = stream_feed(spark, tables_dir, max_files_per_trigger)
     return intraday.start_bucket_sink(
         intraday.feed_bucket_stream(src, lateness),
         os.path.join(work_dir, "feed_buckets"),
         os.path.join(work_dir, "_checkpoints", "feed_buckets"),
         available_now=available_now,
+        every=every,
     )
 
 
 def run_message_buckets(spark: SparkSession, tables_dir: str, work_dir: str, lateness: str = INTRADAY_LATENESS,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                     every: str = "15 minutes"):
     src = stream_messages(spark, tables_dir, max_files_per_trigger)
     return intraday.start_bucket_sink(
         intraday.message_bucket_stream(src, lateness),
         os.path.join(work_dir, "message_buckets"),
         os.path.join(work_dir, "_checkpoints", "message_buckets"),
         available_now=available_now,
+        every=every,
     )
 
 
@@ -98,6 +102,34 @@ def stream_metric_alerts(spark: SparkSession, tables_dir: str, lateness: str = A
     return alerts.read_verdicts(spark, os.path.join(work_dir, "verdicts"))
 
 
+def start_metric_alert_monitor(spark: SparkSession, tables_dir: str, work_dir: str,
+                               lateness: str = ALERT_LATENESS, periods: int = PERIODS,
+                               width: float = WIDTH, every: str = "15 minutes") -> list:
+    """Start the bucket and verdict queries to run continuously, polling every ``every``.
+
+    Returns the three running queries (feed buckets, message buckets,
+    verdicts).  Stopping and starting again with the same ``work_dir`` resumes
+    from the checkpoints.
+    """
+    for name in ("feed_buckets", "message_buckets"):
+        make_dirs(spark, os.path.join(work_dir, name))
+    return [
+        run_feed_buckets(spark, tables_dir, work_dir, lateness, available_now=False, every=every),
+        run_message_buckets(spark, tables_dir, work_dir, lateness, available_now=False, every=every),
+        alerts.start_verdict_stream(
+            spark,
+            os.path.join(work_dir, "feed_buckets"),
+            os.path.join(work_dir, "message_buckets"),
+            os.path.join(work_dir, "verdicts"),
+            os.path.join(work_dir, "_checkpoints", "verdicts"),
+            periods,
+            width,
+            available_now=False,
+            every=every,
+        ),
+    ]
+
+
 def intraday_bucket_merge(spark: SparkSession, tables_dir: str, first_as_of=MERGE_FIRST,
                           last_as_of=MERGE_LAST, work_dir: str | None = None,
                           runs_per_merge: int = 672) -> DataFrame:

@@ -133,3 +133,27 @@ def test_merge_is_idempotent_and_resumes(spark, sf001, scratch):
     merge.merge_runs(spark, feed, msgs, work + "-other", "2023-02-12 06:00", "2023-02-12 06:00")
     assert merge.merge_runs(spark, feed, msgs, work, "2023-02-12 06:00", "2023-02-12 06:00") == []
     assert rows_of(merge.read_series_table(spark, work)) == before
+
+
+def test_continuous_monitor_matches_the_run_to_completion_job(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    for i in range(2):
+        write_file(os.path.join(tables, "feed_actions.parquet"), f"f{i}.parquet",
+                   feed_batch(i * 300, (i + 1) * 300, users=3), FEED_ARROW, i)
+        msgs = [(u, u + 1, T0 + dt.timedelta(minutes=m), "iOS", "ads") for m in range(i * 300, (i + 1) * 300, 7)
+                for u in range(2)]
+        write_file(os.path.join(tables, "message_actions.parquet"), f"m{i}.parquet", msgs, MSG_ARROW, i)
+    work = os.path.join(scratch, "monitor")
+    queries = sj.start_metric_alert_monitor(spark, tables, work, "1 hour", 5, 3.0, every="1 second")
+    try:
+        for q in queries[:2]:
+            q.processAllAvailable()
+        queries[2].processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    from feedlens.streaming import alerts
+
+    live = rows_of(alerts.read_verdicts(spark, os.path.join(work, "verdicts")))
+    once = rows_of(sj.stream_metric_alerts(spark, tables, "1 hour", 5, 3.0, os.path.join(scratch, "once")))
+    assert live == once and len(live) > 50

@@ -488,3 +488,70 @@ SAMPLE_RATIO_MISMATCH_COUNTS_SQL = f"""WITH {_units_sql(START, END)}
 SELECT count(*) AS arms, sum(n)::BIGINT AS users, min(n) AS min_arm_users, max(n) AS max_arm_users,
        count(*) * sum(n * n)::DOUBLE / sum(n) - sum(n) AS chi2, count(*) - 1.0 AS df
 FROM (SELECT exp_group, count(*) AS n FROM units GROUP BY exp_group) AS per_arm"""
+
+
+def _histogram_sql(values_cte: str, series_cols: list[str], edge_cols: list[str]) -> str:
+    """Equal-width histograms over a CTE ``vals(series..., x)`` with automatic bins.
+
+    Edges are shared inside each edge group; every bin of every series is listed.
+    """
+    ser = ", ".join(series_cols)
+    edge_sel = ", ".join(edge_cols) + ", " if edge_cols else ""
+    edge_grp = f" GROUP BY {', '.join(edge_cols)}" if edge_cols else ""
+    on_edge = " AND ".join(f"v.{c} = e.{c}" for c in edge_cols) or "TRUE"
+    on_edge_s = " AND ".join(f"s.{c} = e.{c}" for c in edge_cols) or "TRUE"
+    width = """CASE WHEN q75 - q25 > 0
+                THEN least((mx - mn) / (log2(n) + 1), greatest(2 * (q75 - q25) / pow(n, 1.0 / 3), (mx - mn) / (2 * sqrt(n))))
+                ELSE (mx - mn) / (log2(n) + 1) END"""
+    return f"""WITH {values_cte},
+st AS (SELECT {edge_sel}count(x) AS n, min(x) AS mn, max(x) AS mx,
+              quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.75) AS q75
+       FROM vals{edge_grp}),
+ed AS (SELECT {edge_sel}
+              CASE WHEN mx > mn THEN mn ELSE mn - 0.5 END AS first,
+              CASE WHEN mx > mn THEN mx ELSE mn + 0.5 END AS last,
+              CASE WHEN mx > mn THEN greatest(1, CAST(ceil((mx - mn) / {width}) AS INTEGER)) ELSE 1 END AS bins
+       FROM st WHERE n > 0),
+p0 AS (SELECT v.*, e.first, e.last, e.bins,
+              least(greatest(CAST(floor((v.x - e.first) * (e.bins / (e.last - e.first))) AS INTEGER) + 1, 1), e.bins) AS i0
+       FROM vals AS v JOIN ed AS e ON {on_edge}),
+p1 AS (SELECT *, CASE WHEN x < first + (i0 - 1) * ((last - first) / bins) THEN i0 - 1 ELSE i0 END AS i1 FROM p0),
+p2 AS (SELECT *, CASE WHEN i1 < bins AND x >= first + i1 * ((last - first) / bins) THEN i1 + 1 ELSE i1 END AS bin
+       FROM p1),
+cnt AS (SELECT {ser}, bin, count(*) AS c FROM p2 GROUP BY ALL),
+sp AS (SELECT s.*, e.first, e.last, e.bins, unnest(range(1, e.bins + 1)) AS bin
+       FROM (SELECT DISTINCT {ser} FROM vals) AS s JOIN ed AS e ON {on_edge_s})
+SELECT {", ".join(f"sp.{c}" for c in series_cols)}, sp.bin::INTEGER AS bin,
+       sp.first + (sp.bin - 1) * ((sp.last - sp.first) / sp.bins) AS lo,
+       CASE WHEN sp.bin = sp.bins THEN sp.last ELSE sp.first + sp.bin * ((sp.last - sp.first) / sp.bins) END AS hi,
+       coalesce(cnt.c, 0) AS count
+FROM sp LEFT JOIN cnt ON {" AND ".join(f"cnt.{c} = sp.{c}" for c in series_cols)} AND cnt.bin = sp.bin"""
+
+
+CTR_HISTOGRAM_BY_ARM_SQL = _histogram_sql(
+    f"{_units_sql(START, END, [ARM_A, ARM_B])}, vals AS (SELECT exp_group, ctr AS x FROM units WHERE ctr IS NOT NULL)",
+    ["exp_group"], [],
+)
+
+AA_CTR_HISTOGRAM_SQL = _histogram_sql(
+    f"{_units_sql(AA_START, AA_END, [AA_A, AA_B])}, vals AS (SELECT exp_group, ctr AS x FROM units WHERE ctr IS NOT NULL)",
+    ["exp_group"], [],
+)
+
+SMOOTHED_CTR_HISTOGRAM_SQL = _histogram_sql(
+    f"{_SMOOTHED_CTE}, vals AS (SELECT exp_group, smoothed_ctr AS x FROM smoothed WHERE smoothed_ctr IS NOT NULL)",
+    ["exp_group"], [],
+)
+
+LINEARIZED_LIKES_HISTOGRAM_SQL = _histogram_sql(
+    f"""{_units_sql(START, END)},
+pairs(control, treatment) AS (VALUES {", ".join(f"({c}, {t})" for c, t in LINEARIZED_PAIRS)}),
+r AS (SELECT p.control, p.treatment,
+             CASE WHEN sum(u.views) = 0 THEN NULL ELSE sum(u.likes)::DOUBLE / sum(u.views) END AS r
+      FROM pairs AS p JOIN units AS u ON u.exp_group = p.control GROUP BY p.control, p.treatment),
+vals AS (SELECT p.control, p.treatment, u.exp_group, u.likes - r.r * u.views AS x
+         FROM pairs AS p JOIN units AS u ON u.exp_group IN (p.control, p.treatment)
+         JOIN r ON r.control = p.control AND r.treatment = p.treatment
+         WHERE u.likes - r.r * u.views IS NOT NULL)""",
+    ["control", "treatment", "exp_group"], ["control", "treatment", "exp_group"],
+)

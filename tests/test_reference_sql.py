@@ -67,6 +67,10 @@ CHECKS = {
     "stream_feed_intraday": (sj.stream_feed_intraday, sj.STREAM_FEED_INTRADAY_SQL),
     "stream_message_intraday": (sj.stream_message_intraday, sj.STREAM_MESSAGE_INTRADAY_SQL),
     "stream_metric_alerts": (sj.stream_metric_alerts, sj.STREAM_METRIC_ALERTS_SQL),
+    "ctr_histogram_by_arm": (ej.ctr_histogram_by_arm, ej.CTR_HISTOGRAM_BY_ARM_SQL),
+    "aa_ctr_histogram": (ej.aa_ctr_histogram, ej.AA_CTR_HISTOGRAM_SQL),
+    "smoothed_ctr_histogram": (ej.smoothed_ctr_histogram, ej.SMOOTHED_CTR_HISTOGRAM_SQL),
+    "linearized_likes_histogram": (ej.linearized_likes_histogram, ej.LINEARIZED_LIKES_HISTOGRAM_SQL),
 }
 
 

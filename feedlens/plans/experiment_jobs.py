@@ -484,10 +484,20 @@ WHERE CAST(timezone('UTC', f.time) AS DATE) BETWEEN DATE '{START}' AND DATE '{EN
   AND (f.exp_group IS NULL OR f.exp_group <> p.exp_group)
 GROUP BY p.exp_group, f.exp_group"""
 
-SAMPLE_RATIO_MISMATCH_COUNTS_SQL = f"""WITH {_units_sql(START, END)}
-SELECT count(*) AS arms, sum(n)::BIGINT AS users, min(n) AS min_arm_users, max(n) AS max_arm_users,
-       count(*) * sum(n * n)::DOUBLE / sum(n) - sum(n) AS chi2, count(*) - 1.0 AS df
-FROM (SELECT exp_group, count(*) AS n FROM units GROUP BY exp_group) AS per_arm"""
+# Chi-square upper tail at (chi2, df): 1 - integral of the density, written with
+# t = s^2 so the integrand 2 s^(df-1) e^(-s^2/2) / (2^(df/2) Gamma(df/2)) is smooth.
+_CHI2_TAIL = """CASE WHEN chi2 IS NULL OR df IS NULL THEN NULL ELSE LEAST(1.0, GREATEST(0.0, 1.0
+    - (SELECT sqrt(chi2) / 6000.0 * sum(CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+              * 2 * pow(i * sqrt(chi2) / 2000.0, df - 1) * exp(-pow(i * sqrt(chi2) / 2000.0, 2) / 2))
+       FROM range(0, 2001) AS r(i)) / exp((df / 2) * ln(2) + lgamma(df / 2)))) END"""
+
+SAMPLE_RATIO_MISMATCH_SQL = f"""WITH {_units_sql(START, END)},
+s AS (SELECT count(*) AS arms, sum(n)::BIGINT AS users, min(n) AS min_arm_users, max(n) AS max_arm_users,
+             sum(n * n)::DOUBLE AS sq
+      FROM (SELECT exp_group, count(*) AS n FROM units GROUP BY exp_group) AS per_arm),
+c AS (SELECT *, CASE WHEN arms >= 2 AND users > 0 THEN arms * sq / users - users END AS chi2,
+             CASE WHEN arms >= 2 THEN CAST(arms - 1 AS DOUBLE) END AS df FROM s)
+SELECT arms, users, min_arm_users, max_arm_users, chi2, df, {_CHI2_TAIL} AS p FROM c"""
 
 
 def _histogram_sql(values_cte: str, series_cols: list[str], edge_cols: list[str]) -> str:

@@ -217,14 +217,14 @@ def test_sample_ratio_mismatch_known_answers(spark):
     assert one.chi2 is None and one.p is None
 
 
-def test_sample_ratio_counts_match_sql(spark, sf001):
+def test_sample_ratio_matches_sql(spark, sf001):
     from feedlens.plans import experiment_jobs as ej
     from tests.conftest import duck
 
     got = ej.sample_ratio_mismatch(spark, sf001).first()
-    want = duck(sf001).sql(ej.SAMPLE_RATIO_MISMATCH_COUNTS_SQL).fetchall()[0]
+    want = duck(sf001).sql(ej.SAMPLE_RATIO_MISMATCH_SQL).fetchall()[0]
     assert (got.arms, got.users, got.min_arm_users, got.max_arm_users) == want[:4]
-    assert got.chi2 == pytest.approx(want[4]) and got.df == want[5]
+    assert (got.chi2, got.df, got.p) == pytest.approx(want[4:], abs=1e-7)
 
 
 def test_bucket_of_four_byte_ids(spark):

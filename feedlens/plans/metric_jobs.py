@@ -332,3 +332,18 @@ SELECT cohort_week, users,
        d7_eligible, d7_retained, d7_retained::DOUBLE / nullif(d7_eligible, 0) AS d7_share,
        d28_eligible, d28_retained, d28_retained::DOUBLE / nullif(d28_eligible, 0) AS d28_share
 FROM c"""
+
+_CTR_TEXT_SQL = "CASE WHEN ctr IS NULL THEN NULL ELSE printf('%.2f%%', ctr * 100) END"
+
+FEED_DIGEST_SQL = f"""WITH k AS ({FEED_KPIS_DAY_SQL}), t AS (SELECT *, {_CTR_TEXT_SQL} AS ctr_text FROM k)
+SELECT date, dau, views, likes, ctr, ctr_text,
+       printf('Feed report for %s: DAU %d, views %d, likes %d, CTR %s',
+              strftime(date, '%Y-%m-%d'), dau, views, likes, coalesce(ctr_text, 'n/a')) AS text
+FROM t"""
+
+APP_DIGEST_SQL = f"""WITH k AS ({APP_KPIS_SQL}),
+t AS (SELECT *, {_CTR_TEXT_SQL} AS ctr_text FROM k WHERE date = DATE '{_Y}')
+SELECT date, likes, views, ctr, ctr_text, messages_sent,
+       printf('App report for %s: likes %d, views %d, CTR %s, messages sent %d',
+              strftime(date, '%Y-%m-%d'), likes, views, coalesce(ctr_text, 'n/a'), messages_sent) AS text
+FROM t"""

@@ -71,6 +71,9 @@ CHECKS = {
     "aa_ctr_histogram": (ej.aa_ctr_histogram, ej.AA_CTR_HISTOGRAM_SQL),
     "smoothed_ctr_histogram": (ej.smoothed_ctr_histogram, ej.SMOOTHED_CTR_HISTOGRAM_SQL),
     "linearized_likes_histogram": (ej.linearized_likes_histogram, ej.LINEARIZED_LIKES_HISTOGRAM_SQL),
+    "sample_ratio_mismatch": (ej.sample_ratio_mismatch, ej.SAMPLE_RATIO_MISMATCH_SQL),
+    "feed_digest": (mj.feed_digest, mj.FEED_DIGEST_SQL),
+    "app_digest": (mj.app_digest, mj.APP_DIGEST_SQL),
 }
 
 

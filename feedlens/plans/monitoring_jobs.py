@@ -221,3 +221,9 @@ FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY ALL""",
 
 ALERT_HISTORY_SQL = f"""WITH b AS ({_bands_sql(_FULL_SERIES_SQL, mon.TRAILING)})
 SELECT service, slice, metric, ts, value, low, high, {_STATUS_SQL} AS status FROM b"""
+
+METRIC_ALERT_RUN_SQL = f"""WITH l AS ({LATEST_ANOMALY_STATUS_SQL})
+SELECT service, slice, metric, ts, value, low, high,
+       printf('Alert: %s %s = %s outside [%s, %s]', concat_ws(' ', service, slice), metric,
+              printf('%.2f', value), printf('%.2f', low), printf('%.2f', high)) AS text
+FROM l WHERE is_alert"""

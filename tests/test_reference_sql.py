@@ -74,6 +74,7 @@ CHECKS = {
     "sample_ratio_mismatch": (ej.sample_ratio_mismatch, ej.SAMPLE_RATIO_MISMATCH_SQL),
     "feed_digest": (mj.feed_digest, mj.FEED_DIGEST_SQL),
     "app_digest": (mj.app_digest, mj.APP_DIGEST_SQL),
+    "metric_alert_run": (oj.metric_alert_run, oj.METRIC_ALERT_RUN_SQL),
 }
 
 

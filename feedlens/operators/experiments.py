@@ -3,8 +3,9 @@
 The unit table (one row per arm and user, with views, likes and CTR) is built
 once per experiment window and every test is an aggregate over it, so user rows
 never reach the driver.  Per-arm scalars (pooled CTR) are small aggregates
-joined back by arm; Spark's adaptive execution broadcasts them at run time
-because their size is bounded by the number of arms.
+broadcast back by arm (their size is bounded by the number of arms; a shuffle
+join on the arm would put each arm's users in one task), or enter as scalar
+subqueries when only one arm's value is needed.
 """
 
 from __future__ import annotations

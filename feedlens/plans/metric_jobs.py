@@ -177,9 +177,10 @@ FEED_KPIS_DAY_SQL = _feed_daily_sql(f"WHERE date = DATE '{_Y}'")
 FEED_KPIS_WEEK_SQL = _feed_daily_sql(f"WHERE date BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}'")
 FEED_KPIS_HISTORY_SQL = _feed_daily_sql("")
 
-FEED_ENGAGEMENT_SQL = f"""WITH d AS (
+def feed_engagement_sql(start, end) -> str:
+    return f"""WITH d AS (
     SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM feed_actions
-    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}'),
+    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'),
 a AS (SELECT date,
              count(*) FILTER (WHERE action = 'like') AS likes,
              count(*) FILTER (WHERE action = 'view') AS views,
@@ -192,32 +193,47 @@ SELECT date, likes, views,
        CASE WHEN viewers = 0 THEN NULL ELSE views::DOUBLE / viewers END AS views_per_user
 FROM a"""
 
-MESSAGE_ENGAGEMENT_SQL = f"""WITH d AS (
+
+FEED_ENGAGEMENT_SQL = feed_engagement_sql(_WEEK_START, _WEEK_END)
+
+def message_engagement_sql(start, end) -> str:
+    return f"""WITH d AS (
     SELECT *, CAST(timezone('UTC', time) AS DATE) AS date FROM message_actions
-    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}')
+    WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{start}' AND DATE '{end}')
 SELECT date, count(*) AS messages_sent,
        count(*)::DOUBLE / count(DISTINCT user_id) AS sent_per_user,
        CASE WHEN count(DISTINCT receiver_id) = 0 THEN NULL
             ELSE count(receiver_id)::DOUBLE / count(DISTINCT receiver_id) END AS received_per_user
 FROM d GROUP BY date"""
 
+
+MESSAGE_ENGAGEMENT_SQL = message_engagement_sql(_WEEK_START, _WEEK_END)
+
 _APP_COLUMNS = """f.likes, f.views, f.ctr, m.messages_sent, f.likes_per_user, f.views_per_user,
        m.sent_per_user, m.received_per_user"""
 
-APP_KPIS_SQL = f"""WITH f AS ({FEED_ENGAGEMENT_SQL}), m AS ({MESSAGE_ENGAGEMENT_SQL})
+def app_kpis_sql(start, end) -> str:
+    return f"""WITH f AS ({feed_engagement_sql(start, end)}), m AS ({message_engagement_sql(start, end)})
 SELECT f.date, {_APP_COLUMNS} FROM f JOIN m ON f.date = m.date"""
 
+
+APP_KPIS_SQL = app_kpis_sql(_WEEK_START, _WEEK_END)
+
 APP_KPIS_FULL_SQL = f"""WITH f AS ({FEED_ENGAGEMENT_SQL}), m AS ({MESSAGE_ENGAGEMENT_SQL})
 SELECT coalesce(f.date, m.date) AS date, {_APP_COLUMNS} FROM f FULL JOIN m ON f.date = m.date"""
 
-_SEGMENTS_CTE = f"""fu AS (SELECT DISTINCT user_id FROM feed_actions WHERE time < {_AS_OF_TS}),
-mu AS (SELECT DISTINCT user_id FROM message_actions WHERE time < {_AS_OF_TS}),
+def segments_cte(as_of_ts: str) -> str:
+    return f"""fu AS (SELECT DISTINCT user_id FROM feed_actions WHERE time < {as_of_ts}),
+mu AS (SELECT DISTINCT user_id FROM message_actions WHERE time < {as_of_ts}),
 seg AS (
     SELECT coalesce(fu.user_id, mu.user_id) AS user_id,
            CASE WHEN fu.user_id IS NOT NULL AND mu.user_id IS NOT NULL THEN 'both'
                 WHEN fu.user_id IS NOT NULL THEN 'feed' ELSE 'message' END AS segment
     FROM fu FULL JOIN mu ON fu.user_id = mu.user_id)"""
 
+
+_SEGMENTS_CTE = segments_cte(_AS_OF_TS)
+
 SERVICE_SEGMENTS_SQL = f"WITH {_SEGMENTS_CTE} SELECT user_id, segment FROM seg"
 
 
@@ -232,7 +248,8 @@ def _user_days_cte(start, end) -> str:
 
 USER_DAYS_SQL = f"WITH {_user_days_cte(USER_DAYS_START, USER_DAYS_END)} SELECT user_id, date FROM ud"
 
-DAU_BY_SEGMENT_SQL = f"""WITH {_SEGMENTS_CTE}, {_user_days_cte(_WEEK_START, _WEEK_END)}
+def dau_by_segment_sql(as_of_ts: str, start, end) -> str:
+    return f"""WITH {segments_cte(as_of_ts)}, {_user_days_cte(start, end)}
 SELECT ud.date,
        count(*) FILTER (WHERE seg.segment = 'both') AS dau_both,
        count(*) FILTER (WHERE seg.segment = 'feed') AS dau_feed,
@@ -240,6 +257,9 @@ SELECT ud.date,
 FROM ud JOIN seg ON seg.user_id = ud.user_id GROUP BY ud.date"""
 
 
+DAU_BY_SEGMENT_SQL = dau_by_segment_sql(_AS_OF_TS, _WEEK_START, _WEEK_END)
+
+
 def _retention_sql(start, end) -> str:
     return f"""WITH {_user_days_cte(start, end)}
 SELECT ud.date, count(*) AS dau, count(prev.user_id) AS retain
@@ -251,9 +271,14 @@ DAILY_RETENTION_SQL = _retention_sql(USER_DAYS_START, USER_DAYS_END)
 
 _FLOW_START = _WEEK_START - dt.timedelta(days=1)
 
-AUDIENCE_FLOW_SQL = f"""WITH r AS ({_retention_sql(_FLOW_START, _WEEK_END)}),
+def audience_flow_sql(start, end) -> str:
+    flow_start = start - dt.timedelta(days=1)
+    return f"""WITH r AS ({_retention_sql(flow_start, end)}),
 l AS (SELECT date, dau, retain, coalesce(lag(dau) OVER (ORDER BY date), 0) AS prev FROM r)
-SELECT date, dau - retain AS new, retain, retain - prev AS gone FROM l WHERE date >= DATE '{_WEEK_START}'"""
+SELECT date, dau - retain AS new, retain, retain - prev AS gone FROM l WHERE date >= DATE '{start}'"""
+
+
+AUDIENCE_FLOW_SQL = audience_flow_sql(_WEEK_START, _WEEK_END)
 
 AUDIENCE_FLOW_FILLED_SQL = f"""WITH r AS ({_retention_sql(_FLOW_START, _WEEK_END)}),
 spine AS (SELECT CAST(d AS DATE) AS date
@@ -264,22 +289,32 @@ l AS (SELECT date, dau, retain, coalesce(lag(dau) OVER (ORDER BY date), 0) AS pr
 SELECT date, dau - retain AS new, retain, retain - prev AS gone FROM l WHERE date >= DATE '{_WEEK_START}'"""
 
 
-def _first_seen_sql(table: str) -> str:
+def _first_seen_sql(table: str, as_of_ts: str = _AS_OF_TS) -> str:
     return f"""SELECT user_id, min(CAST(timezone('UTC', time) AS DATE)) AS first_date
-FROM {table} WHERE time < {_AS_OF_TS} GROUP BY user_id"""
+FROM {table} WHERE time < {as_of_ts} GROUP BY user_id"""
 
 
 FIRST_SEEN_FEED_SQL = _first_seen_sql("feed_actions")
 FIRST_SEEN_MESSAGE_SQL = _first_seen_sql("message_actions")
 
-_ADOPTERS = f"""WITH ff AS ({FIRST_SEEN_FEED_SQL}), fm AS ({FIRST_SEEN_MESSAGE_SQL}),
+
+def _adopters_sql(as_of_ts: str) -> str:
+    return f"""WITH ff AS ({_first_seen_sql("feed_actions", as_of_ts)}), fm AS ({_first_seen_sql("message_actions", as_of_ts)}),
 both_ AS (SELECT ff.user_id, ff.first_date AS feed_first, fm.first_date AS msg_first,
                  greatest(ff.first_date, fm.first_date) AS adopted
           FROM ff JOIN fm ON ff.user_id = fm.user_id)"""
 
-CROSS_SERVICE_ADOPTION_SQL = f"""{_ADOPTERS}
+
+_ADOPTERS = _adopters_sql(_AS_OF_TS)
+
+
+def adoption_sql(as_of_ts: str, start, end) -> str:
+    return f"""{_adopters_sql(as_of_ts)}
 SELECT adopted AS date, count(*) AS user_cnt FROM both_
-WHERE adopted BETWEEN DATE '{_WEEK_START}' AND DATE '{_WEEK_END}' GROUP BY adopted"""
+WHERE adopted BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY adopted"""
+
+
+CROSS_SERVICE_ADOPTION_SQL = adoption_sql(_AS_OF_TS, _WEEK_START, _WEEK_END)
 
 CROSS_SERVICE_ADOPTION_ASYMMETRIC_SQL = f"""{_ADOPTERS}
 SELECT adopted AS date, count(*) AS user_cnt FROM both_

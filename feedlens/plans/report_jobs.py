@@ -162,24 +162,39 @@ def publish_alert_history(spark: SparkSession, tables_dir: str, out_path: str, p
 # the metric jobs' reference queries.
 # ---------------------------------------------------------------------------
 
-_RUN_DATE = f"DATE '{yesterday(AS_OF)}'"
-
-
-def _long_sql(source: str, panel: str | None, metrics: list[str]) -> str:
+def _long_sql(source: str, panel: str | None, metrics: list[str], run_date) -> str:
     panel_col = f"'{panel}' AS panel, " if panel else ""
     return "\nUNION ALL ".join(
-        f"SELECT {_RUN_DATE} AS run_date, {panel_col}date, '{m}' AS metric, {m}::DOUBLE AS value FROM {source}"
+        f"SELECT DATE '{run_date}' AS run_date, {panel_col}date, '{m}' AS metric, {m}::DOUBLE AS value FROM {source}"
         for m in metrics
     )
 
 
-FEED_DAILY_REPORT_SQL = f"WITH k AS ({mj.FEED_KPIS_WEEK_SQL})\n" + _long_sql("k", None, reports.FEED_REPORT_METRICS)
-
-APP_DAILY_REPORT_SQL = (
-    f"WITH app AS ({mj.APP_KPIS_SQL}), dau AS ({mj.DAU_BY_SEGMENT_SQL}), "
-    f"flow AS ({mj.AUDIENCE_FLOW_SQL}), adoption AS ({mj.CROSS_SERVICE_ADOPTION_SQL})\n"
-    + "\nUNION ALL ".join(
-        _long_sql("app" if panel in ("main", "per_user") else panel, panel, metrics)
-        for panel, metrics in reports.APP_PANELS.items()
+def _app_report_sql(as_of, days=DAYS) -> str:
+    y = yesterday(as_of)
+    start, end = kpis.window_days(as_of, days)
+    as_of_ts = f"TIMESTAMPTZ '{to_instant(as_of):%Y-%m-%d %H:%M:%S}+00'"
+    return (
+        f"WITH app AS ({mj.app_kpis_sql(start, end)}), "
+        f"dau AS ({mj.dau_by_segment_sql(as_of_ts, start, end)}), "
+        f"flow AS ({mj.audience_flow_sql(start, end)}), "
+        f"adoption AS ({mj.adoption_sql(as_of_ts, start, end)})\n"
+        + "\nUNION ALL ".join(
+            _long_sql("app" if panel in ("main", "per_user") else panel, panel, metrics, y)
+            for panel, metrics in reports.APP_PANELS.items()
+        )
     )
+
+
+FEED_DAILY_REPORT_SQL = f"WITH k AS ({mj.FEED_KPIS_WEEK_SQL})\n" + _long_sql(
+    "k", None, reports.FEED_REPORT_METRICS, yesterday(AS_OF)
+)
+
+APP_DAILY_REPORT_SQL = _app_report_sql(AS_OF)
+
+# The backfill is the union of each run's report, every run seeing only rows
+# before its own run time.
+APP_REPORT_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_app_report_sql(reports.run_as_of(r))}) AS run_{i}"
+    for i, r in enumerate(_run_dates(BACKFILL_FIRST, BACKFILL_LAST))
 )

@@ -75,6 +75,7 @@ CHECKS = {
     "feed_digest": (mj.feed_digest, mj.FEED_DIGEST_SQL),
     "app_digest": (mj.app_digest, mj.APP_DIGEST_SQL),
     "metric_alert_run": (oj.metric_alert_run, oj.METRIC_ALERT_RUN_SQL),
+    "app_report_backfill": (rj.app_report_backfill, rj.APP_REPORT_BACKFILL_SQL),
 }
 
 

@@ -565,3 +565,62 @@ vals AS (SELECT p.control, p.treatment, u.exp_group, u.likes - r.r * u.views AS
          WHERE u.likes - r.r * u.views IS NOT NULL)""",
     ["control", "treatment", "exp_group"], ["control", "treatment", "exp_group"],
 )
+
+
+# XXH64 with seed 0 of one 8-byte little-endian integer (the standard public
+# algorithm for an 8-byte input), with 64-bit wrap-around done in UHUGEINT.
+_XXH_PRIMES = (11400714785074694791, 14029467366897019727, 1609587929392839161,
+               9650029242287828579, 2870177450012600261)
+_TWO_64 = 2**64
+
+
+def _mul64(a: str, b) -> str:
+    return f"(({a}) * ({b})::UHUGEINT) % {_TWO_64}::UHUGEINT"
+
+
+def _rotl64(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {64 - r})) % {_TWO_64}::UHUGEINT)"
+
+
+def _bucketed_units_sql(start, end, arms, n_buckets) -> str:
+    p1, p2, p3, p4, p5 = _XXH_PRIMES
+    return f"""{_units_sql(start, end, arms)},
+h0 AS (SELECT *, (CASE WHEN user_id < 0 THEN user_id::HUGEINT + {_TWO_64} ELSE user_id::HUGEINT END)::UHUGEINT AS _u
+       FROM units),
+h1 AS (SELECT *, xor(({p5} + 8)::UHUGEINT, {_mul64(_rotl64(_mul64('_u', p2), 31), p1)}) AS _h FROM h0),
+h2 AS (SELECT * REPLACE (({_mul64(_rotl64('_h', 27), p1)} + {p4}::UHUGEINT) % {_TWO_64}::UHUGEINT AS _h) FROM h1),
+h3 AS (SELECT * REPLACE ({_mul64('xor(_h, _h >> 33)', p2)} AS _h) FROM h2),
+h4 AS (SELECT * REPLACE ({_mul64('xor(_h, _h >> 29)', p3)} AS _h) FROM h3),
+bucketed AS (SELECT exp_group, user_id, views, likes, ctr, CAST(xor(_h, _h >> 32) % {n_buckets} AS INTEGER) AS bucket
+             FROM h4)"""
+
+
+_BUCKETS_CTE = f"""{_bucketed_units_sql(START, END, [ARM_A, ARM_B], N_BUCKETS)},
+buckets AS (
+    SELECT exp_group, bucket, count(*) AS users, sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
+           CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes)::DOUBLE / sum(views) END AS bucket_ctr,
+           CASE WHEN count(ctr) = 0 THEN NULL
+                ELSE list_sort(list(ctr) FILTER (WHERE ctr IS NOT NULL))[
+                         least(floor({BUCKET_Q}::DOUBLE * count(ctr)), count(ctr) - 1)::BIGINT + 1] END AS ctr_q
+    FROM bucketed GROUP BY exp_group, bucket)"""
+
+BUCKET_CTR_SQL = f"WITH {_BUCKETS_CTE} SELECT * FROM buckets"
+
+BUCKET_WELCH_TEST_SQL = "WITH " + _welch_sql(
+    f"{_BUCKETS_CTE}, s AS (SELECT exp_group AS g, bucket_ctr AS v FROM buckets)", ARM_A, ARM_B
+) + f"\nSELECT n_a, n_b, mean_a, mean_b, t, df, {_T_TAIL} AS p FROM w"
+
+BUCKET_MANN_WHITNEY_SQL = _rank_sum_sql(
+    f"{_BUCKETS_CTE}, s AS (SELECT exp_group AS g, bucket_ctr AS v FROM buckets)", ARM_A, ARM_B
+)
+
+CTR_EXPERIMENT_REPORT_SQL = f"""WITH welch AS ({WELCH_CTR_TEST_SQL}),
+rank_sum AS ({MANN_WHITNEY_CTR_SQL}),
+smoothed AS ({SMOOTHED_CTR_TEST_SQL}),
+bucket_rank_sum AS ({BUCKET_MANN_WHITNEY_SQL}),
+bucket_welch AS ({BUCKET_WELCH_TEST_SQL})
+SELECT 'welch_ctr' AS method, n_a, n_b, t AS statistic, p, p <= {ALPHA} AS significant FROM welch
+UNION ALL SELECT 'mann_whitney_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM rank_sum
+UNION ALL SELECT 'welch_smoothed_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM smoothed
+UNION ALL SELECT 'mann_whitney_bucket_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM bucket_rank_sum
+UNION ALL SELECT 'welch_bucket_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM bucket_welch"""

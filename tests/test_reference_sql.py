@@ -76,6 +76,10 @@ CHECKS = {
     "app_digest": (mj.app_digest, mj.APP_DIGEST_SQL),
     "metric_alert_run": (oj.metric_alert_run, oj.METRIC_ALERT_RUN_SQL),
     "app_report_backfill": (rj.app_report_backfill, rj.APP_REPORT_BACKFILL_SQL),
+    "bucket_ctr": (ej.bucket_ctr, ej.BUCKET_CTR_SQL),
+    "bucket_welch_test": (ej.bucket_welch_test, ej.BUCKET_WELCH_TEST_SQL),
+    "bucket_mann_whitney": (ej.bucket_mann_whitney, ej.BUCKET_MANN_WHITNEY_SQL),
+    "ctr_experiment_report": (ej.ctr_experiment_report, ej.CTR_EXPERIMENT_REPORT_SQL),
 }
 
 

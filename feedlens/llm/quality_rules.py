@@ -117,6 +117,12 @@ def quality_ledger(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...
     return measured(docs, text_col, keep).withColumn("failures", failure_bits())
 
 
+def passing_documents(docs: DataFrame, policy: int = CURRENT_POLICY, text_col: str = "text") -> DataFrame:
+    """The documents that pass a policy, with all their columns."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), docs[text_col].alias("_text"))
+    return quality_ledger(rows, "_text", ("_row",)).where(passes(policy)).select("_row.*")
+
+
 def ablation(ledger: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only it rejects.
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import quality_rules, secret_scan, sharding, source_mixing, surrogates, token_counts
+from feedlens.llm import (
+    decontamination,
+    jaccard_join,
+    quality_rules,
+    secret_scan,
+    sharding,
+    source_mixing,
+    substring_dedup,
+    suffix_dedup,
+    surrogates,
+    token_counts,
+)
 from feedlens.llm.corpus import read_documents
 
 #: Shards of the training corpus.
@@ -14,6 +25,16 @@ N_SHARDS = 40
 SURROGATE_KEY = "standard"
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages of earlier ones, as counts and a digest."""
+    return substring_dedup.without_repeated_passages(read_documents(spark, tables_dir)).drop("kept")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings of earlier ones, as counts and a digest."""
+    return suffix_dedup.without_repeated_bytes(read_documents(spark, tables_dir)).drop("kept")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measurements and verdict of every document."""
     ledger = quality_rules.quality_ledger(read_documents(spark, tables_dir))
@@ -59,3 +80,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a corpus mixed to the standard source weights takes from every document."""
     plan = source_mixing.mixing_plan(read_documents(spark, tables_dir))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return jaccard_join.near_duplicates(read_documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also with small edits."""
+    return decontamination.benchmark_leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

@@ -35,6 +35,9 @@ SPARE = 20
 BEFORE = 4
 #: Blocks that documents which are not yet linked must share within crowded groups to be compared there.
 SHARED = 5
+#: Share of a document's blocks that lie in crowded groups from which its links may all lie there.  Below
+#: it, the chance that none of the ``SPARE`` equal blocks of a pair is in a small group is under one in 2^20.
+CROWDED = 0.5
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -147,8 +150,8 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = written(docs.mapInArrow(_sketches(threshold), "doc_id bigint, n_shingles bigint, print bigint, sketch array<bigint>"),
                        "sketches")
-    nodes = written(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("node")),
-                    "sets")
+    nodes = written(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print").agg(
+        F.min("doc_id").alias("node"), F.max(F.size("sketch")).alias("blocks")), "sets")
 
     # Distinct sets in each group with an equal block, in the order of their prints.
     group = Window.partitionBy("block").orderBy("print")
@@ -165,10 +168,13 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     found = components(links)
 
     # Crowded groups compare only neighbours.  Where such groups still hold several components, those that
-    # share enough blocks to be similar are compared in full.
+    # share enough blocks to be similar are compared in full.  Only documents that lie mostly in crowded groups
+    # take part: all others meet their like in small groups too.
     crowded = written(members.where("crowded").select("block", "print").join(nodes, "print").join(found, "node", "left").select(
-        "block", "print", F.coalesce("component", "node").alias("component")), "crowded")
-    involved = crowded.join(crowded.groupBy("print").count().where(F.col("count") >= SHARED), "print", "left_semi")
+        "block", "print", "blocks", F.coalesce("component", "node").alias("component")), "crowded")
+    mostly = crowded.groupBy("print").agg(F.count("*").alias("n"), F.first("blocks").alias("blocks")).where(
+        (F.col("n") >= SHARED) & (F.col("n") >= F.col("blocks") * CROWDED))
+    involved = crowded.join(mostly, "print", "left_semi").select("block", "print", "component")
     parts = written(involved.select("block", "component").distinct(), "crowded-parts")
     apart = parts.toDF("block", "c").join(parts.toDF("block", "d"), "block").where("c < d").groupBy("c", "d").count().where(
         F.col("count") >= SHARED).select("c", "d")

@@ -19,7 +19,8 @@ MALE = "Mr|Herr|Señor|Sr|Monsieur|г-н|κ"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа|κα"
 #: Kinds of entities by how they look; the first that fits names the kind.
 PATTERNS = {
-    "email": "[\\p{L}\\p{N}._%+-]+@[\\p{L}\\p{N}-]+(?:\\.[\\p{L}\\p{N}-]+)+",
+    # Starts only where a run of such characters does, so that long words cost no more than short ones.
+    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]+(?:\\.[\\p{L}\\p{N}-]+)+",
     "ip": "(?<![\\d.])\\d{1,3}(?:\\.\\d{1,3}){3}(?![\\d]|\\.\\d)",
     "phone": f"\\+\\d{{1,3}}{GAP}\\d{{2,4}}(?:{GAP}\\d{{2,4}}){{1,3}}(?!\\d)",
     "card": "(?<!\\d)\\d{4}([ -]?)\\d{4}\\1\\d{4}\\1\\d{4}(?!\\d)",

@@ -7,15 +7,12 @@ same rows.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.hashing import uniform
 from feedlens.operators.two_sample import welch_test
 
 ARM = "exp_group"
@@ -89,6 +86,8 @@ def poisson_bootstrap(units: DataFrame, n_replicates: int = 2000, seed: int = 0)
         .groupBy(ARM, "likes", "views")
         .agg(F.count(F.lit(1)).alias("_users"))
     )
+    # Few bytes but much to compute: spread the profiles over all cores.
+    profiles = profiles.repartition(units.sparkSession.sparkContext.defaultParallelism, ARM, "likes", "views")
     sums = profiles.mapInPandas(_weighted_sums(int(n_replicates), int(seed)), _SUMS_SCHEMA)
     return (
         sums.groupBy(ARM, "replicate")
@@ -122,29 +121,16 @@ def _arm_sizes(pool: DataFrame) -> dict:
 
 
 def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int = 10000,
-               seed: int = 0, value: str = "ctr", method: str = "auto",
-               index_above: float = 2e9, margin_sigmas: float = 8.0,
-               margin_rows: float = 30.0, rows_per_task: int = 2_000_000) -> DataFrame:
+               seed: int = 0, value: str = "ctr") -> DataFrame:
     """Welch p-values of repeated A/A comparisons of ``k`` users per arm.
 
     In each iteration ``k`` users with a non-NULL value are drawn from each arm
     without replacement, independently between arms and iterations, and Welch's
-    test compares the two samples.  Two exact samplers:
-
-    * ``"threshold"`` gives every (iteration, user) a hashed key and takes the
-      ``k`` smallest keys per sample; keys above a threshold a few standard
-      deviations past ``k / n`` are dropped before ranking, and a sample left
-      short is ranked again over all its users.  Work grows with
-      ``n x iterations``: the right choice for arms of modest size.
-    * ``"index"`` numbers each arm's users once (0..n-1 in a hashed order,
-      computed range by range), then per sample draws indices with
-      replacement and keeps the first ``k`` distinct ones, which is a uniform
-      ``k``-subset; a short draw sequence is extended.  Work grows with
-      ``n + iterations x k``: the choice for very large arms.
-
-    ``"auto"`` picks ``"index"`` when ``n x iterations`` exceeds
-    ``index_above``.  Raises ``ValueError`` when an arm has fewer than ``k``
-    users.  Output: iteration, t, p.
+    test compares the two samples.  Each arm's users are numbered once and each
+    sample draws ``k`` distinct numbers, so the work grows with users plus
+    iterations times ``k``, and a seed draws the same users at every size of the
+    cluster.  Raises ``ValueError`` when an arm has fewer than ``k`` users.
+    Output: iteration, t, p.
     """
     pool = units.filter(F.col(value).isNotNull() & F.col(ARM).isin(a, b)).select(
         ARM, "user_id", F.col(value).alias("_x")
@@ -156,65 +142,41 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
                 f"arm {arm} has {sizes.get(arm, 0)} users with a defined {value}, "
                 f"fewer than the sample size k={k}"
             )
-    if method == "auto":
-        method = "index" if (sizes[a] + sizes[b]) * iterations > index_above else "threshold"
-    if method == "threshold":
-        sample = _threshold_sample(pool, sizes, a, b, k, iterations, seed,
-                                   margin_sigmas, margin_rows, rows_per_task)
-    elif method == "index":
-        sample = _index_sample(pool, sizes, a, b, k, iterations, seed)
-    else:
-        raise ValueError(f"unknown sampling method {method!r}")
-    tests = welch_test(sample, "_x", ARM, a, b, group_cols=["iteration"])
-    return tests.select(F.col("iteration").cast("int").alias("iteration"), "t", "p")
-
-
-def _sample_spine(spark, iterations: int, a: int, b: int) -> DataFrame:
-    return (
+    spark = units.sparkSession
+    samples = (
         spark.range(1, int(iterations) + 1)
         .select(F.col("id").cast("int").alias("iteration"))
-        .withColumn(ARM, F.explode(F.array(F.lit(a), F.lit(b))))
+        .withColumn(ARM, F.explode(F.array(F.lit(int(a)), F.lit(int(b)))))
+        .repartition(spark.sparkContext.defaultParallelism, "iteration")
+        .mapInPandas(_draws(sizes, int(k), int(seed)), f"iteration int, {ARM} int, _idx bigint")
     )
+    drawn = samples.join(_dense_index(pool, seed), [ARM, "_idx"], "inner").select("iteration", ARM, "_x")
+    tests = welch_test(drawn, "_x", ARM, a, b, group_cols=["iteration"])
+    return tests.select(F.col("iteration").cast("int").alias("iteration"), "t", "p")
 
 
-def _threshold_sample(pool, sizes, a, b, k, iterations, seed, margin_sigmas, margin_rows,
-                      rows_per_task) -> DataFrame:
-    # The pool is small (one row per user) and adaptive execution would pack it
-    # into one partition; spread it so each task generates about
-    # ``rows_per_task`` (iteration, user) rows.
-    parts = max(
-        pool.sparkSession.sparkContext.defaultParallelism,
-        math.ceil((sizes[a] + sizes[b]) * iterations / rows_per_task),
-    )
-    pool = pool.repartition(parts, "user_id")
-    margin = k + margin_sigmas * math.sqrt(k) + margin_rows
-    thr = F.when(F.col(ARM) == a, F.lit(min(1.0, margin / sizes[a]))).otherwise(
-        F.lit(min(1.0, margin / sizes[b]))
-    )
-    key = uniform(F.lit(int(seed)), F.col("iteration"), F.col(ARM), F.col("user_id"))
-    drawn = (
-        pool.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(int(iterations)))))
-        .withColumn("_u", key)
-    )
-    candidates = drawn.filter(F.col("_u") < thr)
+def draw(n: int, k: int, seed: int, iteration: int, arm: int) -> np.ndarray:
+    """``k`` distinct numbers below ``n``, given by the seed and the sample's keys alone."""
+    rng = np.random.default_rng([seed & 0x7FFFFFFFFFFFFFFF, iteration, arm + 2**31])
+    return rng.choice(n, k, replace=False, shuffle=False)
 
-    # (iteration, arm) pairs whose candidates fall short of k: rank all users.
-    full = (
-        candidates.groupBy("iteration", ARM).agg(F.count(F.lit(1)).alias("_c"))
-        .filter(F.col("_c") >= k)
-    )
-    short = _sample_spine(pool.sparkSession, iterations, a, b).join(full, ["iteration", ARM], "left_anti")
-    # At most iterations x 2 rows, bounded by the parameters: safe to broadcast.
-    extra = (
-        pool.join(F.broadcast(short), ARM, "inner")
-        .withColumn("_u", key)
-        .filter(F.col("_u") >= thr)
-    )
-    ranked = candidates.unionByName(extra).withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("iteration", ARM).orderBy("_u", "user_id")),
-    )
-    return ranked.filter(F.col("_rank") <= k).select("iteration", ARM, "_x")
+
+def _draws(sizes: dict, k: int, seed: int):
+    """Per (iteration, arm) row, one row for each number drawn; a few hundred samples at a time."""
+
+    def run(batches):
+        for pdf in batches:
+            for at in range(0, len(pdf), 256):
+                part = pdf.iloc[at:at + 256]
+                idx = [draw(sizes[arm], k, seed, it, arm)
+                       for it, arm in zip(part["iteration"].tolist(), part[ARM].tolist())]
+                yield pd.DataFrame({
+                    "iteration": np.repeat(part["iteration"].to_numpy(), k),
+                    ARM: np.repeat(part[ARM].to_numpy(), k),
+                    "_idx": np.concatenate(idx).astype(np.int64),
+                })
+
+    return run
 
 
 def _dense_index(pool: DataFrame, seed: int, ranges: int = 64) -> DataFrame:
@@ -249,53 +211,6 @@ def _dense_index(pool: DataFrame, seed: int, ranges: int = 64) -> DataFrame:
     )
 
 
-def _draw_budget(n: int, k: int) -> int:
-    """Draws that yield ``k`` distinct indices out of ``n`` with overwhelming probability.
-
-    The number of draws is a sum of geometric waits with success ``(n - i) / n``;
-    take its mean plus six standard deviations plus a constant.
-    """
-    mean = sum(n / (n - i) for i in range(k))
-    var = sum((i / n) / ((n - i) / n) ** 2 for i in range(k))
-    return int(math.ceil(mean + 6.0 * math.sqrt(var) + 20))
-
-
-def _index_sample(pool, sizes, a, b, k, iterations, seed) -> DataFrame:
-    spark = pool.sparkSession
-    indexed = _dense_index(pool, seed)
-    n_col = F.when(F.col(ARM) == a, F.lit(sizes[a])).otherwise(F.lit(sizes[b]))
-    budget = max(_draw_budget(sizes[a], k), _draw_budget(sizes[b], k))
-    groups = _sample_spine(spark, iterations, a, b)
-    done = None
-    while True:
-        draws = groups.withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(budget)))).withColumn(
-            "_idx",
-            F.floor(uniform(F.lit(int(seed)), F.lit(-2), F.col("iteration"), F.col(ARM), F.col("_m")) * n_col)
-            .cast("long"),
-        )
-        # First draw of each distinct index, then the first k of those in draw order.
-        firsts = draws.groupBy("iteration", ARM, "_idx").agg(F.min("_m").alias("_m"))
-        chosen = firsts.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy("iteration", ARM).orderBy("_m"))
-        ).filter(F.col("_rank") <= k).drop("_rank")
-        # Cut lineage in the shared checkpoint folder: the check below and the
-        # join after it both read this table.
-        chosen = chosen.checkpoint(eager=True)
-        complete = (
-            chosen.groupBy("iteration", ARM).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") == k)
-            .select("iteration", ARM)
-        )
-        kept = chosen.join(complete, ["iteration", ARM], "left_semi")
-        done = kept if done is None else done.unionByName(kept)
-        groups = groups.join(complete, ["iteration", ARM], "left_anti")
-        if groups.isEmpty():
-            break
-        # A short sample keeps its draw sequence and extends it.
-        groups = F.broadcast(groups.checkpoint(eager=True))
-        budget *= 2
-    return done.join(indexed, [ARM, "_idx"], "inner").select("iteration", ARM, "_x")
-
-
 def rejection_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Share of non-NULL p-values at or below ``alpha``."""
     p = F.col("p")

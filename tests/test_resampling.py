@@ -74,28 +74,21 @@ def test_difference_and_interval(spark, units):
 
 def test_aa_samples_are_exact_and_without_replacement(spark, units):
     k, iters = 25, 40
-    pv = rs.aa_pvalues(units, 1, 2, k=k, iterations=iters, seed=3)
-    got = pv.orderBy("iteration").collect()
-    assert [r.iteration for r in got] == list(range(1, iters + 1))
-    # Rebuild each sample by brute force: the k smallest hashed keys per arm.
-    from feedlens.functions.hashing import uniform
-
-    pool = units.filter(F.col("ctr").isNotNull())
-    keyed = pool.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(iters)))).withColumn(
-        "_u", uniform(F.lit(3), F.col("iteration"), F.col("exp_group"), F.col("user_id"))
-    ).collect()
-    samples = {}
-    for r in keyed:
-        samples.setdefault((r.iteration, r.exp_group), []).append((r._u, r.user_id, r.ctr))
+    got = rs.aa_pvalues(units, 1, 2, k=k, iterations=iters, seed=3).orderBy("iteration").collect()
+    again = rs.aa_pvalues(units.repartition(11), 1, 2, k=k, iterations=iters, seed=3).orderBy("iteration").collect()
+    assert got == again and [r.iteration for r in got] == list(range(1, iters + 1))
+    # Rebuild each sample by hand: users in the order of a seeded hash, then the numbers drawn.
+    values = {}
+    for arm in (1, 2):
+        rows = units.filter(F.col("ctr").isNotNull() & (F.col("exp_group") == arm)).withColumn(
+            "_key", F.xxhash64(F.lit(3), F.lit(-1), F.col("exp_group"), F.col("user_id"))
+        ).orderBy("_key", "user_id").collect()
+        values[arm] = np.array([r.ctr for r in rows])
     for it in range(1, iters + 1):
-        moments = []
-        for arm in (1, 2):
-            chosen = sorted(samples[(it, arm)])[:k]
-            assert len({c[1] for c in chosen}) == k
-            x = np.array([c[2] for c in chosen])
-            moments.append((x.mean(), x.var(ddof=1)))
-        (ma, va), (mb, vb) = moments
-        t = (ma - mb) / np.sqrt(va / k + vb / k)
+        drawn = {arm: rs.draw(len(values[arm]), k, 3, it, arm) for arm in (1, 2)}
+        assert all(len(set(d.tolist())) == k for d in drawn.values())
+        x, y = (values[arm][drawn[arm]] for arm in (1, 2))
+        t = (x.mean() - y.mean()) / np.sqrt(x.var(ddof=1) / k + y.var(ddof=1) / k)
         assert got[it - 1].t == pytest.approx(t)
 
 
@@ -113,70 +106,3 @@ def test_aa_rejection_rate_is_calibrated(spark, units):
 def test_aa_fails_when_an_arm_is_too_small(spark, units):
     with pytest.raises(ValueError, match="fewer than the sample size"):
         rs.aa_pvalues(units, 1, 2, k=1000, iterations=5, seed=1)
-
-
-def test_aa_short_candidate_lists_fall_back_exactly(spark, units):
-    loose = rs.aa_pvalues(units, 1, 2, k=30, iterations=60, seed=5).orderBy("iteration").collect()
-    # No margin: about half of the samples have fewer than k candidates.
-    tight = rs.aa_pvalues(units, 1, 2, k=30, iterations=60, seed=5, margin_sigmas=0.0,
-                          margin_rows=0.0).orderBy("iteration").collect()
-    assert loose == tight
-
-
-def test_index_sampler_is_exact_and_deterministic(spark, units):
-    k, iters = 40, 50
-    a = rs.aa_pvalues(units, 1, 2, k=k, iterations=iters, seed=6, method="index").orderBy("iteration").collect()
-    b = rs.aa_pvalues(units.repartition(11), 1, 2, k=k, iterations=iters, seed=6,
-                      method="index").orderBy("iteration").collect()
-    assert a == b and [r.iteration for r in a] == list(range(1, iters + 1))
-    # Rebuild one sample by hand: users ranked by the seeded hash, first k distinct draws.
-    pool = units.filter(F.col("ctr").isNotNull())
-    idx = {}
-    for arm in (1, 2):
-        rows = pool.filter(F.col("exp_group") == arm).withColumn(
-            "_key", F.xxhash64(F.lit(6), F.lit(-1), F.col("exp_group"), F.col("user_id"))
-        ).orderBy("_key", "user_id").collect()
-        idx[arm] = [r.ctr for r in rows]
-    from feedlens.functions.hashing import uniform
-
-    draws = spark.range(1, 400).select(
-        F.col("id").alias("m"),
-        *[uniform(F.lit(6), F.lit(-2), F.lit(3), F.lit(arm), F.col("id").cast("int")).alias(f"u{arm}")
-          for arm in (1, 2)],
-    ).orderBy("m").collect()
-    samples = []
-    for arm in (1, 2):
-        n, seen, chosen = len(idx[arm]), set(), []
-        for d in draws:
-            j = int(d[f"u{arm}"] * n)
-            if j not in seen:
-                seen.add(j)
-                chosen.append(idx[arm][j])
-            if len(chosen) == k:
-                break
-        samples.append(np.array(chosen))
-    x, y = samples
-    t = (x.mean() - y.mean()) / np.sqrt(x.var(ddof=1) / k + y.var(ddof=1) / k)
-    assert a[2].t == pytest.approx(t)
-
-
-def test_index_sampler_is_calibrated(spark, units):
-    same = units.filter("exp_group = 1").union(
-        units.filter("exp_group = 1").withColumn("exp_group", F.lit(2)).withColumn(
-            "user_id", F.col("user_id") + 10**7
-        )
-    )
-    pv = rs.aa_pvalues(same, 1, 2, k=50, iterations=1000, seed=8, method="index")
-    rate = rs.rejection_rate(pv).first()
-    assert rate.iterations == 1000 and 0.02 <= rate.rate <= 0.08
-    # Near-complete samples (k close to n) need long draw sequences and stay exact.
-    tight = rs.aa_pvalues(same, 1, 2, k=280, iterations=20, seed=2, method="index").collect()
-    assert len(tight) == 20 and all(r.t is not None for r in tight)
-
-
-def test_index_sampler_extends_short_draw_sequences(spark, units, monkeypatch):
-    normal = rs.aa_pvalues(units, 1, 2, k=30, iterations=25, seed=4, method="index").orderBy("iteration").collect()
-    # Start every sample with exactly k draws: most come up short and are extended.
-    monkeypatch.setattr(rs, "_draw_budget", lambda n, k: k)
-    extended = rs.aa_pvalues(units, 1, 2, k=30, iterations=25, seed=4, method="index").orderBy("iteration").collect()
-    assert extended == normal

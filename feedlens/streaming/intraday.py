@@ -28,8 +28,10 @@ def feed_bucket_stream(feed_stream: DataFrame, lateness: str, minutes: int = 15)
     """Closed feed buckets per platform, emitted once the watermark passes them."""
     every = f"{minutes} minutes"
     per_user = (
-        feed_stream.filter(F.col("os").isin(*PLATFORMS))
-        .withWatermark("time", lateness)
+        feed_stream.withWatermark("time", lateness)
+        # Every row moves the watermark, whatever its platform.  A condition on the platform alone
+        # would be pushed below the watermark; one on the time is not.
+        .filter(F.when(F.col("os").isin(*PLATFORMS), F.col("time")).isNotNull())
         .groupBy(F.window("time", every).alias("w"), F.col("os").alias("slice"), "user_id")
         .agg(
             F.count_if(F.col("action") == LIKE).alias("likes"),

@@ -157,3 +157,13 @@ def test_continuous_monitor_matches_the_run_to_completion_job(spark, scratch):
     live = rows_of(alerts.read_verdicts(spark, os.path.join(work, "verdicts")))
     once = rows_of(sj.stream_metric_alerts(spark, tables, "1 hour", 5, 3.0, os.path.join(scratch, "once")))
     assert live == once and len(live) > 50
+
+
+def test_row_without_platform_closes_buckets(spark, scratch):
+    tables, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    feed_dir = os.path.join(tables, "feed_actions.parquet")
+    write_file(feed_dir, "p1.parquet", feed_batch(0, 15), FEED_ARROW, 1)
+    later = [(1, 1, "view", T0 + dt.timedelta(hours=5), None, "ads", 1)]
+    write_file(feed_dir, "p2.parquet", later, FEED_ARROW, 2)
+    rows = sj.stream_feed_intraday(spark, tables, "30 minutes", work, max_files_per_trigger=1).collect()
+    assert {(r.slice, r.ts.replace(tzinfo=UTC)) for r in rows} == {("iOS", T0), ("Android", T0)}

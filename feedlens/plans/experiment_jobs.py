@@ -15,6 +15,7 @@ from feedlens.operators import resampling as rs
 from feedlens.operators.histogram import histogram
 from feedlens.operators.two_sample import mann_whitney, welch_from_moments, welch_test
 from feedlens.sources import read_feed, read_profiles
+from feedlens.sources.sinks import computed_once
 
 START, END = "2023-01-01", "2023-01-07"
 ARM_A, ARM_B = 1, 2
@@ -81,7 +82,7 @@ def smoothed_ctr_test(spark: SparkSession, tables_dir: str, start=START, end=END
 def bucket_ctr(spark: SparkSession, tables_dir: str, start=START, end=END,
                a=ARM_A, b=ARM_B, n_buckets=N_BUCKETS, q=BUCKET_Q) -> DataFrame:
     """Per-arm hashed user buckets: pooled CTR and exact quantile of user CTR."""
-    return ex.bucket_metrics(units(spark, tables_dir, start, end, [a, b]), n_buckets, q)
+    return ex.bucket_metrics(computed_once(units(spark, tables_dir, start, end, [a, b])), n_buckets, q)
 
 
 def bucket_mann_whitney(spark: SparkSession, tables_dir: str, start=START, end=END,
@@ -145,8 +146,12 @@ def arm_assignment_mismatch(spark: SparkSession, tables_dir: str, start=START, e
 def ctr_histogram_by_arm(spark: SparkSession, tables_dir: str, start=START, end=END,
                          a=ARM_A, b=ARM_B) -> DataFrame:
     """User CTR histograms of two arms on shared edges."""
-    u = units(spark, tables_dir, start, end, [a, b])
-    return histogram(u, "ctr", [ARM])
+    u = computed_once(units(spark, tables_dir, start, end, [a, b]))
+    return histogram(u, "ctr", [ARM], series=_arms(spark, a, b))
+
+
+def _arms(spark: SparkSession, *arms: int) -> DataFrame:
+    return spark.createDataFrame([(int(arm),) for arm in arms], f"{ARM} int")
 
 
 def aa_ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,13 +161,14 @@ def aa_ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smoothed_ctr_histogram(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     """Smoothed CTR histograms of two arms on shared edges."""
-    return histogram(smoothed_ctr(spark, tables_dir, start, end), "smoothed_ctr", [ARM])
+    smoothed = computed_once(smoothed_ctr(spark, tables_dir, start, end))
+    return histogram(smoothed, "smoothed_ctr", [ARM], series=_arms(spark, ARM_A, ARM_B))
 
 
 def linearized_likes_histogram(spark: SparkSession, tables_dir: str, start=START, end=END,
                                pairs=LINEARIZED_PAIRS) -> DataFrame:
     """Linearized likes per pair and arm, each histogram on its own edges."""
-    u = units(spark, tables_dir, start, end)
+    u = computed_once(units(spark, tables_dir, start, end))
     parts = None
     for control, treatment in pairs:
         lin = ex.linearize(u, control, treatment).select(
@@ -179,8 +185,9 @@ def linearized_ctr_comparison(spark: SparkSession, tables_dir: str, start=START,
     """Welch on CTR beside Welch on linearized likes for each (control, treatment) pair.
 
     All pairs and both methods are one grouped test over a long sample table.
+    A pair without units keeps its rows, with 0 users and no test.
     """
-    u = units(spark, tables_dir, start, end)
+    u = computed_once(units(spark, tables_dir, start, end))
     parts = None
     for control, treatment in pairs:
         lin = ex.linearize(u, control, treatment)
@@ -202,7 +209,12 @@ def linearized_ctr_comparison(spark: SparkSession, tables_dir: str, start=START,
         ).select("control", "treatment", "_side", "_m.method", "_m._x")
         parts = both if parts is None else parts.unionByName(both)
     tests = welch_test(parts, "_x", "_side", "a", "b", ["control", "treatment", "method"])
-    return tests.select("control", "treatment", "method", "n_a", "n_b", "t", "p")
+    keys = ["control", "treatment", "method"]
+    wanted = spark.createDataFrame(
+        [(int(c), int(t), m) for c, t in pairs for m in ("ctr", "linearized")],
+        "control int, treatment int, method string")
+    return wanted.join(tests, keys, "left").select(
+        *keys, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_a", "n_b")], "t", "p")
 
 
 def poisson_bootstrap_ctr(spark: SparkSession, tables_dir: str, start=START, end=END,
@@ -246,12 +258,15 @@ def aa_pvalues(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END,
 def aa_pvalue_histogram(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """Histogram of the A/A p-values on ten equal bins of [0, 1], to see whether they are uniform."""
     pv = aa_pvalues(spark, tables_dir, **params)
-    return (
+    counts = (
         pv.filter(F.col("p").isNotNull())
         .groupBy(F.least(F.floor(F.col("p") * 10).cast("int") + 1, F.lit(10)).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .select("bin", ((F.col("bin") - 1) / 10.0).alias("lo"), (F.col("bin") / 10.0).alias("hi"), "count")
     )
+    bins = spark.range(1, 11).select(F.col("id").cast("int").alias("bin"))
+    return bins.join(counts, "bin", "left").select(
+        "bin", ((F.col("bin") - 1) / 10.0).alias("lo"), (F.col("bin") / 10.0).alias("hi"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def aa_split_check(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END, a=AA_A, b=AA_B,
@@ -287,10 +302,10 @@ def ctr_experiment_report(spark: SparkSession, tables_dir: str, start=START, end
                           alpha=ALPHA, smoothing=SMOOTHING, n_buckets=N_BUCKETS) -> DataFrame:
     """Five tests of the CTR experiment side by side, each with a verdict.
 
-    Per-user units are computed once and cached for the run; every test is an
-    aggregate over them.
+    Per-user units are computed once for the run; every test is an aggregate
+    over them.
     """
-    u = units(spark, tables_dir, start, end, [a, b])
+    u = computed_once(units(spark, tables_dir, start, end, [a, b]))
     sm = ex.smoothed_ctr(u, smoothing)
     bk = ex.bucket_metrics(u, n_buckets)
 

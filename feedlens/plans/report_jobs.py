@@ -22,7 +22,7 @@ from feedlens.plans import experiment_jobs as ej
 from feedlens.plans import metric_jobs as mj
 from feedlens.plans import monitoring_jobs as oj
 from feedlens.sources import read_feed, read_messages
-from feedlens.sources.sinks import existing_partitions, write_partitions
+from feedlens.sources.sinks import existing_partitions, write_partitions, write_run
 
 AS_OF = mj.AS_OF
 DAYS = mj.DAYS
@@ -56,7 +56,7 @@ def publish_feed_daily_report(spark: SparkSession, tables_dir: str, out_path: st
                               days=DAYS) -> DataFrame:
     """Write the feed report partition of this run; return the digest row for yesterday."""
     feed = read_feed(spark, tables_dir)
-    write_partitions(reports.feed_report(feed, as_of, days), out_path, "run_date")
+    write_run(reports.feed_report(feed, as_of, days), out_path, {"run_date": yesterday(as_of)})
     y = yesterday(as_of)
     return feed_digest(kpis.feed_daily(feed, y, y))
 
@@ -65,7 +65,7 @@ def publish_app_daily_report(spark: SparkSession, tables_dir: str, out_path: str
                              days=DAYS) -> DataFrame:
     """Write the app report partition of this run; return the digest row for yesterday."""
     feed, messages = read_feed(spark, tables_dir), read_messages(spark, tables_dir)
-    write_partitions(reports.app_report(feed, messages, as_of, days), out_path, "run_date")
+    write_run(reports.app_report(feed, messages, as_of, days), out_path, {"run_date": yesterday(as_of)})
     start, end = kpis.window_days(as_of, days)
     return app_digest(kpis.app_kpis(feed, messages, start, end), yesterday(as_of))
 
@@ -83,6 +83,11 @@ def publish_app_report_backfill(spark: SparkSession, tables_dir: str, out_path:
     if wanted:
         rows = reports.app_report_runs(read_feed(spark, tables_dir), read_messages(spark, tables_dir), wanted, days)
         write_partitions(rows, out_path, "run_date")
+    if rerun:
+        # Runs that no longer have rows must not keep their old ones.
+        found = {r["run_date"] for r in rows.select("run_date").distinct().collect()}
+        for day in set(wanted) - found:
+            write_run(rows.limit(0), out_path, {"run_date": day})
     return wanted
 
 
@@ -96,14 +101,8 @@ def publish_feed_kpis_history(spark: SparkSession, tables_dir: str, out_path: st
 def publish_ctr_experiment(spark: SparkSession, tables_dir: str, out_path: str, start=ej.START, end=ej.END,
                            a=ej.ARM_A, b=ej.ARM_B, alpha=ej.ALPHA) -> DataFrame:
     """Write the experiment readout keyed by window and arms; return the bootstrap interval."""
-    readout = ej.ctr_experiment_report(spark, tables_dir, start, end, a, b, alpha).select(
-        F.lit(str(to_day(start))).alias("window_start"),
-        F.lit(str(to_day(end))).alias("window_end"),
-        F.lit(int(a)).alias("arm_a"),
-        F.lit(int(b)).alias("arm_b"),
-        "*",
-    )
-    write_partitions(readout, out_path, ["window_start", "window_end", "arm_a", "arm_b"])
+    readout = ej.ctr_experiment_report(spark, tables_dir, start, end, a, b, alpha)
+    write_run(readout, out_path, {"window_start": to_day(start), "window_end": to_day(end), "arm_a": a, "arm_b": b})
     return ej.bootstrap_ctr_interval(spark, tables_dir, start, end, a, b)
 
 
@@ -121,8 +120,7 @@ def publish_aa_split_check(spark: SparkSession, tables_dir: str, out_path: str,
 
     u = ej.units(spark, tables_dir, start, end, [a, b])
     run = f"{to_day(start)}_{to_day(end)}_arms{a}-{b}_k{k}_n{iterations}_seed{seed}"
-    pvalues = rs.aa_pvalues(u, a, b, k, iterations, seed).withColumn("run", F.lit(run))
-    write_partitions(pvalues, out_path, "run")
+    write_run(rs.aa_pvalues(u, a, b, k, iterations, seed), out_path, {"run": run})
     rate = rs.rejection_rate(spark.read.parquet(out_path).filter(F.col("run") == run), alpha)
     r = rate.select(F.struct("iterations", "rejected", "rate")).scalar()
     sizes = u.agg(
@@ -141,10 +139,7 @@ def publish_metric_alert_run(spark: SparkSession, tables_dir: str, out_path: str
                              periods=oj.PERIODS, width=oj.WIDTH) -> DataFrame:
     """Write this run's alert rows under ``run_ts``; return the chart data of alerting series."""
     run_key = to_instant(as_of).strftime("%Y-%m-%dT%H:%M")
-    alerts = oj.metric_alert_run(spark, tables_dir, as_of, periods, width).withColumn(
-        "run_ts", F.lit(run_key)
-    )
-    write_partitions(alerts, out_path, "run_ts")
+    write_run(oj.metric_alert_run(spark, tables_dir, as_of, periods, width), out_path, {"run_ts": run_key})
     return oj.alert_context(spark, tables_dir, as_of, periods, width)
 
 

@@ -1,8 +1,8 @@
 """Report and alert sinks.
 
 Reports are Parquet tables partitioned by their run key (``run_date`` or
-``run_ts``).  Writes use dynamic partition overwrite, so rerunning one run
-replaces exactly its own partition and leaves every other run untouched.
+``run_ts``).  Rerunning a run replaces exactly its own partition, also when it
+now has no rows, and leaves every other run untouched.
 
 Work folders (stream checkpoints, upsert staging) live under the cluster's
 shared checkpoint directory, read from the session.
@@ -30,6 +30,21 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | str,
     )
 
 
+def write_run(df: DataFrame, path: str, keys: dict[str, object]) -> None:
+    """Write one run's rows as its partition of ``path``; an empty run leaves an empty partition.
+
+    ``keys`` names the run's partition columns and values, which ``df`` may also carry.
+    """
+    folder = "/".join([path.rstrip("/")] + [f"{k}={str(v).replace(':', '%3A')}" for k, v in keys.items()])
+    df.drop(*keys).write.mode("overwrite").parquet(folder)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint, for results that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names (``spark.checkpoint.dir``).
 

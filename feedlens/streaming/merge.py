@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.time import floor_instant, to_instant, utc_date
 from feedlens.operators import monitoring as mon
-from feedlens.sources.sinks import path_exists, write_partitions
+from feedlens.sources.sinks import computed_once, path_exists, write_partitions
 
 KEY = ["service", "slice", "metric", "ts"]
 TABLE_COLUMNS = ["service", "slice", "metric", "ts", "value"]
@@ -50,11 +50,13 @@ def _last_merged(spark: SparkSession, progress_path: str):
 def upsert(spark: SparkSession, table_path: str, fresh: DataFrame) -> None:
     """Upsert ``fresh`` series rows into the date-partitioned table at ``table_path``.
 
-    Only dates present in ``fresh`` are rewritten.  The merged rows are
+    Only dates present in ``fresh`` are rewritten.  ``fresh`` is computed once,
+    though the dates, the comparison and the union all read it.  The merged rows are
     checkpointed first (to the session's checkpoint directory), which cuts the
     lineage back to the old files so their partitions can be overwritten.
     """
     fresh = fresh.select(*TABLE_COLUMNS).withColumn("date", utc_date("ts"))
+    fresh = computed_once(fresh)
     if path_exists(spark, table_path):
         dates = fresh.select("date").distinct()
         old = spark.read.parquet(table_path).join(F.broadcast(dates), "date", "left_semi")

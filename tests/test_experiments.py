@@ -243,3 +243,10 @@ def test_histogram_with_fixed_bins(spark):
     assert got == [(1, 0, 5, 5), (2, 5, 10, 5)]
     with pytest.raises(ValueError):
         histogram(df, "v", bins=0)
+
+
+def test_histogram_keeps_series_without_values(spark):
+    df = spark.createDataFrame([(1, 0.1), (1, 0.9), (2, None)], "arm int, v double")
+    arms = spark.createDataFrame([(1,), (2,), (3,)], "arm int")
+    got = histogram(df, "v", ["arm"], bins=2, series=arms).collect()
+    assert sorted((r.arm, r.bin, r["count"]) for r in got) == [(1, 1, 1), (1, 2, 1), (2, 1, 0), (2, 2, 0), (3, 1, 0), (3, 2, 0)]

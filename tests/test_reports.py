@@ -99,3 +99,15 @@ def test_aa_split_check_with_side_output(spark, sf001, scratch):
 
     with _pytest.raises(ValueError, match="fewer than the sample size"):
         rj.publish_aa_split_check(spark, sf001, os.path.join(scratch, "aa2"), k=500, iterations=10)
+
+
+def test_empty_rerun_replaces_its_partition(spark, scratch):
+    from feedlens.sources.sinks import write_run
+
+    path = os.path.join(scratch, "alerts")
+    rows = spark.createDataFrame([("ctr", 1.0)], "metric string, value double")
+    write_run(rows, path, {"run_ts": "2023-02-14T03:30"})
+    write_run(rows, path, {"run_ts": "2023-02-14T03:45"})
+    write_run(rows.limit(0), path, {"run_ts": "2023-02-14T03:30"})
+    left = spark.read.parquet(path).collect()
+    assert len(left) == 1 and "03:45" in str(left[0].run_ts)

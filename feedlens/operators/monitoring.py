@@ -134,6 +134,36 @@ def message_intraday_filled(messages: DataFrame, as_of, minutes: int = 15) -> Da
     )
 
 
+def outages(feed: DataFrame, messages: DataFrame, as_of, minutes: int = 15) -> DataFrame:
+    """Unbroken runs of buckets without a row, per platform of the feed and for the messenger.
+
+    The range goes from the first bucket with any row to the last that ends by
+    ``as_of``; a source without rows is out for all of it.  Output: service,
+    slice, start_ts, end_ts, minutes.
+    """
+    spark = feed.sparkSession
+    end = F.lit(floor_instant(as_of, minutes))
+    ts = bucket_start("time", minutes).alias("ts")
+    known = F.col("os").isin(*PLATFORMS)
+    seen = (
+        feed.select(F.when(known, F.lit("feed")).alias("service"), F.when(known, F.col("os")).alias("slice"), ts)
+        .unionByName(messages.select(F.lit("messenger").alias("service"), F.lit(None).cast("string").alias("slice"), ts))
+        .distinct()
+    )
+    first = seen.agg(F.min("ts").alias("ts")).scalar()
+    watched = spark.createDataFrame(
+        [("feed", p) for p in PLATFORMS] + [("messenger", None)], "service string, slice string"
+    )
+    # A gap ends at the next bucket with a row, or with the range.
+    marks = seen.filter(F.col("service").isNotNull() & (F.col("ts") < end)).unionByName(watched.withColumn("ts", end))
+    before = F.lag("ts").over(Window.partitionBy("service", "slice").orderBy("ts"))
+    gaps = marks.withColumn("start_ts", F.coalesce(before + F.expr(f"INTERVAL {minutes} MINUTES"), first))
+    return gaps.filter(F.col("start_ts") < F.col("ts")).select(
+        "service", "slice", "start_ts", F.col("ts").alias("end_ts"),
+        ((F.unix_timestamp("ts") - F.unix_timestamp("start_ts")) / 60).cast("bigint").alias("minutes"),
+    )
+
+
 def to_series(feed_metrics: DataFrame, message_metrics: DataFrame) -> DataFrame:
     """Long form (service, slice, metric, ts, value) of the ten monitored series."""
     f = feed_metrics.select(

@@ -89,6 +89,11 @@ def alert_history(spark: SparkSession, tables_dir: str, periods=PERIODS, width=W
     return mon.with_status(mon.iqr_bands(full, periods, width, mon.TRAILING))
 
 
+def alert_outages(spark: SparkSession, tables_dir: str, as_of="2023-02-15 11:00") -> DataFrame:
+    """Outages over the whole history: runs of empty 15-minute buckets per platform and in the messenger."""
+    return mon.outages(read_feed(spark, tables_dir), read_messages(spark, tables_dir), as_of)
+
+
 def metric_alert_run(spark: SparkSession, tables_dir: str, as_of=ALERT_AS_OF, periods=PERIODS,
                      width=WIDTH) -> DataFrame:
     """One alert run: a row per series whose newest bucket falls outside its band."""

@@ -144,3 +144,17 @@ def test_alert_on_undefined_restores_the_negated_range_rule(spark):
     assert mon.latest_anomaly(mon.iqr_bands(warm, 5, 3, mon.TRAILING)).first().is_alert is False
     r = mon.latest_anomaly(mon.iqr_bands(warm, 5, 3, mon.TRAILING), alert_on_undefined=True).first()
     assert r.status == "undefined" and r.is_alert is True
+
+
+def test_outages(spark):
+    utc = dt.timezone.utc
+    at = lambda h, m=0: dt.datetime(2023, 2, 1, h, m, tzinfo=utc)
+    feed = spark.createDataFrame(
+        [("iOS", at(0, 15)), ("iOS", at(0, 59)), ("iOS", at(2)), ("ios", at(0)), (None, at(1))], "os string, time timestamp")
+    messages = spark.createDataFrame([(at(h, m),) for h in range(3) for m in (0, 15, 30, 45) if (h, m) != (2, 45)], "time timestamp")
+    got = {(r.service, r.slice, r.start_ts.replace(tzinfo=utc), r.end_ts.replace(tzinfo=utc), r.minutes)
+           for r in mon.outages(feed, messages, "2023-02-01 03:10").collect()}
+    assert got == {
+        ("feed", "iOS", at(0), at(0, 15), 15), ("feed", "iOS", at(0, 30), at(0, 45), 15), ("feed", "iOS", at(1), at(2), 60),
+        ("feed", "iOS", at(2, 15), at(3), 45), ("feed", "Android", at(0), at(3), 180), ("messenger", None, at(2, 45), at(3), 15),
+    }

@@ -106,15 +106,11 @@ def trigram_query(pattern: str) -> Query:
 
 def _postings(folded: Column, trigrams: list[str]) -> list[Column]:
     """Bit columns: bit ``i % 62`` of column ``i // 62`` says whether the text holds trigram ``i``."""
-    return [reduce(or_part, [F.when(F.contains(folded, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return [reduce(Column.bitwiseOR, [F.when(F.contains(folded, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
                              for i, t in enumerate(trigrams[at:at + 62])])
             for at in range(0, len(trigrams), 62)]
 
 
-def or_part(a: Column, b: Column) -> Column:
-    return a.bitwiseOR(b)
-
-
 def _candidate(query: Query, trigrams: list[str]) -> Column:
     """Whether a row's postings satisfy a trigram query."""
 

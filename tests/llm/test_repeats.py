@@ -31,7 +31,7 @@ def brute(rows, split, window):
     return out
 
 
-def copied_texts(words_apart):
+def copied_texts():
     """Made-up texts with whole copies, copied passages around the threshold, edits and repeats."""
     rng = random.Random(11)
     passages = [sentence(rng, n, 900) for n in (49, 50, 51, 70, 200)] + ["la " * 120, "x" * 70, "ab" * 60]
@@ -46,7 +46,7 @@ def copied_texts(words_apart):
 
 
 def rows_of(spark):
-    texts = copied_texts(True)
+    texts = copied_texts()
     ids = list(range(len(texts)))
     random.Random(2).shuffle(ids)
     ids[20], ids[21], ids[30] = None, ids[22], ids[31]

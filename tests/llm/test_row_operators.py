@@ -125,13 +125,15 @@ def test_surrogates(spark):
 
 
 def test_surrogates_that_meet_are_drawn_again(spark):
-    # Two-digit hosts leave few first surrogates, so many of these invented addresses meet.
+    # Short names leave few first surrogates, so some of these invented addresses meet.
     texts = [f"{a}{b}@{c}.io" for a in "abcdefghij" for b in "klmnopqrst" for c in "xyz"]
     out = [r["text"] for r in surrogates.pseudonymized(documents(spark, texts), "k").collect()]
     assert len(set(out)) == len(texts)
 
 
 def test_token_counts(spark):
+    import base64
+
     import tiktoken
 
     if "TOKENIZER_DIR" not in os.environ:
@@ -139,8 +141,6 @@ def test_token_counts(spark):
     vocabulary = token_counts.read_vocabulary()
     texts = ODD_TEXTS + ["Two lines\nof text\n\n\n with spaces  \n", "é" * 500 + "\n🙂\n"]
     rows = {r["doc_id"]: r for r in token_counts.section_token_counts(documents(spark, texts), vocabulary).collect()}
-    import base64
-
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
     encoding = tiktoken.Encoding("test", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
     for i, text in enumerate(texts):
@@ -148,7 +148,8 @@ def test_token_counts(spark):
             assert tuple(rows[i])[1:] == (0, 0, 0, [])
             continue
         tokens = encoding.decode_tokens_bytes(encoding.encode_ordinary(text))
-        lines, at, crossing = [0] * len(text.encode().splitlines(keepends=True) if False else re.findall(rb"[^\n]*\n|[^\n]+$", text.encode())) or [0], 0, 0
+        sections = re.findall(rb"[^\n]*\n|[^\n]+$", text.encode()) or [b""]
+        lines, at, crossing = [0] * len(sections), 0, 0
         data = text.encode()
         for token in tokens:
             lines[data[:at].count(b"\n")] += 1

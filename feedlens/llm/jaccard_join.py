@@ -38,6 +38,8 @@ SHARED = 5
 #: Share of a document's blocks that lie in crowded groups from which its links may all lie there.  Below
 #: it, the chance that none of the ``SPARE`` equal blocks of a pair is in a small group is under one in 2^20.
 CROWDED = 0.5
+#: Documents of a crowded family in which a shingle still counts as rare, so that it may bring them together.
+RARE = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -111,6 +113,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(prints, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["print", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            sets = [np.frombuffer(v.as_buffer(), dtype=np.int64) for v in part.column(1)]
+            prints = np.repeat(part.column(0).to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(np.concatenate(sets))], names=["print", "shingle"])
+
+
 def _similar(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,13 +135,15 @@ def _similar(threshold: int):
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
-    """The pairs of set prints that are similar enough, as links between their first documents."""
-    pairs = written(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("print")).unionAll(pairs.select("b")).distinct()
+def _sets_of(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``print, shingles`` for the prints in ``wanted``, each taken from the first document that has it."""
     texts = docs.join(nodes.join(wanted, "print").select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-    sets = written(texts.select("doc_id", "text").mapInArrow(_sets, "print bigint, shingles binary").join(
+    return written(texts.select("doc_id", "text").mapInArrow(_sets, "print bigint, shingles binary").join(
         wanted, "print", "left_semi").dropDuplicates(["print"]), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of set prints that are similar enough, as links between their first documents."""
     filled = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     similar = filled.mapInArrow(_similar(threshold), "a bigint, b bigint")
     names = nodes.select("print", "node")
@@ -138,6 +151,39 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
         F.col("_a").alias("a"), F.col("_b").alias("b"))
 
 
+def _crowded_pairs(crowded: DataFrame, family: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``a, b`` of a family's sets that lie in different components and may still be similar.
+
+    ``crowded`` lists ``block, print`` and ``family`` the ``print, component, size`` of each set.  Edited
+    copies of one text share most of it, so what they share says little.  Two sets have at most their rare
+    shared shingles and the smaller of their common parts together.  Pairs therefore meet on rare shingles,
+    and where they have none together, both must consist mostly of common ones.
+    """
+    single = sets.mapInArrow(_single_shingles, "print bigint, shingle bigint")
+    spread = single.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = written(single.join(spread, "shingle"), "rare-shingles")
+    family = written(family.join(rare.groupBy("print").agg(F.count("*").alias("rare")), "print", "left").select(
+        "print", "component", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), "family")
+
+    apart = "a < b AND c != d"
+    shared = rare.where("n > 1").join(family, "print").select("shingle", "print", "component")
+    by_rare = shared.toDF("shingle", "a", "c").join(shared.toDF("shingle", "b", "d"), "shingle").where(apart).groupBy(
+        "a", "b").agg(F.count("*").alias("shared"))
+    sizes = family.select("print", "size", "common")
+    by_rare = by_rare.join(sizes.toDF("a", "size_a", "common_a"), "a").join(sizes.toDF("b", "size_b", "common_b"), "b").where(
+        (100 + threshold) * (F.col("shared") + F.least("common_a", "common_b")) >= threshold * (F.col("size_a") + F.col("size_b")))
+
+    # The largest set that one can be similar to through its common part alone.
+    reach = F.floor((100 + threshold) * F.col("common") / threshold) - F.col("size")
+    plain = family.where(100 * F.col("common") >= threshold * F.col("size")).select("print", "component", "size", reach.alias("reach"))
+    plain = written(crowded.select("block", "print").join(plain, "print").select("block", "print", "component", "size", "reach"),
+                    "common-parts")
+    by_common = plain.toDF("block", "a", "c", "size_a", "reach_a").join(
+        plain.toDF("block", "b", "d", "size_b", "reach_b"), "block").where(
+        f"{apart} AND size_a <= reach_b AND size_b <= reach_a").groupBy("a", "b").count().where(F.col("count") >= SHARED)
+    return by_rare.select("a", "b").unionAll(by_common.select("a", "b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id``, one row per input row.
 
@@ -151,7 +197,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     sketched = written(docs.mapInArrow(_sketches(threshold), "doc_id bigint, n_shingles bigint, print bigint, sketch array<bigint>"),
                        "sketches")
     nodes = written(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print").agg(
-        F.min("doc_id").alias("node"), F.max(F.size("sketch")).alias("blocks")), "sets")
+        F.min("doc_id").alias("node"), F.max(F.size("sketch")).alias("blocks"), F.max("n_shingles").alias("size")), "sets")
 
     # Distinct sets in each group with an equal block, in the order of their prints.
     group = Window.partitionBy("block").orderBy("print")
@@ -164,23 +210,25 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     members = written(members.select("block", "print", F.array_distinct(F.array_compact(F.array_remove("others", F.col("print")))).alias("others"),
                                      (F.col("n") > BEFORE + 2).alias("crowded")), "members")
     met = members.select(F.explode("others").alias("a"), F.col("print").alias("b")).groupBy("a", "b").count()
-    links = written(_verified(met.where("count > 1").select("a", "b"), docs, nodes, threshold), "links")
+    met = written(met.where("count > 1").select("a", "b"), "pairs")
+    wanted = met.select(F.col("a").alias("print")).unionAll(met.select("b")).distinct()
+    links = written(_verified(met, _sets_of(wanted, docs, nodes), nodes, threshold), "links")
     found = components(links)
 
-    # Crowded groups compare only neighbours.  Where such groups still hold several components, those that
-    # share enough blocks to be similar are compared in full.  Only documents that lie mostly in crowded groups
-    # take part: all others meet their like in small groups too.
+    # Crowded groups compare only neighbours.  Where such groups still hold several components, their documents
+    # form a family that is searched for the links between those.  Only documents that lie mostly in crowded
+    # groups take part: all others meet their like in small groups too.
     crowded = written(members.where("crowded").select("block", "print").join(nodes, "print").join(found, "node", "left").select(
-        "block", "print", "blocks", F.coalesce("component", "node").alias("component")), "crowded")
+        "block", "print", "blocks", "size", F.coalesce("component", "node").alias("component")), "crowded")
     mostly = crowded.groupBy("print").agg(F.count("*").alias("n"), F.first("blocks").alias("blocks")).where(
         (F.col("n") >= SHARED) & (F.col("n") >= F.col("blocks") * CROWDED))
-    involved = crowded.join(mostly, "print", "left_semi").select("block", "print", "component")
-    parts = written(involved.select("block", "component").distinct(), "crowded-parts")
-    apart = parts.toDF("block", "c").join(parts.toDF("block", "d"), "block").where("c < d").groupBy("c", "d").count().where(
-        F.col("count") >= SHARED).select("c", "d")
-    rest = involved.toDF("block", "a", "c").join(apart, "c").join(
-        involved.toDF("block", "b", "d"), ["block", "d"]).groupBy("a", "b").count().where(F.col("count") >= SHARED).select("a", "b")
-    more = written(_verified(rest, docs, nodes, threshold), "links")
+    crowded = crowded.join(mostly, "print", "left_semi")
+    mixed = crowded.groupBy("block").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    crowded = written(crowded.join(mixed, "block", "left_semi"), "crowded-mixed")
+    family = written(crowded.groupBy("print").agg(F.first("component").alias("component"), F.first("size").alias("size"),
+                                                  F.count("*").alias("n")).where(F.col("n") >= SHARED).drop("n"), "family")
+    sets = _sets_of(family.select("print"), docs, nodes)
+    more = written(_verified(written(_crowded_pairs(crowded, family, sets, threshold), "pairs"), sets, nodes, threshold), "links")
     if not more.isEmpty():
         found = components(links.unionAll(more))
 

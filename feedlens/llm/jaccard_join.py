@@ -38,8 +38,6 @@ SHARED = 5
 #: Share of a document's blocks that lie in crowded groups from which its links may all lie there.  Below
 #: it, the chance that none of the ``SPARE`` equal blocks of a pair is in a small group is under one in 2^20.
 CROWDED = 0.5
-#: Documents of a crowded family in which a shingle still counts as rare, so that it may bring them together.
-RARE = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -151,37 +149,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, nodes: DataFrame, threshold: in
         F.col("_a").alias("a"), F.col("_b").alias("b"))
 
 
-def _crowded_pairs(crowded: DataFrame, family: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+def _crowded_pairs(family: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs ``a, b`` of a family's sets that lie in different components and may still be similar.
 
-    ``crowded`` lists ``block, print`` and ``family`` the ``print, component, size`` of each set.  Edited
-    copies of one text share most of it, so what they share says little.  Two sets have at most their rare
-    shared shingles and the smaller of their common parts together.  Pairs therefore meet on rare shingles,
-    and where they have none together, both must consist mostly of common ones.
+    ``family`` holds the ``print, component, size`` of each set.  Edited copies of one text share most of it, so
+    what they share says little, and sets meet on their rarest shingles first.  With all shingles in one order,
+    rarest first, two sets share at most what follows their first meeting; where that is too little in either,
+    the meeting is dropped.  A set's most common shingles can never be such a first meeting and are left out.
     """
     single = sets.mapInArrow(_single_shingles, "print bigint, shingle bigint")
-    spread = single.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
-    rare = written(single.join(spread, "shingle"), "rare-shingles")
-    family = written(family.join(rare.groupBy("print").agg(F.count("*").alias("rare")), "print", "left").select(
-        "print", "component", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), "family")
-
-    apart = "a < b AND c != d"
-    shared = rare.where("n > 1").join(family, "print").select("shingle", "print", "component")
-    by_rare = shared.toDF("shingle", "a", "c").join(shared.toDF("shingle", "b", "d"), "shingle").where(apart).groupBy(
-        "a", "b").agg(F.count("*").alias("shared"))
-    sizes = family.select("print", "size", "common")
-    by_rare = by_rare.join(sizes.toDF("a", "size_a", "common_a"), "a").join(sizes.toDF("b", "size_b", "common_b"), "b").where(
-        (100 + threshold) * (F.col("shared") + F.least("common_a", "common_b")) >= threshold * (F.col("size_a") + F.col("size_b")))
-
-    # The largest set that one can be similar to through its common part alone.
-    reach = F.floor((100 + threshold) * F.col("common") / threshold) - F.col("size")
-    plain = family.where(100 * F.col("common") >= threshold * F.col("size")).select("print", "component", "size", reach.alias("reach"))
-    plain = written(crowded.select("block", "print").join(plain, "print").select("block", "print", "component", "size", "reach"),
-                    "common-parts")
-    by_common = plain.toDF("block", "a", "c", "size_a", "reach_a").join(
-        plain.toDF("block", "b", "d", "size_b", "reach_b"), "block").where(
-        f"{apart} AND size_a <= reach_b AND size_b <= reach_a").groupBy("a", "b").count().where(F.col("count") >= SHARED)
-    return by_rare.select("a", "b").unionAll(by_common.select("a", "b")).distinct()
+    spread = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    commonest_first = Window.partitionBy("print").orderBy(F.desc("n"), "shingle")
+    ranked = single.join(spread, "shingle").withColumn("left", F.row_number().over(commonest_first))
+    first = written(ranked.join(family, "print").where(100 * F.col("left") >= threshold * F.col("size")).select(
+        "shingle", "print", "component", "size", "left"), "rarest-shingles")
+    return first.toDF("shingle", "a", "c", "size_a", "left_a").join(
+        first.toDF("shingle", "b", "d", "size_b", "left_b"), "shingle").where("a < b AND c != d").where(
+        (100 + threshold) * F.least("left_a", "left_b") >= threshold * (F.col("size_a") + F.col("size_b"))).select(
+        "a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,11 +209,11 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
         (F.col("n") >= SHARED) & (F.col("n") >= F.col("blocks") * CROWDED))
     crowded = crowded.join(mostly, "print", "left_semi")
     mixed = crowded.groupBy("block").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    crowded = written(crowded.join(mixed, "block", "left_semi"), "crowded-mixed")
-    family = written(crowded.groupBy("print").agg(F.first("component").alias("component"), F.first("size").alias("size"),
-                                                  F.count("*").alias("n")).where(F.col("n") >= SHARED).drop("n"), "family")
+    family = written(crowded.join(mixed, "block", "left_semi").groupBy("print").agg(
+        F.first("component").alias("component"), F.first("size").alias("size"), F.count("*").alias("n")).where(
+        F.col("n") >= SHARED).drop("n"), "family")
     sets = _sets_of(family.select("print"), docs, nodes)
-    more = written(_verified(written(_crowded_pairs(crowded, family, sets, threshold), "pairs"), sets, nodes, threshold), "links")
+    more = written(_verified(written(_crowded_pairs(family, sets, threshold), "pairs"), sets, nodes, threshold), "links")
     if not more.isEmpty():
         found = components(links.unionAll(more))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from feedlens.llm import components, jaccard_join
@@ -85,3 +86,21 @@ def test_components_of_a_graph(spark, seed):
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     assert got == {i: r for i, r in root.items() if i != r}
+
+def test_crowded_pairs_lose_no_link_between_components(spark):
+    """Invented sets: edited copies of one set, some of them with a second common part or cut short."""
+    rng = random.Random(3)
+    base, extra = range(100), range(1000, 1030)
+    sets = []
+    for k in range(120):
+        s = set(base) | (set(extra) if k % 4 == 0 else set())
+        s -= set(rng.sample(sorted(s), rng.choice([3, 12, 20, 40])))
+        s |= {10_000 + 100 * k + i for i in range(rng.choice([0, 8, 16, 30]))}
+        sets.append(s)
+    packed = [(k, np.array(sorted(s), dtype=np.uint64).tobytes()) for k, s in enumerate(sets)]
+    family = spark.createDataFrame([(k, k, len(s)) for k, s in enumerate(sets)], "print bigint, component bigint, size bigint")
+    met = jaccard_join._crowded_pairs(family, spark.createDataFrame(packed, "print bigint, shingles binary"), 75)
+    met = {tuple(r) for r in met.collect()}
+    similar = {(i, j) for j in range(120) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert similar and similar <= met
+    assert len(met) < 120 * 119 // 2

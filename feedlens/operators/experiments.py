@@ -45,6 +45,30 @@ def user_ctr(feed: DataFrame, start, end, arms: Iterable[int] | None = None) ->
     )
 
 
+def segment_user_ctr(feed: DataFrame, start, end, arms: Iterable[int], segments: dict[str, Iterable[str]],
+                     every: str = "all") -> DataFrame:
+    """The units of :func:`user_ctr` for every combination of segment values, from one pass over the rows.
+
+    ``segments`` names columns and the values that form a segment; ``every`` stands
+    for all rows, NULL and unlisted values included.  A user with rows in several
+    segments is a unit in each.
+    """
+    cols = list(segments)
+    rows = feed.filter(in_days("time", start, end) & F.col(ARM).isin([int(a) for a in arms]))
+    units = rows.groupBy(ARM, "user_id", *cols).agg(
+        F.count_if(F.col("action") == VIEW).alias("views"),
+        F.count_if(F.col("action") == LIKE).alias("likes"),
+    )
+    for c, values in segments.items():
+        listed = F.when(F.col(c).isin(*values), F.col(c))
+        units = units.withColumn(c, F.explode(F.array_compact(F.array(F.lit(every), listed))))
+    return (
+        units.groupBy(*cols, ARM, "user_id")
+        .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+        .withColumn("ctr", F.try_divide(F.col("likes"), F.col("views")))
+    )
+
+
 def arm_sizes(units: DataFrame) -> DataFrame:
     """Units per arm, and how many of them have a defined CTR."""
     return units.groupBy(ARM).agg(

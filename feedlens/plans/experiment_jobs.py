@@ -29,6 +29,8 @@ BUCKET_Q = 0.9
 N_REPLICATES = 2000
 SEED = 20230101
 LINEARIZED_PAIRS = ((0, 3), (1, 2))
+SEGMENTS = {"os": ("iOS", "Android"), "source": ("ads", "organic")}
+METHODS = ("welch_ctr", "mann_whitney_ctr", "welch_smoothed_ctr", "mann_whitney_bucket_ctr", "welch_bucket_ctr")
 
 ARM = ex.ARM
 
@@ -306,27 +308,54 @@ def ctr_experiment_report(spark: SparkSession, tables_dir: str, start=START, end
     over them.
     """
     u = computed_once(units(spark, tables_dir, start, end, [a, b]))
-    sm = ex.smoothed_ctr(u, smoothing)
-    bk = ex.bucket_metrics(u, n_buckets)
+    rows = _five_tests(u, ex.smoothed_ctr(u, smoothing), ex.bucket_metrics(u, n_buckets), a, b)
+    return rows.withColumn("significant", F.when(F.col("p").isNotNull(), F.col("p") <= alpha))
 
-    def welch_row(df, value, method):
-        return welch_test(df, value, ARM, a, b).select(
-            F.lit(method).alias("method"), "n_a", "n_b", F.col("t").alias("statistic"), "p"
-        )
 
-    def rank_row(df, value, method):
-        return mann_whitney(df, value, ARM, a, b).select(
-            F.lit(method).alias("method"), "n_a", "n_b", F.col("u").alias("statistic"), "p"
+def _five_tests(u: DataFrame, smoothed: DataFrame, buckets: DataFrame, a, b, group_cols=()) -> DataFrame:
+    """Group columns, method, n_a, n_b, statistic and p of each test of the experiment report."""
+    def row(test, df, value, method, statistic):
+        return test(df, value, ARM, a, b, group_cols).select(
+            *group_cols, F.lit(method).alias("method"), "n_a", "n_b", F.col(statistic).alias("statistic"), "p"
         )
 
-    rows = (
-        welch_row(u, "ctr", "welch_ctr")
-        .unionByName(rank_row(u, "ctr", "mann_whitney_ctr"))
-        .unionByName(welch_row(sm, "smoothed_ctr", "welch_smoothed_ctr"))
-        .unionByName(rank_row(bk, "bucket_ctr", "mann_whitney_bucket_ctr"))
-        .unionByName(welch_row(bk, "bucket_ctr", "welch_bucket_ctr"))
+    return (
+        row(welch_test, u, "ctr", "welch_ctr", "t")
+        .unionByName(row(mann_whitney, u, "ctr", "mann_whitney_ctr", "u"))
+        .unionByName(row(welch_test, smoothed, "smoothed_ctr", "welch_smoothed_ctr", "t"))
+        .unionByName(row(mann_whitney, buckets, "bucket_ctr", "mann_whitney_bucket_ctr", "u"))
+        .unionByName(row(welch_test, buckets, "bucket_ctr", "welch_bucket_ctr", "t"))
+    )
+
+
+def experiment_segments(spark: SparkSession, tables_dir: str, start=START, end=END, a=ARM_A, b=ARM_B,
+                        alpha=ALPHA, smoothing=SMOOTHING, n_buckets=N_BUCKETS) -> DataFrame:
+    """The experiment report's five tests split by platform and acquisition source.
+
+    Each segment is tested as if the feed held only its rows; ``all`` takes every
+    value.  Segments without units keep their rows, with sizes of 0.
+    """
+    segments = [(os, source) for os in ("all", *SEGMENTS["os"]) for source in ("all", *SEGMENTS["source"])]
+    by_segment = ex.segment_user_ctr(read_feed(spark, tables_dir), start, end, [a, b], SEGMENTS)
+    name = F.concat_ws("/", "os", "source")
+    number = F.array_position(F.array(*[F.lit("/".join(s)) for s in segments]), name) - 1
+    # One arm number per segment and arm, so that smoothing and buckets stay within the segment.
+    cell = (2 * number + F.when(F.col(ARM) == b, 1).otherwise(0)).cast("int")
+    u = computed_once(by_segment.select(cell.alias(ARM), "user_id", "views", "likes", "ctr"))
+
+    def split(df):
+        return df.withColumns({"segment": F.floor(F.col(ARM) / 2), ARM: F.col(ARM) % 2})
+
+    tests = _five_tests(split(u), split(ex.smoothed_ctr(u, smoothing)), split(ex.bucket_metrics(u, n_buckets)),
+                        0, 1, ["segment"])
+    named = F.array(*[F.struct(F.lit(i).cast("long").alias("segment"), F.lit(os).alias("os"), F.lit(source).alias("source"))
+                      for i, (os, source) in enumerate(segments)])
+    rows = spark.range(1).select(F.inline(named)).withColumn("method", F.explode(F.array(*map(F.lit, METHODS))))
+    return rows.join(tests, ["segment", "method"], "left").select(
+        "os", "source", "method", F.coalesce("n_a", F.lit(0)).alias("n_a"), F.coalesce("n_b", F.lit(0)).alias("n_b"),
+        F.when(F.col("p").isNotNull(), F.col("statistic")).alias("statistic"), "p",
+        F.when(F.col("p").isNotNull(), F.col("p") <= alpha).alias("significant"),
     )
-    return rows.withColumn("significant", F.when(F.col("p").isNotNull(), F.col("p") <= alpha))
 
 
 # ---------------------------------------------------------------------------

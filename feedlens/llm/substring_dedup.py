@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlens.llm.hashed import word_bounds, word_codes
-from feedlens.llm.repeats import covered, keyed, repeated_windows
+from feedlens.llm.repeats import covered, repeated_windows
 
 #: Words of a passage that count as a repeat, and of the seeds that documents meet on.
 WINDOW, SEED = 50, 14
@@ -36,18 +37,18 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int =
     and blank texts have no words.  Rows with a null id neither lose words nor make
     others lose any; rows with equal ids do not repeat each other.
     """
-    table = keyed(docs, id_col, text_col)
-    spans = repeated_windows(table, word_units, window, seed)
+    table = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    repeated = repeated_windows(table, word_units, window, seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, digests, kept = [], [], [], []
-            for k, text in enumerate(batch.column(1)):
+            masks = covered(*batch.columns[1:], word_units, window, seed)
+            for text, gone in zip(batch.column(1), masks):
                 # bytes.split() splits at exactly the six separators.
                 words = text.as_py().encode().split() if text.is_valid else []
                 total.append(len(words))
-                if batch.column(2)[k].is_valid:
-                    gone = covered(batch.column(2)[k].values, window, len(words))
+                if gone.any():
                     words = [w for w, out in zip(words, gone.tolist()) if not out]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -57,5 +58,5 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int =
                  pa.array(kept, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    return table.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    return table.join(repeated, "doc_id", "left").select("doc_id", "text", "cells", "windows").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string")

@@ -17,9 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlens.llm.hashed import BYTE_CODES
-from feedlens.llm.repeats import covered, keyed, repeated_windows
+from feedlens.llm.repeats import covered, repeated_windows
 
 #: Bytes of a string that counts as a repeat, and of the prefix that sampled suffixes are sorted by.
 WINDOW, SEED = 50, 28
@@ -40,27 +41,24 @@ def without_repeated_bytes(docs: DataFrame, window: int = WINDOW, seed: int = SE
     a null id neither lose bytes nor make others lose any; rows with equal ids do not
     repeat each other.
     """
-    table = keyed(docs, id_col, text_col)
-    spans = repeated_windows(table, byte_units, window, seed)
+    table = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    repeated = repeated_windows(table, byte_units, window, seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, runs, digests, kept = [], [], [], [], []
-            for k, text in enumerate(batch.column(1)):
-                data = text.as_py().encode() if text.is_valid else b""
+            masks = covered(*batch.columns[1:], byte_units, window, seed)
+            for text, gone in zip(batch.column(1), masks):
+                data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
                 total.append(len(data))
-                runs.append(0)
-                if batch.column(2)[k].is_valid:
-                    gone = covered(batch.column(2)[k].values, window, len(data))
-                    runs[-1] = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                    data = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-                removed.append(total[-1] - len(data))
-                kept.append(data)
-                digests.append(hashlib.sha256(data).hexdigest())
+                removed.append(int(np.count_nonzero(gone)))
+                runs.append(int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum()))
+                kept.append(data[~gone].tobytes())
+                digests.append(hashlib.sha256(kept[-1]).hexdigest())
             longs = [pa.array(x, pa.int64()) for x in (total, removed, runs)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *longs, pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return table.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    return table.join(repeated, "doc_id", "left").select("doc_id", "text", "cells", "windows").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")

@@ -145,7 +145,8 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, seed: int) -> D
     no part.  Rows with equal ids do not repeat each other.
     """
     places = PLACES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    same, near = Window.partitionBy("place", "anchor", "extent"), Window.partitionBy("place", "anchor")
+    # Keys that differ most come first, since sorting compares by the first key wherever it can.
+    same, near = Window.partitionBy("anchor", "place", "extent"), Window.partitionBy("anchor", "place")
     repeats = (F.col("place") < 0) | (F.min("doc_id").over(same) < F.col("doc_id"))
 
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -160,7 +161,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, seed: int) -> D
         _windows(units, window, seed, places), PACKED).drop("anchor").repartition("place").select(
         "place", F.inline(F.arrays_zip("extent", "doc_id")))
     single = single.withColumn("repeats", (F.col("place") < 0) | (
-        F.min("doc_id").over(Window.partitionBy("place", "extent")) < F.col("doc_id"))).where("repeats")
+        F.min("doc_id").over(Window.partitionBy("extent", "place")) < F.col("doc_id"))).where("repeats")
     found = cells.where("repeats").select("doc_id", "extent", F.lit(True).alias("whole")).unionAll(
         single.select("doc_id", "extent", F.lit(False)))
     return found.groupBy("doc_id").agg(

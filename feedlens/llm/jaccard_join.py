@@ -38,6 +38,8 @@ SHARED = 5
 #: Share of a document's blocks that lie in crowded groups from which its links may all lie there.  Below
 #: it, the chance that none of the ``SPARE`` equal blocks of a pair is in a small group is under one in 2^20.
 CROWDED = 0.5
+#: 64-bit numbers in the bit sketch that pairs of a crowded family are compared by before their sets are.
+PARITY_WORDS = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -120,6 +122,15 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(np.concatenate(sets))], names=["print", "shingle"])
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bit sketches: each shingle flips one bit, so sets differ in at least as many shingles as sketches do in bits."""
+    for batch in batches:
+        sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in batch.column(1)]
+        n_bits = np.uint64(64 * PARITY_WORDS)
+        odd = [np.packbits(np.bincount((s % n_bits).astype(np.int64), minlength=int(n_bits)) & 1).view(np.int64) for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(odd, pa.list_(pa.int64()))], names=["print", "parity"])
+
+
 def _similar(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,17 +167,21 @@ def _crowded_pairs(family: DataFrame, sets: DataFrame, threshold: int) -> DataFr
     what they share says little, and sets meet on their rarest shingles first.  With all shingles in one order,
     rarest first, two sets share at most what follows their first meeting; where that is too little in either,
     the meeting is dropped.  A set's most common shingles can never be such a first meeting and are left out.
+    Bit sketches then rule out pairs that differ in more bits than similar sets may differ in shingles.
     """
+    family = family.join(sets.mapInArrow(_parities, "print bigint, parity array<bigint>"), "print")
     single = sets.mapInArrow(_single_shingles, "print bigint, shingle bigint")
     spread = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     commonest_first = Window.partitionBy("print").orderBy(F.desc("n"), "shingle")
     ranked = single.join(spread, "shingle").withColumn("left", F.row_number().over(commonest_first))
     first = written(ranked.join(family, "print").where(100 * F.col("left") >= threshold * F.col("size")).select(
-        "shingle", "print", "component", "size", "left"), "rarest-shingles")
-    return first.toDF("shingle", "a", "c", "size_a", "left_a").join(
-        first.toDF("shingle", "b", "d", "size_b", "left_b"), "shingle").where("a < b AND c != d").where(
-        (100 + threshold) * F.least("left_a", "left_b") >= threshold * (F.col("size_a") + F.col("size_b"))).select(
-        "a", "b").distinct()
+        "shingle", "print", "component", "size", "left", "parity"), "rarest-shingles")
+    bits = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
+    sizes = F.col("size_a") + F.col("size_b")
+    return first.toDF("shingle", "a", "c", "size_a", "left_a", "parity_a").join(
+        first.toDF("shingle", "b", "d", "size_b", "left_b", "parity_b"), "shingle").where("a < b AND c != d").where(
+        (100 + threshold) * F.least("left_a", "left_b") >= threshold * sizes).where(
+        (100 + threshold) * bits <= (100 - threshold) * sizes).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.stats import chi_square_upper
 from feedlens.operators.quantiles import ELEMENT, exact_quantiles
+from feedlens.operators.two_sample import welch_from_moments
 from feedlens.functions.time import day_start, in_days, to_day
 from feedlens.sources.tables import LIKE, VIEW
 
@@ -252,3 +253,30 @@ def sample_ratio_mismatch(units: DataFrame) -> DataFrame:
         "arms", "users", "min_arm_users", "max_arm_users",
         chi2.alias("chi2"), df.alias("df"), chi_square_upper(chi2, df).alias("p"),
     )
+
+
+def responders(before: DataFrame, after: DataFrame, profiles: DataFrame, control: int, treatment: int) -> DataFrame:
+    """CTR change of each profile group between two periods, treatment against control.
+
+    ``before`` and ``after`` are :func:`user_ctr` tables.  Units with a CTR in both
+    count, in one group per attribute (age by decade, country in lower case) and in
+    ``all``; missing attributes form no group.  ``t`` and ``p`` are those of Welch's
+    test on the changes, treatment first.
+    """
+    old, new = (u.where("ctr IS NOT NULL").select(ARM, "user_id", F.col("ctr").alias(c)) for u, c in ((before, "old"), (after, "new")))
+    groups = {
+        "all": F.lit("all"), "gender": F.col("gender").cast("string"),
+        "age": (F.floor(F.col("age") / 10) * 10).cast("string"),
+        "country": F.lower(F.btrim("country")), "os": F.col("os"), "source": F.col("source"),
+    }
+    listed = F.array(*[F.struct(F.lit(k).alias("attribute"), g.alias("grp")) for k, g in groups.items()])
+    changes = old.join(new, [ARM, "user_id"]).join(profiles, "user_id", "left").select(
+        ARM, (F.col("new") - F.col("old")).alias("change"), F.inline(listed)).where("grp IS NOT NULL")
+    moments = []
+    for arm, side in ((treatment, "a"), (control, "b")):
+        change = F.when(F.col(ARM) == arm, F.col("change"))
+        moments += [F.count(change).alias(f"n_{side}"), F.avg(change).alias(f"mean_{side}"), F.var_samp(change).alias(f"var_{side}")]
+    raised = F.avg(F.when(F.col(ARM) == treatment, (F.col("change") > 0).cast("double"))).alias("raised")
+    return welch_from_moments(changes.groupBy("attribute", "grp").agg(*moments, raised)).select(
+        "attribute", "grp", F.col("n_b").alias("n_control"), F.col("n_a").alias("n_treatment"),
+        F.col("mean_b").alias("change_control"), F.col("mean_a").alias("change_treatment"), "raised", "t", "p")

@@ -328,6 +328,12 @@ def _five_tests(u: DataFrame, smoothed: DataFrame, buckets: DataFrame, a, b, gro
     )
 
 
+def experiment_responders(spark: SparkSession, tables_dir: str, a=ARM_A, b=ARM_B) -> DataFrame:
+    """CTR change since the week before the experiment by profile group, arm b against control arm a."""
+    return ex.responders(units(spark, tables_dir, AA_START, AA_END, [a, b]), units(spark, tables_dir, arms=[a, b]),
+                         read_profiles(spark, tables_dir), a, b)
+
+
 def experiment_segments(spark: SparkSession, tables_dir: str, start=START, end=END, a=ARM_A, b=ARM_B,
                         alpha=ALPHA, smoothing=SMOOTHING, n_buckets=N_BUCKETS) -> DataFrame:
     """The experiment report's five tests split by platform and acquisition source.

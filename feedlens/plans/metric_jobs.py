@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.time import yesterday
+from feedlens.functions.time import utc_date, yesterday
 from feedlens.operators import audience as au
+from feedlens.operators import cleaning
 from feedlens.operators import kpis
 from feedlens.operators import quality
 from feedlens.operators.digests import app_digest as _app_digest
 from feedlens.operators.digests import feed_digest as _feed_digest
 from feedlens.sources import read_feed, read_messages
+from feedlens.sources.sinks import write_partitions
 
 AS_OF = "2023-02-15 11:00"
 DAYS = 7
@@ -140,6 +142,18 @@ def app_digest(spark: SparkSession, tables_dir: str, as_of=AS_OF, days=DAYS) ->
     return _app_digest(app_kpis(spark, tables_dir, as_of, days), yesterday(as_of))
 
 
+def feed_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed events with unified spellings, each once, by UTC date."""
+    return cleaning.clean_feed_events(read_feed(spark, tables_dir))
+
+
+def publish_feed_events(spark: SparkSession, tables_dir: str, events_path: str, quarantine_path: str) -> None:
+    """Write clean and quarantined feed events to tables by date; a rerun replaces its dates."""
+    write_partitions(feed_events_clean(spark, tables_dir), events_path, "date")
+    unusable = cleaning.quarantined_feed_events(read_feed(spark, tables_dir))
+    write_partitions(unusable.withColumn("date", utc_date("time")), quarantine_path, "date")
+
+
 def feed_row_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day counts of feed rows the metrics leave out or double count."""
     return quality.feed_row_quality(read_feed(spark, tables_dir))

@@ -35,9 +35,6 @@ SPARE = 20
 BEFORE = 4
 #: Blocks that documents which are not yet linked must share within crowded groups to be compared there.
 SHARED = 5
-#: Share of a document's blocks that lie in crowded groups from which its links may all lie there.  Below
-#: it, the chance that none of the ``SPARE`` equal blocks of a pair is in a small group is under one in 2^20.
-CROWDED = 0.5
 #: 64-bit numbers in the bit sketch that pairs of a crowded family are compared by before their sets are.
 PARITY_WORDS = 16
 
@@ -197,7 +194,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     sketched = written(docs.mapInArrow(_sketches(threshold), "doc_id bigint, n_shingles bigint, print bigint, sketch array<bigint>"),
                        "sketches")
     nodes = written(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print").agg(
-        F.min("doc_id").alias("node"), F.max(F.size("sketch")).alias("blocks"), F.max("n_shingles").alias("size")), "sets")
+        F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")), "sets")
 
     # Distinct sets in each group with an equal block, in the order of their prints.
     group = Window.partitionBy("block").orderBy("print")
@@ -215,14 +212,10 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
     links = written(_verified(met, _sets_of(wanted, docs, nodes), nodes, threshold), "links")
     found = components(links)
 
-    # Crowded groups compare only neighbours.  Where such groups still hold several components, their documents
-    # form a family that is searched for the links between those.  Only documents that lie mostly in crowded
-    # groups take part: all others meet their like in small groups too.
+    # Crowded groups compare only neighbours.  Where such a group still holds several components, each of its
+    # documents may have links to the others: together they form a family that is searched for those.
     crowded = written(members.where("crowded").select("block", "print").join(nodes, "print").join(found, "node", "left").select(
-        "block", "print", "blocks", "size", F.coalesce("component", "node").alias("component")), "crowded")
-    mostly = crowded.groupBy("print").agg(F.count("*").alias("n"), F.first("blocks").alias("blocks")).where(
-        (F.col("n") >= SHARED) & (F.col("n") >= F.col("blocks") * CROWDED))
-    crowded = crowded.join(mostly, "print", "left_semi")
+        "block", "print", "size", F.coalesce("component", "node").alias("component")), "crowded")
     mixed = crowded.groupBy("block").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     family = written(crowded.join(mixed, "block", "left_semi").groupBy("print").agg(
         F.first("component").alias("component"), F.first("size").alias("size"), F.count("*").alias("n")).where(

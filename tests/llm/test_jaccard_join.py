@@ -75,6 +75,26 @@ def test_repeated_rows_and_empty_tables(spark):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def groups(spark, texts, ids=None):
+    got = jaccard_join.near_duplicates(documents(spark, texts, ids=ids).repartition(4)).collect()
+    return {r["doc_id"]: r["component_id"] for r in got}
+
+
+def test_copies_that_are_linked_only_through_their_original(spark):
+    """Made-up copies of one long text, each similar to it and not to one another; the original comes last."""
+    rng = random.Random(4)
+    original = sentence(rng, 1004, 10**6)
+    copies = []
+    for _ in range(200):
+        w = original.split()
+        for at in rng.sample(range(0, 1000, 5), 19):
+            w[at + 2] = f"e{rng.randrange(10**9)}"
+        copies.append(" ".join(w))
+    a, b, whole = shingles(copies[0]), shingles(copies[1]), shingles(original)
+    assert 100 * len(a & whole) >= 75 * len(a | whole) and 100 * len(a & b) < 75 * len(a | b)
+    assert set(groups(spark, [*copies, original]).values()) == {0}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_a_graph(spark, seed):
     rng = random.Random(seed)

@@ -33,8 +33,6 @@ FIRST_BAND = 48
 SPARE = 20
 #: Each member of a group with an equal block is compared to its first member and so many before it.
 BEFORE = 4
-#: Blocks that documents which are not yet linked must share within crowded groups to be compared there.
-SHARED = 5
 #: 64-bit numbers in the bit sketch that pairs of a crowded family are compared by before their sets are.
 PARITY_WORDS = 16
 
@@ -218,8 +216,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
         "block", "print", "size", F.coalesce("component", "node").alias("component")), "crowded")
     mixed = crowded.groupBy("block").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     family = written(crowded.join(mixed, "block", "left_semi").groupBy("print").agg(
-        F.first("component").alias("component"), F.first("size").alias("size"), F.count("*").alias("n")).where(
-        F.col("n") >= SHARED).drop("n"), "family")
+        F.first("component").alias("component"), F.first("size").alias("size")), "family")
     sets = _sets_of(family.select("print"), docs, nodes)
     more = written(_verified(written(_crowded_pairs(family, sets, threshold), "pairs"), sets, nodes, threshold), "links")
     if not more.isEmpty():

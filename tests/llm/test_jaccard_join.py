@@ -95,6 +95,12 @@ def test_copies_that_are_linked_only_through_their_original(spark):
     assert set(groups(spark, [*copies, original]).values()) == {0}
 
 
+def test_extensions_of_a_short_text(spark):
+    """Made-up texts of one word more than a short one, each similar to it and not to one another."""
+    texts = [f"one two three four five six seven more{k}" for k in range(60)] + ["one two three four five six seven"]
+    assert set(groups(spark, texts).values()) == {0}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_a_graph(spark, seed):
     rng = random.Random(seed)

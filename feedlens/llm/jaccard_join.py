@@ -85,16 +85,18 @@ def _sketches(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in pieces(batch.column(1)):
+                ids = batch.column(0).slice(row, end - row)
                 sizes, prints, sketches, seen = [], [], [], set()
-                for shingles in shingle_sets(data, offsets):
+                for named, shingles in zip(ids.is_valid().to_pylist(), shingle_sets(data, offsets)):
                     sizes.append(len(shingles))
                     prints.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)))
-                    # Equal sets in one piece need one sketch.
-                    fresh = len(shingles) and prints[-1] not in seen
+                    # Equal sets in one piece need one sketch; rows without an id need none.
+                    fresh = named and len(shingles) and prints[-1] not in seen
                     sketches.append(sketch(shingles, threshold).view(np.int64) if fresh else None)
-                    seen.add(prints[-1])
+                    if named:
+                        seen.add(prints[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
+                    [ids, pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
                      pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print", "sketch"])
     return run
 

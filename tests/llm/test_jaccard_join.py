@@ -101,6 +101,13 @@ def test_extensions_of_a_short_text(spark):
     assert set(groups(spark, texts).values()) == {0}
 
 
+def test_a_row_without_an_id_hides_no_equal_text(spark):
+    text = sentence(random.Random(5), 100, 3000)
+    docs = documents(spark, [text, text, text + " end"], ids=[None, 5, 3]).coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == {None: None, 5: 3, 3: 3}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_a_graph(spark, seed):
     rng = random.Random(seed)

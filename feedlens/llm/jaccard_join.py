@@ -233,9 +233,13 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "
 def first_of_each_group(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Of rows with equal ids one stays; rows without an id all stay.
+    Sources may number their documents independently: rows with equal ids are one
+    document only if their texts are equal too, and of such rows one stays.  Rows
+    without an id all stay.
     """
-    groups = near_duplicates(docs, threshold, id_col, text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs[id_col] == first["_first"], "left_semi").dropDuplicates([id_col])
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_key", F.xxhash64(id_col, text_col))
+    groups = near_duplicates(named, threshold, "_key", text_col).select(F.col("doc_id").alias("_key"), "component_id")
+    ids = named.select("_key", F.col(id_col).alias("_id"))
+    first = groups.distinct().join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("_id", "_key"))["_key"].alias("_key"))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
     return kept.unionAll(docs.where(F.col(id_col).isNull()))

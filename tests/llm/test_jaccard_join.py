@@ -108,6 +108,16 @@ def test_a_row_without_an_id_hides_no_equal_text(spark):
     assert got == {None: None, 5: 3, 3: 3}
 
 
+def test_unlike_texts_with_equal_ids_both_stay(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 100, 3000) for _ in range(3))
+    docs = documents(spark, [a, b, a + " end", a, c, c, None, None], ids=[5, 5, 3, 5, 5, None, 7, 7]).repartition(3)
+    got = jaccard_join.first_of_each_group(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in got.collect())) == sorted(
+        [(3, a + " end"), (5, b), (5, c), (0, c), (7, "")])
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_a_graph(spark, seed):
     rng = random.Random(seed)

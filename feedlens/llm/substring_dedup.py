@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already has.
 
-Seed and extend: documents meet on winnowed anchors (short word runs chosen by
-their hash), the meeting is extended to both sides as far as the words agree, and
-what reaches the length threshold is removed from all but the first document.
+Documents meet on anchors (short word runs chosen by their hash).  Around an anchor,
+hashes of whole runs of windows are compared first and single windows where those
+differ; a word is removed if a window that an earlier document also has covers it.
 """
 
 from __future__ import annotations

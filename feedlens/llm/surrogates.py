@@ -14,17 +14,32 @@ from pyspark.sql import functions as F
 from feedlens.llm.corpus import written
 
 #: Junk such as ``+1!! (555)!!`` may stand between the groups of a phone number.
-GAP = "[^\\p{L}\\p{N}+]{1,6}"
-MALE = "Mr|Herr|Señor|Sr|Monsieur|г-н|κ"
-FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа|κα"
+GAP = "[^\\p{L}\\p{N}+]{0,6}"
+#: Country codes, also where the number goes on without a gap.
+COUNTRY = "^\\+(?:\\d{1,3}(?!\\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\\d{3})"
+MALE = "Mr|Mister|Sir|Herr|Señor|Sr|Monsieur|г-н|κ"
+FEMALE = "Mrs|Ms|Miss|Dame|Frau|Señora|Sra|Dra|Madame|Mme|Mlle|г-жа|κα"
+#: Titles that say nothing about gender.
+NEUTRAL = "Dr|Doctor|Prof|Professor|Mx"
+TITLE = f"(?:{MALE}|{FEMALE}|{NEUTRAL})"
+HEX = "[0-9A-Fa-f]{1,4}"
+#: Cards in four groups of four, or without gaps, are known by that; others also need a right check digit.
+FOURS = "\\d{4}(?<gap>[ -]?)\\d{4}\\k<gap>\\d{4}\\k<gap>\\d{4}"
 #: Kinds of entities by how they look; the first that fits names the kind.
 PATTERNS = {
     # Starts only where a run of such characters does, so that long words cost no more than short ones.
     "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]+(?:\\.[\\p{L}\\p{N}-]+)+",
     "ip": "(?<![\\d.])\\d{1,3}(?:\\.\\d{1,3}){3}(?![\\d]|\\.\\d)",
-    "phone": f"\\+\\d{{1,3}}{GAP}\\d{{2,4}}(?:{GAP}\\d{{2,4}}){{1,3}}(?!\\d)",
-    "card": "(?<!\\d)\\d{4}([ -]?)\\d{4}\\1\\d{4}\\1\\d{4}(?!\\d)",
-    "person": f"\\b(?:{MALE}|{FEMALE})\\b\\.? \\p{{Lu}}\\p{{L}}+(?: \\p{{Lu}}\\p{{L}}+)?",
+    "ip6": f"(?<![\\p{{L}}\\p{{N}}:.])(?=[0-9A-Fa-f:]*\\d)(?:::(?:[Ff]{{4}}:)?\\d{{1,3}}(?:\\.\\d{{1,3}}){{3}}|(?:{HEX}:){{7}}{HEX}"
+           f"|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\\p{{L}}\\p{{N}}:])",
+    "card": f"(?<!\\d)(?:62\\d\\d(?<wide>[ -])\\d{{4}}\\k<wide>\\d{{4}}\\k<wide>\\d{{4}}\\k<wide>\\d{{3}}|{FOURS}|[2-6]\\d{{12,18}}"
+            "|3\\d{3}[ -]\\d{6}[ -]\\d{4,5}|4\\d{3}(?:[ -]\\d{3}){3})(?!\\d)",
+    # International, then national: area code in brackets, three groups, or a leading zero (but no date).
+    "phone": f"\\+(?:1(?:{GAP}\\d){{10}}|\\d(?:{GAP}\\d){{6,14}})(?!\\d)"
+             "|(?<![\\p{L}\\p{N}])(?:1[-. ]?)?\\(\\d{2,5}\\)(?:[-./ ]{0,3}\\d){5,9}(?!\\d)"
+             "|(?<![\\p{L}\\p{N}.+-])(?:1[-. ])?\\d{3}[-. ]\\d{3}[-. ]\\d{4}(?!\\d)"
+             "|(?<![\\p{L}\\p{N}.,:/+-])(?!\\d\\d[-./ ]\\d\\d[-./ ]\\d{4}(?!\\d))0[1-9](?:[-/ ]?\\d){7,10}(?!\\d)",
+    "person": f"\\b{TITLE}\\b\\.? (?!{TITLE}\\b)\\p{{Lu}}\\p{{L}}+(?: \\p{{Lu}}\\p{{L}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -39,11 +54,17 @@ SCRIPTS = {
 def kind_of(entity: Column) -> Column:
     """The kind of a found entity."""
     out = F.lit("person")
-    for kind in ("card", "phone", "ip", "email"):
+    for kind in ("phone", "card", "ip6", "ip", "email"):
         out = F.when(entity.rlike(f"^(?:{PATTERNS[kind]})$"), F.lit(kind)).otherwise(out)
     return out
 
 
+def is_entity(found: Column) -> Column:
+    """Whether what looks like an entity is one: numbers that only may be cards need a right check digit."""
+    maybe = found.rlike("^[2-6][0-9 -]{12,}$") & ~found.rlike(f"^{FOURS}$") & found.rlike(f"^(?:{PATTERNS['card']})$")
+    return ~maybe | F.call_function("luhn_check", F.regexp_replace(found, "[^0-9]", ""))
+
+
 def identity(entity: Column, kind: Column) -> Column:
     """What stays the same when an entity is written another way."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
@@ -60,7 +81,7 @@ def _name(word: Column, at: Column, last: Column, gender: Column, seed: list[Col
     for script, (consonants, vowels, male, female) in reversed(SCRIPTS.items()):
         part = F.concat(*[F.substr(F.lit(letters), _draw(len(letters), F.lower(word), F.lit(k), *seed) + 1, F.lit(1))
                           for k, letters in enumerate((consonants, vowels) * 3)])
-        name = F.initcap(F.concat(part, F.when(at == last, F.lit("")).when(
+        name = F.initcap(F.concat(part, F.when((at == last) | (gender == "n"), F.lit("")).when(
             gender == "f", F.lit(female)).otherwise(F.lit(male))))
         out = name if out is None else F.when(word.rlike(script), name).otherwise(out)
     return out
@@ -69,8 +90,9 @@ def _name(word: Column, at: Column, last: Column, gender: Column, seed: list[Col
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity: same kind, length, punctuation and case; the title of a person stays.
 
-    IPv4 addresses stay valid, mail addresses move to the reserved top domain
-    ``example``, phone numbers keep their country code.
+    IP addresses stay valid (IPv6 ones move to the range for documentation), mail
+    addresses move to the reserved top domain ``example``, phone numbers keep their
+    country code.
     """
     kind = kind_of(entity)
     same = identity(entity, kind)
@@ -85,17 +107,19 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
                 .when(c.rlike("\\p{Lu}"), F.upper(letter)).when(c.rlike("\\p{L}"), letter).otherwise(c))
 
     drawn = F.array_join(F.transform(chars, reshaped), "")
-    country = F.regexp_extract(entity, "^\\+\\d{1,3}", 0)
+    country = F.regexp_extract(entity, COUNTRY, 0)
     phone = F.concat(country, F.substr(drawn, F.length(country) + 1, F.length(entity)))
     email = F.concat(F.regexp_replace(drawn, "\\.[^.@]*$", ""),
                      F.when(F.upper(entity) == entity, F.lit(".EXAMPLE")).otherwise(F.lit(".example")))
     ip = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: (_draw(254, k, *seed) + 1).cast("string")), ".")
+    ip6 = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.lower(F.hex(_draw(65535, F.lit(k), *seed) + 1))) for k in range(6)])
     parts = F.split(entity, " ")
-    gender = F.when(F.regexp_replace(parts[0], "\\.", "").rlike(f"^(?:{FEMALE})$"), F.lit("f")).otherwise(F.lit("m"))
+    title = F.regexp_replace(parts[0], "\\.", "")
+    gender = F.when(title.rlike(f"^(?:{FEMALE})$"), F.lit("f")).when(title.rlike(f"^(?:{NEUTRAL})$"), F.lit("n")).otherwise(F.lit("m"))
     # Each name word has its own surrogate, so that a surname alone still refers to the same person.
     person = F.array_join(F.transform(parts, lambda w, i: F.when(i == 0, w).otherwise(
         _name(w, i, F.size(parts) - 1, gender, [F.lit(key), attempt]))), " ")
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "phone", phone).when(
         kind == "card", drawn).otherwise(person)
 
 
@@ -132,7 +156,7 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     text = F.coalesce(docs[text_col], F.lit(""))
     found = docs.select(row, text.alias("_text")).select(
         "_row", F.regexp_extract_all("_text", F.lit(ANY), F.lit(0)).alias("_found"), F.col("_text"))
-    entities = found.select(F.explode("_found").alias("entity")).distinct()
+    entities = found.select(F.explode("_found").alias("entity")).distinct().where(is_entity(F.col("entity")))
     again = taken_twice(entities, key)
     attempts = written(again, "entity-attempts")
     # Few entities share a first surrogate; the planner broadcasts them only while they are small.
@@ -142,9 +166,9 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
         F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_retried")), "entity-retried")
     df = found.withColumn("_hash", F.xxhash64("_text")).join(retried, "_hash", "left")
     attempt = lambda e: F.coalesce(F.try_element_at("_retried", e), F.lit(0))
-    df = df.withColumn("_new", F.transform("_found", lambda e: surrogate(e, key, attempt(e))))
+    df = df.withColumn("_new", F.transform("_found", lambda e: F.when(is_entity(e), surrogate(e, key, attempt(e))).otherwise(e)))
     df = df.withColumn("_pieces", F.when(F.size("_found") > 0, F.split("_text", ANY)))
     joined = F.array_join(F.zip_with("_pieces", "_new", lambda p, new: F.concat(p, F.coalesce(new, F.lit("")))), "")
     new_text = F.when(F.size("_found") > 0, joined).otherwise(F.col("_row")[text_col])
     kept = [new_text.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns if c != "n_entities"]
-    return df.select(*kept, F.size("_found").cast("long").alias("n_entities"))
+    return df.select(*kept, F.size(F.filter("_found", is_entity)).cast("long").alias("n_entities"))

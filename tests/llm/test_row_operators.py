@@ -124,6 +124,23 @@ def test_surrogates(spark):
     assert [out[i]["n_entities"] for i in (0, 5, 6, 7)] == [2, 0, 0, 0]
 
 
+def test_forms_of_personal_data(spark):
+    # Invented people, addresses and numbers.
+    forms = ["(555) 123-4567", "555-123-4567", "1-555-123-4567", "+15551234567", "+33 6 12 34 56 78", "+49 30 12345678", "030 12345678",
+             "06 12 34 56 78", "+33 12 34 56 78 90", "3782 822463 10005", "378282246310005", "4222222222222", "6212345678901232",
+             "6212 3456 7890 1234 569", "2001:db8:0:1:2:3:4:5", "fe80::1ff:fe23:4567:890a", "::ffff:10.20.30.40", "Dr. Ada Lane", "Prof Lane"]
+    plain = ["On 01-02-2024 10:30 and 2024-01-15", "1700000000000 ms", "3782 822463 10006", "a::b and std::dec at 12:30:45", "ISBN 978-3-16-148410-0"]
+    out = {r["doc_id"]: r for r in surrogates.pseudonymized(documents(spark, [f"see {x}, ok" for x in forms] + plain), "k").collect()}
+    for i, form in enumerate(forms):
+        new = out[i]["text"]
+        assert out[i]["n_entities"] == 1 and new.startswith("see ") and new.endswith(", ok"), (form, new)
+        assert not set(re.findall(r"\w{4,}", form)) & set(re.findall(r"\w{4,}", new)) - {"Prof", "2001"}, (form, new)
+    assert [out[i]["text"][:7] for i in (3, 4, 5)] == ["see +1" + out[3]["text"][6], "see +33", "see +49"]
+    assert [out[len(forms) + i]["text"] for i in range(len(plain))] == plain
+    both = surrogates.pseudonymized(documents(spark, ["Prof. Dr. Ada Lane"]), "k").first()
+    assert both["text"].startswith("Prof. Dr. ") and "Lane" not in both["text"] and "Ada" not in both["text"]
+
+
 def test_surrogates_that_meet_are_drawn_again(spark):
     # Short names leave few first surrogates, so some of these invented addresses meet.
     texts = [f"{a}{b}@{c}.io" for a in "abcdefghij" for b in "klmnopqrst" for c in "xyz"]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
+    lexical_search,
     quality_rules,
     secret_scan,
     sharding,
@@ -17,7 +19,8 @@ from feedlens.llm import (
     surrogates,
     token_counts,
 )
-from feedlens.llm.corpus import read_documents
+from feedlens.llm.corpus import read_documents, written
+from feedlens.llm.tokenizer import read_vocabulary
 
 #: Shards of the training corpus.
 N_SHARDS = 40
@@ -73,7 +76,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return token_counts.section_token_counts(
-        read_documents(spark, tables_dir), token_counts.read_vocabulary(tokenizer_dir))
+        read_documents(spark, tables_dir), read_vocabulary(tokenizer_dir))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +93,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, also with small edits."""
     return decontamination.benchmark_leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, as digests of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(fill_in_middle.framed_texts(read_documents(spark, tables_dir)))
+    return fill_in_middle.with_digests(examples).withColumnRenamed("n_units", "n")
+
+
+def documents_by_benchmark_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    index = written(lexical_search.build_index(read_documents(spark, tables_dir)), "search-index")
+    return lexical_search.search(index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

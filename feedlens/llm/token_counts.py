@@ -8,23 +8,13 @@ that holds its first byte.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: How the vocabulary's texts are split before merging.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-VOCABULARY = "byte_bpe_50k.tiktoken"
-
-
-def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
-    """The rank file of a byte-level vocabulary; ``folder`` defaults to TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
-        return f.read()
+from feedlens.llm.tokenizer import Tokenizer
 
 
 def line_starts(data: bytes) -> np.ndarray:
@@ -53,12 +43,7 @@ def section_token_counts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_
               "n_crossing bigint, section_tokens array<bigint>")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        width[list(ranks.values())] = [len(token) for token in ranks]
+        tokenizer = Tokenizer(vocabulary)
         for batch in batches:
             totals, crossings, sections = [], [], []
             for value in batch.column(1):
@@ -66,7 +51,7 @@ def section_token_counts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_
                 if text is None:
                     totals.append(0), crossings.append(0), sections.append([])
                     continue
-                ends = np.cumsum(width[encoding.encode_to_numpy(text)])
+                ends = np.cumsum(tokenizer.widths[np.array(tokenizer.encode(text), dtype=np.int64)])
                 counts, crossing = attribute(np.concatenate(([0], ends[:-1]))[:len(ends)], ends, line_starts(text.encode()))
                 totals.append(len(ends)), crossings.append(crossing), sections.append(counts)
             yield pa.RecordBatch.from_arrays(

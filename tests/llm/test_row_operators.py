@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from feedlens.llm import quality_rules, queries, secret_scan, surrogates, token_counts
+from feedlens.llm import quality_rules, queries, secret_scan, surrogates, token_counts, tokenizer
 from tests.llm.helpers import ODD_TEXTS, WORD, documents, sentence
 
 
@@ -155,11 +155,11 @@ def test_token_counts(spark):
 
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")
-    vocabulary = token_counts.read_vocabulary()
+    vocabulary = tokenizer.read_vocabulary()
     texts = ODD_TEXTS + ["Two lines\nof text\n\n\n with spaces  \n", "é" * 500 + "\n🙂\n"]
     rows = {r["doc_id"]: r for r in token_counts.section_token_counts(documents(spark, texts), vocabulary).collect()}
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    encoding = tiktoken.Encoding("test", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=tokenizer.SPLIT, mergeable_ranks=ranks, special_tokens={})
     for i, text in enumerate(texts):
         if text is None:
             assert tuple(rows[i])[1:] == (0, 0, 0, [])

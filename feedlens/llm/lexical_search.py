@@ -43,9 +43,12 @@ BITMAP_BITS = 1 << 26
 #: Queries answered in one pass over the index.
 QUERIES = 256
 
+#: A block: its documents with their terms in all (``lengths``) and distinct ones (``sizes``), its own
+#: vocabulary with the documents that hold each term, both signatures (terms met at all, and more than once),
+#: and per document the places in the vocabulary and the counts of its terms.
 _INDEX = {
-    "n_docs": "bigint", "n_terms": "bigint", "doc_ids": "array<bigint>", "lengths": "binary", "width": "int",
-    "once": "binary", "twice": "binary", "sizes": "binary", "terms": "binary", "counts": "binary",
+    "n_docs": "bigint", "n_terms": "bigint", "doc_ids": "array<bigint>", "lengths": "binary", "sizes": "binary",
+    "vocabulary": "binary", "holders": "binary", "once": "binary", "twice": "binary", "places": "binary", "counts": "binary",
 }
 
 
@@ -98,14 +101,25 @@ def slots(terms: np.ndarray, width: int) -> list[np.ndarray]:
     return [((terms >> np.uint64(21 * i)) & np.uint64(width - 1)).astype(np.int64) for i in range(HASHES)]
 
 
-def _bitmaps(docs: np.ndarray, bits: list[np.ndarray], width: int, n_docs: int) -> bytes:
+def _bitmaps(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> bytes:
     """For each signature bit, a bitmap of the documents that have it."""
+    most = int(np.bincount(docs, minlength=1).max())
+    width = 1 << max((BITS_PER_TERM * most - 1).bit_length(), 3)
     table = np.zeros((width, n_docs), dtype=bool)
-    for b in bits:
+    for b in slots(terms, width):
         table[b, docs] = True
     return np.packbits(table, axis=1).tobytes()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, dtype=f"u{max(len(data) // max(n, 1), 1)}")
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The search index of a table with whole-number ids: one row per block of documents.
 
@@ -146,19 +160,18 @@ def _blocks(waiting: list, n_docs: int) -> Iterator[pa.RecordBatch]:
         members = members[:max(np.count_nonzero(bits <= BITMAP_BITS), 1)]
         at += len(members)
         n = sizes[members]
-        width = 1 << max(int(BITS_PER_TERM * n[-1] - 1).bit_length(), 6)
         entries = np.repeat(bounds[members] - np.cumsum(n) + n, n) + np.arange(n.sum())
         own, tf, doc = terms[entries], counts[entries], np.repeat(np.arange(len(members)), n)
-        bits = slots(own, width)
-        again = tf > 1
+        vocabulary, places, holders = np.unique(own, return_inverse=True, return_counts=True)
         lengths = np.bincount(doc, weights=tf, minlength=len(members)).astype(np.int64)
         values = {
             "n_docs": int((n > 0).sum()), "n_terms": int(lengths.sum()), "doc_ids": ids.take(pa.array(members)).to_pylist(),
-            "lengths": lengths.tobytes(), "width": width, "once": _bitmaps(doc, bits, width, len(members)),
-            "twice": _bitmaps(doc[again], [b[again] for b in bits], width, len(members)),
-            "sizes": n.astype(np.int64).tobytes(), "terms": own.tobytes(), "counts": tf.astype(np.int64).tobytes(),
+            "lengths": lengths.tobytes(), "sizes": n.astype(np.int64).tobytes(),
+            "vocabulary": vocabulary.tobytes(), "holders": _packed(holders),
+            "once": _bitmaps(doc, own, len(members)), "twice": _bitmaps(doc[tf > 1], own[tf > 1], len(members)),
+            "places": _packed(places), "counts": _packed(tf),
         }
-        types = {"n_docs": pa.int64(), "n_terms": pa.int64(), "doc_ids": pa.list_(pa.int64()), "width": pa.int32()}
+        types = {"n_docs": pa.int64(), "n_terms": pa.int64(), "doc_ids": pa.list_(pa.int64())}
         yield pa.RecordBatch.from_arrays(
             [pa.array([v], types.get(k, pa.binary())) for k, v in values.items()], names=list(values))
 
@@ -169,23 +182,26 @@ def _document_frequencies(index: DataFrame, wanted: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted), dtype=np.int64)
         for batch in batches:
-            for terms in batch.column(0):
-                at, hit = _find(wanted, np.frombuffer(terms.as_py(), dtype=np.uint64))
-                total += np.bincount(at[hit], minlength=len(wanted))
+            for vocabulary, holders in zip(batch.column(0), batch.column(1)):
+                terms = np.frombuffer(vocabulary.as_py(), dtype=np.uint64)
+                at, hit = _find(terms, wanted)
+                total[hit] += _unpacked(holders.as_py(), len(terms))[at[hit]]
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["term", "df"])
 
-    counts = index.select("terms").mapInArrow(count, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df"))
+    counts = index.select("vocabulary", "holders").mapInArrow(count, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df"))
     out = np.zeros(len(wanted), dtype=np.int64)
     for r in counts.collect():  # at most one row per wanted term
         out[r["term"]] = r["df"]
     return out
 
 
-def _find(wanted: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each term stands in ``wanted``, and whether it does."""
-    at = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
-    return at, wanted[at] == terms
+def _find(vocabulary: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term stands in a sorted vocabulary, and whether it does."""
+    if not len(vocabulary):
+        return np.zeros(len(terms), dtype=np.int64), np.zeros(len(terms), dtype=bool)
+    at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    return at, vocabulary[at] == terms
 
 
 class _Best:
@@ -216,24 +232,29 @@ class _Block:
         self.ids = np.array([i or 0 for i in ids], dtype=np.int64)
         self.sizes = np.frombuffer(row["sizes"], dtype=np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.terms = np.frombuffer(row["terms"], dtype=np.uint64)
-        self.counts = np.frombuffer(row["counts"], dtype=np.int64)
-        self.wanted = wanted
+        n = int(self.sizes.sum())
+        self.places, self.counts = _unpacked(row["places"], n), _unpacked(row["counts"], n)
+        vocabulary = np.frombuffer(row["vocabulary"], dtype=np.uint64)
+        at, hit = _find(vocabulary, wanted)
+        self.n_wanted = len(wanted)
+        #: For each place in the vocabulary, the wanted term that stands there, or -1.
+        self.meaning = np.full(len(vocabulary), -1)
+        self.meaning[at[hit]] = np.flatnonzero(hit)
         self.m = 25 + (75 * np.frombuffer(row["lengths"], dtype=np.int64) * n_docs) // max(n_terms, 1)
-        bits = slots(wanted, row["width"])
-        self.once, self.twice = (self._present(row[c], row["width"], bits) for c in ("once", "twice"))
+        self.once, self.twice = self._present(row["once"], wanted), self._present(row["twice"], wanted)
         most = np.zeros(len(ids), dtype=np.int64)
         full = self.sizes > 0
         if full.any():
-            most[full] = np.maximum.reduceat(self.counts, self.starts[full])
+            most[full] = np.maximum.reduceat(self.counts, self.starts[full]).astype(np.int64)
         self.least = saturation(np.ones(len(ids), dtype=np.int64), self.m)
         self.extra = saturation(most, self.m) - self.least
 
-    def _present(self, slices: bytes, width: int, bits: list[np.ndarray]) -> np.ndarray:
+    def _present(self, bitmaps: bytes, wanted: np.ndarray) -> np.ndarray:
         """Per wanted term and document: 1 if the signature may hold the term."""
-        table = np.frombuffer(slices, dtype=np.uint8).reshape(width, -1)
-        rows = table[bits[0]]
-        for b in bits[1:]:
+        table = np.frombuffer(bitmaps, dtype=np.uint8).reshape(-1, (len(self.ids) + 7) // 8)
+        first, *others = slots(wanted, len(table))
+        rows = table[first]
+        for b in others:
             rows &= table[b]
         return np.unpackbits(rows, axis=1, count=len(self.ids)).astype(np.float64)
 
@@ -245,9 +266,10 @@ class _Block:
         """Exact counts of the wanted terms (rows) in the given documents (columns)."""
         n = self.sizes[docs]
         entries = np.repeat(self.starts[docs] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at, hit = _find(self.wanted, self.terms[entries])
-        out = np.zeros((len(self.wanted), len(docs)), dtype=np.int64)
-        out[at[hit], np.repeat(np.arange(len(docs)), n)[hit]] = self.counts[entries][hit]
+        term = self.meaning[self.places[entries]]
+        hit = term >= 0
+        out = np.zeros((self.n_wanted, len(docs)), dtype=np.int64)
+        out[term[hit], np.repeat(np.arange(len(docs)), n)[hit]] = self.counts[entries][hit]
         return out
 
 
@@ -331,8 +353,7 @@ def _search_some(index: DataFrame, texts: list, n_docs: int, n_terms: int, k: in
              pa.array(np.concatenate(best.ids)), pa.array(np.concatenate(best.scores))],
             names=["_query", "doc_id", "score"])
 
-    columns = ["doc_ids", "lengths", "width", "once", "twice", "sizes", "terms", "counts"]
-    found = index.select(*columns).mapInArrow(run, "_query int, doc_id bigint, score bigint")
+    found = index.drop("n_docs", "n_terms", "holders").mapInArrow(run, "_query int, doc_id bigint, score bigint")
     # Each task sends at most k documents a query.
     order = Window.partitionBy("_query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import before, date_lit, in_days, utc_date, yesterday
+from feedlens.functions.time import before, date_lit, in_days, ts_lit, utc_date, yesterday
 
 FEED = "feed"
 MESSAGE = "message"
@@ -50,11 +50,23 @@ def service_segments(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     Sending counts as messenger use; receiving does not.  User id 0 is an
     ordinary user.
     """
+    return segments_from(first_dates(feed, messages, as_of))
+
+
+def first_dates(feed: DataFrame, messages: DataFrame, as_of, since=None) -> DataFrame:
+    """Per user: ``feed_first`` and ``message_first``, the first UTC dates of use before ``as_of`` (NULL if none).
+
+    With ``since`` only rows from that time on count.
+    """
+    if since is not None:
+        feed, messages = (t.where(F.col("time") >= ts_lit(since)) for t in (feed, messages))
     life = lifetime_users(feed, messages, as_of)
-    return life.select(
-        "user_id",
-        _segment(F.col("first_feed").isNotNull(), F.col("first_message").isNotNull()).alias("segment"),
-    )
+    return life.select("user_id", utc_date("first_feed").alias("feed_first"), utc_date("first_message").alias("message_first"))
+
+
+def segments_from(first: DataFrame) -> DataFrame:
+    """:func:`service_segments` from the users' first dates."""
+    return first.select("user_id", _segment(F.col("feed_first").isNotNull(), F.col("message_first").isNotNull()).alias("segment"))
 
 
 def first_seen(events: DataFrame, as_of) -> DataFrame:
@@ -98,7 +110,17 @@ def dau_by_segment(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -
         F.collect_set(F.when(F.col("_d").between(lo, hi), F.col("_d"))).alias("_days"),
     )
     seg = _segment(F.col("_f") == 1, F.col("_m") == 1)
-    active = per_user.select(seg.alias("segment"), F.explode("_days").alias("date"))
+    return _count_segments(per_user.select(seg.alias("segment"), F.explode("_days").alias("date")))
+
+
+def dau_by_segment_from(first: DataFrame, feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """:func:`dau_by_segment` from the users' first dates and the events of the last ``days`` days alone."""
+    y = yesterday(as_of)
+    active = _active_sets(feed, messages, y - dt.timedelta(days=days - 1), y)
+    return _count_segments(active.join(segments_from(first), "user_id").select("segment", F.explode("_days").alias("date")))
+
+
+def _count_segments(active: DataFrame) -> DataFrame:
     return active.groupBy("date").agg(
         F.count_if(F.col("segment") == BOTH).alias("dau_both"),
         F.count_if(F.col("segment") == FEED).alias("dau_feed"),
@@ -177,14 +199,15 @@ def cross_service_adoption(feed: DataFrame, messages: DataFrame, as_of, days: in
     keeps users whose first feed date is yesterday or whose first message date
     lies in the window, and may report the date of ``as_of`` itself.
     """
+    return adoption_from(first_dates(feed, messages, as_of), as_of, days, rule)
+
+
+def adoption_from(first: DataFrame, as_of, days: int = 7, rule: str = ADOPTION_DATE) -> DataFrame:
+    """:func:`cross_service_adoption` from the users' first dates."""
     y = yesterday(as_of)
     lo = date_lit(y - dt.timedelta(days=days - 1))
     hi = date_lit(y)
-    life = lifetime_users(feed, messages, as_of).filter(
-        F.col("first_feed").isNotNull() & F.col("first_message").isNotNull()
-    )
-    ff = utc_date("first_feed")
-    fm = utc_date("first_message")
+    ff, fm = F.col("feed_first"), F.col("message_first")
     adopted = F.greatest(ff, fm)
     if rule == ADOPTION_DATE:
         keep = adopted.between(lo, hi)
@@ -193,14 +216,12 @@ def cross_service_adoption(feed: DataFrame, messages: DataFrame, as_of, days: in
     else:
         raise ValueError(f"unknown adoption rule {rule!r}")
     return (
-        life.filter(keep)
+        first.filter(ff.isNotNull() & fm.isNotNull() & keep)
         .groupBy(adopted.alias("date"))
         .agg(F.count(F.lit(1)).alias("user_cnt"))
     )
 
 
-
-
 def week_start(day: F.Column) -> F.Column:
     """Monday of the ISO week holding a date (pure date arithmetic, no time zone)."""
     return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))

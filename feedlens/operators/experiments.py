@@ -270,7 +270,8 @@ def responders(before: DataFrame, after: DataFrame, profiles: DataFrame, control
         "country": F.lower(F.btrim("country")), "os": F.col("os"), "source": F.col("source"),
     }
     listed = F.array(*[F.struct(F.lit(k).alias("attribute"), g.alias("grp")) for k, g in groups.items()])
-    changes = old.join(new, [ARM, "user_id"]).join(profiles, "user_id", "left").select(
+    people = profiles.select("user_id", "gender", "age", "country", "os", "source")
+    changes = old.join(new, [ARM, "user_id"]).join(people, "user_id", "left").select(
         ARM, (F.col("new") - F.col("old")).alias("change"), F.inline(listed)).where("grp IS NOT NULL")
     moments = []
     for arm, side in ((treatment, "a"), (control, "b")):

@@ -54,17 +54,25 @@ def feed_report(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     )
 
 
-def app_report(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """App report for one run: run_date, panel, date, metric, value."""
+def app_report(feed: DataFrame, messages: DataFrame, as_of, days: int = 7, first_dates: DataFrame | None = None) -> DataFrame:
+    """App report for one run: run_date, panel, date, metric, value.
+
+    With ``first_dates``, the users' first dates at ``as_of``, the report reads the
+    events of its own days only; without, segments and adoption read all history.
+    """
     start, end = kpis.window_days(as_of, days)
     app = kpis.app_kpis(feed, messages, start, end)
     panels = {
         "main": app,
         "per_user": app,
-        "dau": au.dau_by_segment(feed, messages, as_of, days),
         "flow": au.audience_flow(feed, messages, as_of, days),
-        "adoption": au.cross_service_adoption(feed, messages, as_of, days),
     }
+    if first_dates is None:
+        panels["dau"] = au.dau_by_segment(feed, messages, as_of, days)
+        panels["adoption"] = au.cross_service_adoption(feed, messages, as_of, days)
+    else:
+        panels["dau"] = au.dau_by_segment_from(first_dates, feed, messages, as_of, days)
+        panels["adoption"] = au.adoption_from(first_dates, as_of, days)
     out = None
     for panel, metrics in APP_PANELS.items():
         part = long_form(panels[panel], ["date"], metrics).select(

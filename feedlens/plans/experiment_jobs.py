@@ -316,7 +316,8 @@ def _five_tests(u: DataFrame, smoothed: DataFrame, buckets: DataFrame, a, b, gro
     """Group columns, method, n_a, n_b, statistic and p of each test of the experiment report."""
     def row(test, df, value, method, statistic):
         return test(df, value, ARM, a, b, group_cols).select(
-            *group_cols, F.lit(method).alias("method"), "n_a", "n_b", F.col(statistic).alias("statistic"), "p"
+            *group_cols, F.lit(method).alias("method"), "n_a", "n_b",
+            F.when(F.col("p").isNotNull(), F.col(statistic)).alias("statistic"), "p",
         )
 
     return (
@@ -359,8 +360,7 @@ def experiment_segments(spark: SparkSession, tables_dir: str, start=START, end=E
     rows = spark.range(1).select(F.inline(named)).withColumn("method", F.explode(F.array(*map(F.lit, METHODS))))
     return rows.join(tests, ["segment", "method"], "left").select(
         "os", "source", "method", F.coalesce("n_a", F.lit(0)).alias("n_a"), F.coalesce("n_b", F.lit(0)).alias("n_b"),
-        F.when(F.col("p").isNotNull(), F.col("statistic")).alias("statistic"), "p",
-        F.when(F.col("p").isNotNull(), F.col("p") <= alpha).alias("significant"),
+        "statistic", "p", F.when(F.col("p").isNotNull(), F.col("p") <= alpha).alias("significant"),
     )
 
 
@@ -670,7 +670,7 @@ smoothed AS ({SMOOTHED_CTR_TEST_SQL}),
 bucket_rank_sum AS ({BUCKET_MANN_WHITNEY_SQL}),
 bucket_welch AS ({BUCKET_WELCH_TEST_SQL})
 SELECT 'welch_ctr' AS method, n_a, n_b, t AS statistic, p, p <= {ALPHA} AS significant FROM welch
-UNION ALL SELECT 'mann_whitney_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM rank_sum
+UNION ALL SELECT 'mann_whitney_ctr', n_a, n_b, CASE WHEN p IS NOT NULL THEN u END, p, p <= {ALPHA} FROM rank_sum
 UNION ALL SELECT 'welch_smoothed_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM smoothed
-UNION ALL SELECT 'mann_whitney_bucket_ctr', n_a, n_b, u, p, p <= {ALPHA} FROM bucket_rank_sum
+UNION ALL SELECT 'mann_whitney_bucket_ctr', n_a, n_b, CASE WHEN p IS NOT NULL THEN u END, p, p <= {ALPHA} FROM bucket_rank_sum
 UNION ALL SELECT 'welch_bucket_ctr', n_a, n_b, t, p, p <= {ALPHA} FROM bucket_welch"""

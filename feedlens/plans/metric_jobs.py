@@ -19,7 +19,7 @@ from feedlens.operators import quality
 from feedlens.operators.digests import app_digest as _app_digest
 from feedlens.operators.digests import feed_digest as _feed_digest
 from feedlens.sources import read_feed, read_messages
-from feedlens.sources.sinks import write_partitions
+from feedlens.sources.sinks import replace_partitions
 
 AS_OF = "2023-02-15 11:00"
 DAYS = 7
@@ -148,10 +148,10 @@ def feed_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_feed_events(spark: SparkSession, tables_dir: str, events_path: str, quarantine_path: str) -> None:
-    """Write clean and quarantined feed events to tables by date; a rerun replaces its dates."""
-    write_partitions(feed_events_clean(spark, tables_dir), events_path, "date")
+    """Write clean and quarantined feed events to tables by date; a rerun replaces all dates, emptied ones too."""
+    replace_partitions(feed_events_clean(spark, tables_dir), events_path, "date")
     unusable = cleaning.quarantined_feed_events(read_feed(spark, tables_dir))
-    write_partitions(unusable.withColumn("date", utc_date("time")), quarantine_path, "date")
+    replace_partitions(unusable.withColumn("date", utc_date("time")), quarantine_path, "date")
 
 
 def feed_row_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

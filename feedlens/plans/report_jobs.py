@@ -19,6 +19,7 @@ from feedlens.operators import reports
 from feedlens.operators.digests import app_digest, feed_digest
 from feedlens.operators import kpis
 from feedlens.plans import experiment_jobs as ej
+from feedlens.plans import first_seen
 from feedlens.plans import metric_jobs as mj
 from feedlens.plans import monitoring_jobs as oj
 from feedlens.sources import read_feed, read_messages
@@ -62,10 +63,18 @@ def publish_feed_daily_report(spark: SparkSession, tables_dir: str, out_path: st
 
 
 def publish_app_daily_report(spark: SparkSession, tables_dir: str, out_path: str, as_of=AS_OF,
-                             days=DAYS) -> DataFrame:
-    """Write the app report partition of this run; return the digest row for yesterday."""
+                             days=DAYS, first_seen_dir: str | None = None) -> DataFrame:
+    """Write the app report partition of this run; return the digest row for yesterday.
+
+    ``first_seen_dir`` holds the table of the users' first dates.  It is brought up to
+    ``as_of`` first, and the report then reads no events older than its own days.
+    """
     feed, messages = read_feed(spark, tables_dir), read_messages(spark, tables_dir)
-    write_run(reports.app_report(feed, messages, as_of, days), out_path, {"run_date": yesterday(as_of)})
+    first = None
+    if first_seen_dir is not None:
+        first_seen.merge_runs(spark, feed, messages, first_seen_dir, as_of)
+        first = first_seen.read_table(spark, first_seen_dir, as_of)
+    write_run(reports.app_report(feed, messages, as_of, days, first), out_path, {"run_date": yesterday(as_of)})
     start, end = kpis.window_days(as_of, days)
     return app_digest(kpis.app_kpis(feed, messages, start, end), yesterday(as_of))
 

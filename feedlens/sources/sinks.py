@@ -39,6 +39,21 @@ def write_run(df: DataFrame, path: str, keys: dict[str, object]) -> None:
     df.drop(*keys).write.mode("overwrite").parquet(folder)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` as the whole table at ``path``; partitions that it no longer has become empty.
+
+    Partitions are replaced one by one, so a stopped write leaves old or new rows in
+    each and a rerun finishes it.
+    """
+    before = existing_partitions(df.sparkSession, path, column)
+    write_partitions(df, path, column)
+    if before:
+        # One row per partition value of the table.
+        found = {str(r[0]) for r in df.select(column).distinct().collect()}
+        for value in set(before) - found:
+            write_run(df.limit(0), path, {column: value})
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` as a reliable checkpoint, for results that several later steps read."""
     checkpoint_root(df.sparkSession)

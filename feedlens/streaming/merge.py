@@ -21,32 +21,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import floor_instant, to_instant, utc_date
+from feedlens.functions.time import floor_instant, utc_date
 from feedlens.operators import monitoring as mon
+from feedlens.sources.runs import last_run, record_run, run_times
 from feedlens.sources.sinks import computed_once, path_exists, write_partitions
 
 KEY = ["service", "slice", "metric", "ts"]
 TABLE_COLUMNS = ["service", "slice", "metric", "ts", "value"]
 
 
-def run_times(first, last, minutes: int = 15) -> list[dt.datetime]:
-    a, b = to_instant(first), to_instant(last)
-    step = dt.timedelta(minutes=minutes)
-    out = []
-    t = a
-    while t <= b:
-        out.append(t)
-        t += step
-    return out
-
-
-def _last_merged(spark: SparkSession, progress_path: str):
-    if not path_exists(spark, progress_path):
-        return None
-    row = spark.read.parquet(progress_path).agg(F.max("as_of").alias("m")).first()
-    return None if row is None or row["m"] is None else to_instant(row["m"])
-
-
 def upsert(spark: SparkSession, table_path: str, fresh: DataFrame) -> None:
     """Upsert ``fresh`` series rows into the date-partitioned table at ``table_path``.
 
@@ -88,8 +71,8 @@ def merge_runs(spark: SparkSession, feed: DataFrame, messages: DataFrame, work_d
     """
     table = os.path.join(work_dir, "series")
     progress = os.path.join(work_dir, "progress")
-    done = _last_merged(spark, progress)
-    pending = [t for t in run_times(first_as_of, last_as_of, minutes) if done is None or t > done]
+    done = last_run(spark, progress)
+    pending = [t for t in run_times(first_as_of, last_as_of, dt.timedelta(minutes=minutes)) if done is None or t > done]
     for i in range(0, len(pending), runs_per_merge):
         chunk = pending[i:i + runs_per_merge]
         lo = mon.intraday_range(chunk[0], minutes)[0]
@@ -98,7 +81,7 @@ def merge_runs(spark: SparkSession, feed: DataFrame, messages: DataFrame, work_d
         rows_m = messages.filter((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
         fresh = mon.to_series(mon.feed_buckets(rows_f, minutes), mon.message_buckets(rows_m, minutes))
         upsert(spark, table, fresh)
-        spark.createDataFrame([(chunk[-1],)], "as_of timestamp").write.mode("append").parquet(progress)
+        record_run(spark, progress, chunk[-1])
     return pending
 
 

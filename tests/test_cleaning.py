@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import cleaning
 from feedlens.operators.experiments import responders
+from feedlens.plans import experiment_jobs as ej
 from feedlens.plans import metric_jobs as mj
 from feedlens.sources import read_feed
 from tests.helpers import rows_of
@@ -39,6 +40,23 @@ def test_a_rerun_adds_no_row(spark, odd_dir, scratch):
     assert unusable.count() == cleaning.quarantined_feed_events(read_feed(spark, odd_dir)).count()
 
 
+def test_a_rerun_empties_dates_without_events(spark, scratch):
+    # Made-up events; the second day's usable and unusable rows are gone at the rerun.
+    rows = [(1, 1, action, f"2023-01-0{day} 10:00:00", "iOS", "ads", 1) for day in (1, 2) for action in ("view", "share")]
+    paths = os.path.join(scratch, "events"), os.path.join(scratch, "unusable")
+    for folder, kept in (("before", rows), ("after", rows[:2])):
+        tables = os.path.join(scratch, folder)
+        spark.createDataFrame(kept, COLUMNS).withColumn("time", F.to_timestamp("time")).write.parquet(f"{tables}/feed_actions.parquet")
+        mj.publish_feed_events(spark, tables, *paths)
+    for path in paths:
+        assert [str(r["date"]) for r in spark.read.parquet(path).collect()] == ["2023-01-01"]
+
+
+def test_responders_of_the_given_tables(spark, sf001):
+    rows = ej.experiment_responders(spark, sf001).collect()
+    assert {r["attribute"] for r in rows} == {"all", "gender", "age", "country", "os", "source"}
+
+
 def test_responders(spark):
     schema = "exp_group int, user_id long, ctr double"
     before = spark.createDataFrame([(1, 1, 0.1), (1, 2, 0.2), (2, 3, 0.1), (2, 4, 0.4), (2, 5, None)], schema)

@@ -24,6 +24,17 @@ def test_segments_equal_reports_on_their_rows(spark, sf001, scratch):
             assert (r["statistic"], r["p"]) == pytest.approx((want["statistic"], want["p"]), rel=1e-9)
 
 
+def test_an_undefined_test_has_no_statistic(spark, scratch):
+    # Made-up feed in which every user likes half of the posts seen, so all values are tied.
+    rows = [(user, post, action, "2023-01-02 10:00:00", "iOS", "ads", 1 + user % 2)
+            for user in range(8) for post, action in enumerate(("view", "view", "like"))]
+    feed = spark.createDataFrame(rows, "user_id long, post_id long, action string, time string, os string, source string, exp_group int")
+    feed.withColumn("time", F.to_timestamp("time")).write.parquet(os.path.join(scratch, "feed_actions.parquet"))
+    report = ej.ctr_experiment_report(spark, scratch).collect()
+    assert len(report) == 5
+    assert all(r["statistic"] is r["p"] is r["significant"] is None for r in report)
+
+
 def test_segments_without_rows_keep_their_lines(spark, sf001):
     rows = ej.experiment_segments(spark, sf001, start="2030-01-01", end="2030-01-02").collect()
     assert len(rows) == 45

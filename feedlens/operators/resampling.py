@@ -150,7 +150,7 @@ def aa_pvalues(units: DataFrame, a: int, b: int, k: int = 500, iterations: int =
         .repartition(spark.sparkContext.defaultParallelism, "iteration")
         .mapInPandas(_draws(sizes, int(k), int(seed)), f"iteration int, {ARM} int, _idx bigint")
     )
-    drawn = samples.join(_dense_index(pool, seed), [ARM, "_idx"], "inner").select("iteration", ARM, "_x")
+    drawn = samples.join(dense_index(pool, seed), [ARM, "_idx"], "inner").select("iteration", ARM, "_x")
     tests = welch_test(drawn, "_x", ARM, a, b, group_cols=["iteration"])
     return tests.select(F.col("iteration").cast("int").alias("iteration"), "t", "p")
 
@@ -179,7 +179,7 @@ def _draws(sizes: dict, k: int, seed: int):
     return run
 
 
-def _dense_index(pool: DataFrame, seed: int, ranges: int = 64) -> DataFrame:
+def dense_index(pool: DataFrame, seed: int, ranges: int = 64) -> DataFrame:
     """Number each arm's users 0..n-1 in a seeded hash order, without one task per arm.
 
     Users are cut into hash ranges at approximate quantiles; a range's offset

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as ex
+from feedlens.operators import power
 from feedlens.operators import resampling as rs
 from feedlens.operators.histogram import histogram
 from feedlens.operators.two_sample import mann_whitney, welch_from_moments, welch_test
@@ -22,6 +23,7 @@ ARM_A, ARM_B = 1, 2
 AA_START, AA_END = "2022-12-25", "2022-12-31"
 AA_A, AA_B = 2, 3
 AA_K, AA_ITERATIONS = 500, 10_000
+POWER_USERS, POWER_LIFTS = (500, 1000, 2000), (0.0, 0.05, 0.1, 0.2)
 ALPHA = 0.05
 SMOOTHING = 5.0
 N_BUCKETS = 50
@@ -290,6 +292,17 @@ def aa_split_check(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_
     )
 
 
+def experiment_power(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END, arms=(AA_A, AA_B), users=POWER_USERS,
+                     lifts=POWER_LIFTS, iterations=AA_ITERATIONS, alpha=ALPHA, seed=SEED) -> DataFrame:
+    """Share of simulated experiments that find a CTR lift, by users per arm, lift and test.
+
+    Tells how many users an experiment needs.  Users are drawn from untreated arms.
+    """
+    # Two steps read the pool: numbering its users and counting them.
+    pool = computed_once(units(spark, tables_dir, start, end, list(arms)))
+    return power.experiment_power(pool, users, lifts, iterations, alpha, seed)
+
+
 def sample_ratio_mismatch(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     """Chi-square check that the experiment's users split evenly over all arms."""
     return ex.sample_ratio_mismatch(units(spark, tables_dir, start, end))

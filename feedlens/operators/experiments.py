@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.groups import profile_groups
 from feedlens.functions.hashing import hash_bucket
 from feedlens.functions.stats import chi_square_upper
 from feedlens.operators.quantiles import ELEMENT, exact_quantiles
@@ -264,12 +265,8 @@ def responders(before: DataFrame, after: DataFrame, profiles: DataFrame, control
     test on the changes, treatment first.
     """
     old, new = (u.where("ctr IS NOT NULL").select(ARM, "user_id", F.col("ctr").alias(c)) for u, c in ((before, "old"), (after, "new")))
-    groups = {
-        "all": F.lit("all"), "gender": F.col("gender").cast("string"),
-        "age": (F.floor(F.col("age") / 10) * 10).cast("string"),
-        "country": F.lower(F.btrim("country")), "os": F.col("os"), "source": F.col("source"),
-    }
-    listed = F.array(*[F.struct(F.lit(k).alias("attribute"), g.alias("grp")) for k, g in groups.items()])
+    everyone = F.array(F.struct(F.lit("all").alias("attribute"), F.lit("all").alias("grp")))
+    listed = F.concat(everyone, profile_groups("gender", "age", "country", "os", "source"))
     people = profiles.select("user_id", "gender", "age", "country", "os", "source")
     changes = old.join(new, [ARM, "user_id"]).join(people, "user_id", "left").select(
         ARM, (F.col("new") - F.col("old")).alias("change"), F.inline(listed)).where("grp IS NOT NULL")

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.time import to_instant
+from feedlens.operators import breakdown
 from feedlens.operators import monitoring as mon
-from feedlens.sources import read_feed, read_messages
+from feedlens.sources import read_feed, read_messages, read_profiles
+from feedlens.sources.sinks import computed_once
 
 SERIES_AS_OF = "2023-02-14 12:00"
 ALERT_AS_OF = "2023-02-14 03:30"
+#: Inside a burst of likes from one platform.
+BREAKDOWN_AS_OF = "2023-02-13 19:45"
 PERIODS = 5
 WIDTH = 3.0
 
@@ -107,6 +111,15 @@ def metric_alert_run(spark: SparkSession, tables_dir: str, as_of=ALERT_AS_OF, pe
     )
 
 
+def alert_breakdown(spark: SparkSession, tables_dir: str, as_of=BREAKDOWN_AS_OF, periods=PERIODS, width=WIDTH) -> DataFrame:
+    """Which profile groups moved each alerting metric of a run away from its last buckets."""
+    feed, messages = read_feed(spark, tables_dir), read_messages(spark, tables_dir)
+    # Alerts and buckets both come from these few rows.
+    s = computed_once(mon.intraday_series(feed, messages, as_of))
+    latest = mon.latest_anomaly(mon.iqr_bands(s, periods, width, mon.TRAILING))
+    return breakdown.alert_breakdown(latest.where("is_alert"), s, feed, messages, read_profiles(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables) for cross-checking
 # the standard runs above.  Bands use DuckDB's interpolated quantile over the
@@ -232,3 +245,42 @@ SELECT service, slice, metric, ts, value, low, high,
        printf('Alert: %s %s = %s outside [%s, %s]', concat_ws(' ', service, slice), metric,
               printf('%.2f', value), printf('%.2f', low), printf('%.2f', high)) AS text
 FROM l WHERE is_alert"""
+
+
+def alert_breakdown_sql(as_of=BREAKDOWN_AS_OF) -> str:
+    series = _series_sql(_feed_intraday_sql(as_of), _message_intraday_sql(as_of))
+    lo, hi = _range_sql(as_of)
+    groups = {"gender": "gender::VARCHAR", "age": "(age // 10 * 10)::VARCHAR", "country": "lower(trim(country))",
+              "source": "source", "exp_group": "exp_group::VARCHAR"}
+    split = "\nUNION ALL ".join(f"SELECT user_id, '{a}' AS attribute, {g} AS grp FROM user_profiles" for a, g in groups.items())
+    names = ", ".join(f"('{a}')" for a in groups)
+    bucket = "to_timestamp(floor(epoch(time) / 900) * 900) AS ts"
+    return f"""WITH latest AS ({_latest_sql(_bands_sql(series, mon.TRAILING))}),
+alerts AS (SELECT * FROM latest WHERE is_alert AND metric <> 'ctr'),
+series AS ({series}),
+near AS (
+    SELECT a.service, a.slice, a.metric, s.ts, row_number() OVER (PARTITION BY a.service, a.slice, a.metric ORDER BY s.ts DESC) AS back
+    FROM alerts AS a JOIN series AS s
+      ON s.service = a.service AND s.slice IS NOT DISTINCT FROM a.slice AND s.metric = a.metric AND s.ts <= a.ts),
+e AS (
+    SELECT 'feed' AS service, os AS slice, {bucket}, user_id, action FROM feed_actions
+    WHERE time >= {lo} AND time < {hi} AND os IN ('iOS', 'Android')
+    UNION ALL SELECT 'messenger', NULL, {bucket}, user_id, NULL FROM message_actions WHERE time >= {lo} AND time < {hi}),
+split AS ({split}),
+names(attribute) AS (VALUES {names}),
+parts AS (
+    SELECT n.service, n.slice, n.metric, n.back, names.attribute, split.grp,
+           CASE n.metric WHEN 'active_users' THEN count(DISTINCT e.user_id) WHEN 'msg_sent' THEN count(*)
+                WHEN 'likes' THEN count(*) FILTER (WHERE e.action = 'like')
+                ELSE count(*) FILTER (WHERE e.action = 'view') END AS value
+    FROM near AS n JOIN e ON e.service = n.service AND e.slice IS NOT DISTINCT FROM n.slice AND e.ts = n.ts
+    CROSS JOIN names LEFT JOIN split ON split.user_id = e.user_id AND split.attribute = names.attribute
+    WHERE n.back <= 6 GROUP BY n.service, n.slice, n.metric, n.back, names.attribute, split.grp),
+g AS (
+    SELECT service, slice, metric, attribute, grp, coalesce(sum(value) FILTER (WHERE back = 1), 0)::DOUBLE AS value,
+           coalesce(sum(value) FILTER (WHERE back > 1), 0)::DOUBLE / 5 AS before
+    FROM parts GROUP BY ALL)
+SELECT service, slice, metric, attribute, grp, value, before, value - before AS change FROM g"""
+
+
+ALERT_BREAKDOWN_SQL = alert_breakdown_sql()

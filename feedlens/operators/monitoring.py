@@ -16,6 +16,7 @@ bucket aggregate, a map-side-combined group-by on (slice, bucket).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -257,6 +258,33 @@ def with_status(bands: DataFrame) -> DataFrame:
     )
 
 
+#: Bounds belong to the band, whatever the last bits of a computed one.
+BOUND_TOLERANCE = 1e-9
+
+
+def band_tuning(series: DataFrame, periods: Iterable[int], widths: Iterable[float]) -> DataFrame:
+    """How often each series would have alerted under every pair of band length and width.
+
+    One row per series, ``periods`` and ``width``: ``checked`` buckets with a band, those
+    ``low`` and ``high``, ``alert_share`` of the checked, and ``alert_days`` with an alert.
+    """
+    widths = [float(w) for w in widths]
+    bands = None
+    for p in periods:
+        for w in widths:
+            one = iqr_bands(series, p, w, TRAILING).select(
+                *SERIES_KEYS, F.lit(int(p)).alias("periods"), F.lit(w).alias("width"), utc_date("ts").alias("date"),
+                status_of(F.col("value"), F.col("low") - BOUND_TOLERANCE, F.col("high") + BOUND_TOLERANCE).alias("status"))
+            bands = one if bands is None else bands.unionByName(one)
+    alerting = F.col("status").isin(STATUS_LOW, STATUS_HIGH)
+    counts = bands.groupBy(*SERIES_KEYS, "periods", "width").agg(
+        F.count_if(F.col("status") != STATUS_UNDEFINED).alias("checked"),
+        F.count_if(F.col("status") == STATUS_LOW).alias("low"), F.count_if(F.col("status") == STATUS_HIGH).alias("high"),
+        F.count_distinct(F.when(alerting, F.col("date"))).alias("alert_days"))
+    return counts.select(*SERIES_KEYS, "periods", "width", "checked", "low", "high",
+                         F.try_divide(F.col("low") + F.col("high"), F.col("checked")).alias("alert_share"), "alert_days")
+
+
 def latest_anomaly(bands: DataFrame, alert_on_undefined: bool = False) -> DataFrame:
     """The newest row of each series with its status and alert flag.
 

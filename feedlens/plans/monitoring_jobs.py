@@ -24,6 +24,7 @@ ALERT_AS_OF = "2023-02-14 03:30"
 BREAKDOWN_AS_OF = "2023-02-13 19:45"
 PERIODS = 5
 WIDTH = 3.0
+TUNED_PERIODS, TUNED_WIDTHS = (4, 5), (1.5, 3.0)
 
 
 def feed_intraday(spark: SparkSession, tables_dir: str, as_of=SERIES_AS_OF) -> DataFrame:
@@ -93,6 +94,13 @@ def alert_history(spark: SparkSession, tables_dir: str, periods=PERIODS, width=W
     return mon.with_status(mon.iqr_bands(full, periods, width, mon.TRAILING))
 
 
+def alert_band_tuning(spark: SparkSession, tables_dir: str, periods=TUNED_PERIODS, widths=TUNED_WIDTHS) -> DataFrame:
+    """How often each series would have alerted over the whole history under each band setting."""
+    # All settings read the same few rows.
+    full = computed_once(mon.intraday_series(read_feed(spark, tables_dir), read_messages(spark, tables_dir)))
+    return mon.band_tuning(full, periods, widths)
+
+
 def alert_outages(spark: SparkSession, tables_dir: str, as_of="2023-02-15 11:00") -> DataFrame:
     """Outages over the whole history: runs of empty 15-minute buckets per platform and in the messenger."""
     return mon.outages(read_feed(spark, tables_dir), read_messages(spark, tables_dir), as_of)
@@ -240,6 +248,19 @@ FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY ALL""",
 ALERT_HISTORY_SQL = f"""WITH b AS ({_bands_sql(_FULL_SERIES_SQL, mon.TRAILING)})
 SELECT service, slice, metric, ts, value, low, high, {_STATUS_SQL} AS status FROM b"""
 
+ALERT_BAND_TUNING_SQL = "\nUNION ALL\n".join(
+    f"""SELECT service, slice, metric, {p} AS periods, {w}::DOUBLE AS width, count(*) FILTER (WHERE status <> 'undefined') AS checked,
+       count(*) FILTER (WHERE status = 'low') AS low, count(*) FILTER (WHERE status = 'high') AS high,
+       CASE WHEN count(*) FILTER (WHERE status <> 'undefined') > 0
+            THEN count(*) FILTER (WHERE status IN ('low', 'high'))::DOUBLE / count(*) FILTER (WHERE status <> 'undefined') END AS alert_share,
+       count(DISTINCT CAST(timezone('UTC', ts) AS DATE)) FILTER (WHERE status IN ('low', 'high')) AS alert_days
+FROM (SELECT *, {_STATUS_SQL} AS status FROM (
+          SELECT * REPLACE (low - {mon.BOUND_TOLERANCE} AS low, high + {mon.BOUND_TOLERANCE} AS high)
+          FROM ({_bands_sql(_FULL_SERIES_SQL, mon.TRAILING, p, w)})))
+GROUP BY service, slice, metric"""
+    for p in TUNED_PERIODS for w in TUNED_WIDTHS
+)
+
 METRIC_ALERT_RUN_SQL = f"""WITH l AS ({LATEST_ANOMALY_STATUS_SQL})
 SELECT service, slice, metric, ts, value, low, high,
        printf('Alert: %s %s = %s outside [%s, %s]', concat_ws(' ', service, slice), metric,

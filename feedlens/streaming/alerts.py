@@ -1,20 +1,25 @@
 """Live alert verdicts for every closed bucket.
 
 A second streaming query reads the bucket tables (only their committed files)
-and, per micro-batch, checks each newly closed bucket against the band of its
-series.  The band needs the ``p + p // 2`` rows before a bucket, which are
-read back from the bucket tables; since buckets close in watermark order,
-those rows are all older than the batch.  Verdicts are written under the
-micro-batch id with partition overwrite, so a retried batch replaces its own
-output instead of duplicating it.
+and checks each newly closed bucket against the band of its series.  The band
+needs the ``p + p // 2`` rows before a bucket; since buckets close in watermark
+order, these are the last ones the query has seen, and it keeps them as the state
+of the series.  So a batch costs the same however long the history is.  Verdicts
+are written under the micro-batch id with partition overwrite, so a retried
+batch replaces its own output instead of duplicating it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.operators import monitoring as mon
 from feedlens.sources.sinks import path_exists, write_partitions
@@ -37,38 +42,52 @@ MESSAGE_BUCKET_SCHEMA = T.StructType(
     ]
 )
 
+BAND_SCHEMA = "service string, slice string, metric string, ts timestamp, value double, low double, high double"
 VERDICT_COLUMNS = ["service", "slice", "metric", "ts", "value", "low", "high", "status"]
 
 
-def bucket_series(spark: SparkSession, feed_table: str, message_table: str) -> DataFrame:
-    """All committed buckets of both tables as the ten long series."""
-    f = spark.read.schema(FEED_BUCKET_SCHEMA).parquet(feed_table)
-    m = spark.read.schema(MESSAGE_BUCKET_SCHEMA).parquet(message_table)
-    return mon.to_series(f, m)
-
-
-def verdicts_for_new_buckets(new_rows: DataFrame, history: DataFrame, periods: int, width: float) -> DataFrame:
-    """Verdicts for ``new_rows`` (long series rows) given earlier rows in ``history``."""
-    p = int(periods)
-    need = p + p // 2
-    first_new = new_rows.groupBy(*mon.SERIES_KEYS).agg(F.min("ts").alias("_first"))
-    cond = (
-        (history["service"] == first_new["service"])
-        & history["slice"].eqNullSafe(first_new["slice"])
-        & (history["metric"] == first_new["metric"])
-        & (history["ts"] < first_new["_first"])
-    )
-    # At most ten series: broadcast.
-    earlier = history.join(F.broadcast(first_new), cond, "left_semi")
-    context = earlier.withColumn(
-        "_back", F.row_number().over(Window.partitionBy(*mon.SERIES_KEYS).orderBy(F.col("ts").desc()))
-    ).filter(F.col("_back") <= need).drop("_back")
-    rows = context.withColumn("_new", F.lit(False)).unionByName(new_rows.withColumn("_new", F.lit(True)))
-    banded = mon.iqr_bands(rows, periods, width, mon.TRAILING)
-    return banded.filter("_new").select(
-        *mon.SERIES_KEYS, "ts", "value", "low", "high",
-        mon.status_of(F.col("value"), F.col("low"), F.col("high")).alias("status"),
-    )
+def quartile(values: list[float], q: float) -> float:
+    """Interpolated as Spark's ``percentile`` does, to the last bit."""
+    place = (len(values) - 1) * q
+    below, above = math.floor(place), math.ceil(place)
+    ordered = sorted(values)
+    if below == above or ordered[below] == ordered[above]:
+        return ordered[below]
+    return (above - place) * ordered[below] + (place - below) * ordered[above]
+
+
+def trailing_band(earlier: list[float | None], periods: int, width: float) -> tuple[float | None, float | None]:
+    """Bounds for the value that follows ``earlier``, as :func:`~feedlens.operators.monitoring.iqr_bands` gives them."""
+    fences = []
+    for end in range(max(len(earlier) - periods // 2, 0), len(earlier) + 1):
+        before = earlier[max(end - periods, 0):end]
+        if len(before) == periods and None not in before:
+            q25, q75 = quartile(before, 0.25), quartile(before, 0.75)
+            fences.append((q25 - width * (q75 - q25), q75 + width * (q75 - q25)))
+    if not fences:
+        return None, None
+    low, high = (sum(side) / len(fences) for side in zip(*fences))
+    return low, high
+
+
+def band_checker(periods: int, width: float):
+    """Per series and micro-batch: bands of the new rows; the state holds the last values before them."""
+    kept = periods + periods // 2
+
+    def check(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches)).sort_values("ts")
+        values = list(state.get[0]) if state.exists else []
+        bands = []
+        for value in rows["value"]:
+            bands.append(trailing_band(values[-kept:], periods, width))
+            values.append(None if pd.isna(value) else float(value))
+        state.update((values[-kept:],))
+        low, high = zip(*bands)
+        out = rows[[*mon.SERIES_KEYS, "ts", "value"]].copy()
+        out["low"], out["high"] = pd.array(low, dtype="Float64"), pd.array(high, dtype="Float64")
+        yield out
+
+    return check
 
 
 def start_verdict_stream(spark: SparkSession, feed_table: str, message_table: str, verdict_table: str,
@@ -77,18 +96,13 @@ def start_verdict_stream(spark: SparkSession, feed_table: str, message_table: st
     """Check every newly committed bucket of both tables; verdicts partitioned by batch id."""
     f = spark.readStream.schema(FEED_BUCKET_SCHEMA).parquet(feed_table)
     m = spark.readStream.schema(MESSAGE_BUCKET_SCHEMA).parquet(message_table)
-    new_rows = mon.to_series(f, m)
-
-    def check_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        history = bucket_series(batch.sparkSession, feed_table, message_table)
-        verdicts = verdicts_for_new_buckets(batch, history, periods, width).withColumn(
-            "batch_id", F.lit(int(batch_id))
-        )
-        write_partitions(verdicts, verdict_table, "batch_id")
+    bands = mon.to_series(f, m).groupBy(*mon.SERIES_KEYS).applyInPandasWithState(
+        band_checker(int(periods), float(width)), BAND_SCHEMA, "values array<double>", "append", GroupStateTimeout.NoTimeout)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(mon.with_status(batch).withColumn("batch_id", F.lit(int(batch_id))), verdict_table, "batch_id")
 
-    writer = new_rows.writeStream.foreachBatch(check_batch).option("checkpointLocation", checkpoint)
+    writer = bands.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 

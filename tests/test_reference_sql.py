@@ -60,6 +60,7 @@ CHECKS = {
     "metric_alerts_gap_filled": (oj.metric_alerts_gap_filled, oj.METRIC_ALERTS_GAP_FILLED_SQL),
     "alert_context": (oj.alert_context, oj.ALERT_CONTEXT_SQL),
     "alert_history": (oj.alert_history, oj.ALERT_HISTORY_SQL),
+    "alert_band_tuning": (oj.alert_band_tuning, oj.ALERT_BAND_TUNING_SQL),
     "feed_daily_report": (rj.feed_daily_report, rj.FEED_DAILY_REPORT_SQL),
     "app_daily_report": (rj.app_daily_report, rj.APP_DAILY_REPORT_SQL),
     "intraday_bucket_merge": (sj.intraday_bucket_merge, sj.INTRADAY_BUCKET_MERGE_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pyarrow as pa
@@ -110,6 +111,29 @@ def test_stream_alerts_equal_history(spark, scratch):
     assert again.count() == len(v)
 
 
+def test_bands_need_no_bucket_of_earlier_batches(spark, scratch):
+    """Old buckets disappear between two runs; the verdicts of new ones stay those of the whole history."""
+    from feedlens.streaming import alerts
+
+    rng = random.Random(4)
+    steps = [T0 + dt.timedelta(minutes=15 * i) for i in range(60)]
+    # Made-up buckets, with ties and gaps; iOS has some without views.
+    feed = [(p, t, rng.randrange(1, 5), rng.randrange(4), v := rng.randrange(4), 0.5 if v else None)
+            for t in steps for p in ("iOS", "Android") if rng.random() < 0.9]
+    sent = [(t, rng.randrange(1, 9), rng.randrange(1, 9)) for t in steps]
+    feed, sent = (spark.createDataFrame(rows, schema) for rows, schema in (
+        (feed, alerts.FEED_BUCKET_SCHEMA), (sent, alerts.MESSAGE_BUCKET_SCHEMA)))
+    verdicts, checkpoint = os.path.join(scratch, "verdicts"), os.path.join(scratch, "checkpoint")
+    tables = [os.path.join(scratch, name) for name in ("feed", "sent")]
+    for start, end in ((0, 20), (20, 21), (21, 60)):
+        for rows, path in zip((feed, sent), tables):
+            part = rows.where((F.col("ts") >= F.lit(steps[start])) & (F.col("ts") <= F.lit(steps[end - 1])))
+            part.repartition(3).write.mode("overwrite").parquet(path)
+        alerts.start_verdict_stream(spark, *tables, verdicts, checkpoint).awaitTermination()
+    want = mon.with_status(mon.iqr_bands(mon.to_series(feed, sent), 5, 3.0, mon.TRAILING))
+    assert rows_of(alerts.read_verdicts(spark, verdicts)) == rows_of(want)
+
+
 def test_merge_is_idempotent_and_resumes(spark, sf001, scratch):
     from feedlens.streaming import merge
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.time import date_lit, utc_date
 from feedlens.operators.two_sample import welch_test
+from feedlens.sources.tables import LIKE, VIEW
 
 ARM = "exp_group"
 
@@ -218,3 +220,82 @@ def rejection_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.count(p).alias("iterations"),
         F.count_if(p <= alpha).alias("rejected"),
     ).withColumn("rate", F.try_divide(F.col("rejected"), F.col("iterations")))
+
+
+#: Chances that a Poisson(1) weight is at most 0, 1, 2, ...
+_POISSON_CDF = np.cumsum(np.exp(-1.0) / np.cumprod(np.concatenate(([1.0], np.arange(1.0, 19.0)))))
+DAILY_SUMS = f"{ARM} int, replicate int, likes bigint, views bigint, date date"
+
+
+def user_weights(arms: np.ndarray, users: np.ndarray, n_replicates: int, seed: int) -> np.ndarray:
+    """Poisson(1) weights, one row per user and one column per replicate.
+
+    A weight depends on the seed, the arm, the user and the replicate alone, so a user
+    keeps it from day to day.
+    """
+
+    def mix(x):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+    step = np.uint64(0x9E3779B97F4A7C15)
+    key = mix(mix(users.astype(np.int64).view(np.uint64) + np.uint64(int(step) * seed % 2**64)) + arms.astype(np.int64).view(np.uint64) + step)
+    draws = mix(key[:, None] + step * np.arange(1, n_replicates + 1, dtype=np.uint64))
+    return np.searchsorted(_POISSON_CDF, (draws >> np.uint64(11)) * 2.0**-53, side="right")
+
+
+def daily_bootstrap_sums(feed: DataFrame, arms, n_replicates: int, seed: int) -> DataFrame:
+    """Weighted likes and views of each arm, date and replicate; replicate 0 holds the plain sums.
+
+    Columns as in ``DAILY_SUMS``.  Sums of several days add up to those of one bootstrap over
+    all of them, since a user's weights are the same on every date.
+    """
+    units = feed.where(F.col(ARM).isin([int(a) for a in arms])).groupBy(ARM, "user_id", utc_date("time").alias("date")).agg(
+        F.count_if(F.col("action") == LIKE).alias("likes"), F.count_if(F.col("action") == VIEW).alias("views"))
+
+    def run(batches):
+        sums: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            for (arm, date), rows in pdf.groupby([ARM, "date"]):
+                total = sums.setdefault((arm, date), np.zeros((2, n_replicates + 1)))
+                counts = rows[["likes", "views"]].to_numpy(np.float64).T
+                total[:, 0] += counts.sum(axis=1)
+                for at in range(0, len(rows), 256):
+                    part = rows.iloc[at:at + 256]
+                    weights = user_weights(part[ARM].to_numpy(), part["user_id"].to_numpy(), n_replicates, seed)
+                    total[:, 1:] += counts[:, at:at + 256] @ weights.astype(np.float64)
+        for (arm, date), (likes, views) in sums.items():
+            yield pd.DataFrame({ARM: np.int32(arm), "replicate": np.arange(n_replicates + 1, dtype=np.int32),
+                                "likes": likes.astype(np.int64), "views": views.astype(np.int64), "date": date})
+
+    # Few bytes but much to compute: spread the users over all cores.
+    spread = units.repartition(feed.sparkSession.sparkContext.defaultParallelism, "user_id")
+    return spread.mapInPandas(run, DAILY_SUMS).groupBy(ARM, "replicate", "date").agg(
+        F.sum("likes").alias("likes"), F.sum("views").alias("views")).select(ARM, "replicate", "likes", "views", "date")
+
+
+def bootstrap_progress(sums: DataFrame, start, end, a: int, b: int, level: float = 0.95) -> DataFrame:
+    """The difference in pooled CTR since ``start`` after each date to ``end``, with its bootstrapped interval.
+
+    ``date, ctr_a, ctr_b, diff, lo, hi, share_positive``, from :func:`daily_bootstrap_sums`; one
+    row per date, also without events.
+    """
+    days = sums.where(F.col("date").between(date_lit(start), date_lit(end)))
+    # A day counts on its own date and on all later ones.
+    so_far = days.withColumn("date", F.explode(F.sequence("date", date_lit(end))))
+    ctr = [F.try_divide(F.sum(F.when(F.col(ARM) == arm, F.col("likes"))), F.sum(F.when(F.col(ARM) == arm, F.col("views"))))
+           for arm in (a, b)]
+    replicates = so_far.groupBy("date", "replicate").agg(ctr[0].alias("ctr_a"), ctr[1].alias("ctr_b")).withColumn(
+        "diff", F.col("ctr_a") - F.col("ctr_b"))
+    plain = F.col("replicate") == 0
+    drawn = F.when(~plain, F.col("diff"))
+    tail = (1.0 - level) / 2.0
+    found = replicates.groupBy("date").agg(
+        *[F.max(F.when(plain, F.col(c))).alias(c) for c in ("ctr_a", "ctr_b", "diff")],
+        F.percentile(drawn, F.lit(tail)).alias("lo"), F.percentile(drawn, F.lit(1.0 - tail)).alias("hi"),
+        F.avg((drawn > 0).cast("double")).alias("share_positive"))
+    dates = sums.sparkSession.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("date"))
+    defined = F.col("diff").isNotNull()
+    return dates.join(found, "date", "left").select(
+        "date", "ctr_a", "ctr_b", "diff", *[F.when(defined, F.col(c)).alias(c) for c in ("lo", "hi", "share_positive")])

@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import ts_lit
-from feedlens.operators import daily_sets
+from feedlens.functions.time import in_days, to_day, ts_lit
+from feedlens.operators import daily_sets, resampling
+from feedlens.plans import experiment_jobs as ej
 from feedlens.sources import read_feed, read_messages
 from feedlens.sources.runs import last_run, record_run, run_times
 from feedlens.sources.sinks import existing_partitions, fresh_work_dir, path_exists, write_partitions
@@ -71,6 +72,22 @@ def feed_usage_quantiles(spark: SparkSession, tables_dir: str, first=FIRST_RUN,
     return daily_sets.usage_quantiles(read_days(spark, work_dir, daily_sets.USAGE_SCHEMA))
 
 
+def experiment_daily_progress(spark: SparkSession, tables_dir: str, start=ej.START, end=ej.END, a=ej.ARM_A, b=ej.ARM_B,
+                              n_replicates=ej.N_REPLICATES, seed=ej.SEED, work_dir: str | None = None) -> DataFrame:
+    """The difference in pooled CTR since the experiment's start after each day, with its bootstrapped interval.
+
+    A night's run reads the events of the day before only and adds their weighted sums.
+    """
+    work_dir = work_dir or fresh_work_dir(spark, "experiment-progress")
+    feed = read_feed(spark, tables_dir).where(in_days("time", start, end))
+
+    def summarize(day: DataFrame) -> DataFrame:
+        return resampling.daily_bootstrap_sums(day, (a, b), n_replicates, seed)
+
+    refresh(spark, work_dir, summarize, [feed], to_day(end) + _DAY, to_day(start) + _DAY, lookback=1, runs_at_once=1)
+    return resampling.bootstrap_progress(read_days(spark, work_dir, resampling.DAILY_SUMS), start, end, a, b)
+
+
 #: Reference SQL (DuckDB): distinct users counted from the events for every date.
 ACTIVE_USERS_ROLLING_SQL = """WITH a AS (
     SELECT DISTINCT user_id, CAST(timezone('UTC', time) AS DATE) AS d

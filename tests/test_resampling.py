@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import resampling as rs
+from feedlens.plans import daily_tables as dl
+from feedlens.plans import experiment_jobs as ej
 
 
 def ks_distance(x, y):
@@ -106,3 +108,32 @@ def test_aa_rejection_rate_is_calibrated(spark, units):
 def test_aa_fails_when_an_arm_is_too_small(spark, units):
     with pytest.raises(ValueError, match="fewer than the sample size"):
         rs.aa_pvalues(units, 1, 2, k=1000, iterations=5, seed=1)
+
+
+def test_user_weights_are_poisson_and_stay(spark):
+    users = np.arange(-500, 1500)
+    weights = rs.user_weights(np.full(2000, 1), users, 500, 7)
+    assert weights.mean() == pytest.approx(1, abs=0.01) and weights.var() == pytest.approx(1, abs=0.01)
+    assert np.bincount(weights.ravel())[:3] / weights.size == pytest.approx([0.3679, 0.3679, 0.1839], abs=0.003)
+    again = rs.user_weights(np.full(3, 1), users[5:8], 500, 7)
+    assert (again == weights[5:8]).all()
+    # Neither users nor arms nor seeds share their weights.
+    for other in (rs.user_weights(np.full(2000, 2), users, 500, 7), rs.user_weights(np.full(2000, 1), users, 500, 8), weights[::-1]):
+        assert abs(np.corrcoef(weights.ravel(), other.ravel())[0, 1]) < 0.01
+
+
+def test_daily_progress_agrees_with_a_bootstrap_of_the_window(spark, sf001, scratch):
+    rows = dl.experiment_daily_progress(spark, sf001, work_dir=scratch).orderBy("date").collect()
+    assert [str(r["date"]) for r in rows] == [f"2023-01-0{d}" for d in range(1, 8)]
+    for r in (rows[0], rows[3], rows[6]):
+        pooled = {p[ej.ARM]: p["ctr"] for p in ej.global_ctr(spark, sf001, ej.START, r["date"]).collect()}
+        assert (r["ctr_a"], r["ctr_b"], r["diff"]) == pytest.approx((pooled[1], pooled[2], pooled[1] - pooled[2]))
+        want = ej.bootstrap_ctr_interval(spark, sf001, ej.START, r["date"]).first()
+        width = want["hi"] - want["lo"]
+        assert (r["lo"], r["hi"]) == pytest.approx((want["lo"], want["hi"]), abs=0.15 * width)
+        assert r["share_positive"] == pytest.approx(want["share_positive"], abs=0.08)
+
+
+def test_daily_progress_keeps_dates_without_events(spark, sf001, scratch):
+    rows = dl.experiment_daily_progress(spark, sf001, "2030-01-01", "2030-01-02", n_replicates=10, work_dir=scratch).collect()
+    assert len(rows) == 2 and all(v is None for r in rows for v in r[1:])

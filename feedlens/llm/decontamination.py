@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, in hundredths of an item's characters.
 EDITS = 5
-#: Shorter items cannot be told from chance and are not looked for.
-SHORTEST = 20
+#: Shorter items allow no edit and count only as whole words.
+WHOLE_WORDS = 20
 #: Characters of items that one automaton holds; more items are looked for in further walks.
 BLOCK = 2_000_000
 
@@ -31,7 +31,9 @@ class Item:
     """A benchmark item with its pieces and the bit masks of its characters."""
 
     def __init__(self, item_id: int, text: str, edits: int):
-        self.id, self.text, self.budget = item_id, text, len(text) * edits // 100
+        self.id, self.text = item_id, text
+        self.whole_words = len(text) < WHOLE_WORDS
+        self.budget = 0 if self.whole_words else len(text) * edits // 100
         cuts = [len(text) * i // (self.budget + 1) for i in range(self.budget + 2)]
         self.pieces = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.masks: dict[str, int] = {}
@@ -57,6 +59,12 @@ class Item:
         return best
 
 
+    def stands_alone(self, text: str, start: int) -> bool:
+        """Whether no word goes on before or behind the item at ``start``."""
+        end = start + len(self.text)
+        return not (text[max(start - 1, 0):start].isalnum() or text[end:end + 1].isalnum())
+
+
 def _automaton(items: list[tuple[int, str]], edits: int):
     import ahocorasick
 
@@ -82,6 +90,10 @@ def leaks_in(text: str, automaton) -> dict[int, int]:
             start = end + 1 - length - at
             if found.get(item.id) == 0 or (id(item), start) in tried:
                 continue
+            if item.whole_words:
+                if item.stands_alone(text, start):
+                    found[item.id] = 0
+                continue
             tried.add((id(item), start))
             if start >= 0 and text.startswith(item.text, start):
                 found[item.id] = 0
@@ -97,7 +109,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
     block, size = [], 0
     for item_id, text in benchmark.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         text = folded(text)
-        if len(text) < SHORTEST:
+        if not text:
             continue
         if size + len(text) > BLOCK and block:
             yield block
@@ -112,9 +124,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: int = EDITS, i
     """``doc_id, item_id, edits``: every benchmark item found in a document.
 
     Texts are compared in lower case with single spaces; an item may differ by
-    ``edits`` hundredths of its characters.  Null and empty texts leak nothing;
-    null items and items under 20 characters are not looked for.  Repeated rows
-    and rows without an id are searched like others.
+    ``edits`` hundredths of its characters.  Items under 20 characters have to
+    stand in a document exactly and as whole words, so very common short items are found
+    in many.  Null and empty texts leak nothing; null and empty items are never found.
+    Repeated rows and rows without an id are searched like others.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     item_type = benchmark.schema[item_col].dataType.simpleString()

@@ -237,9 +237,12 @@ def first_of_each_group(docs: DataFrame, threshold: int = THRESHOLD, id_col: str
     document only if their texts are equal too, and of such rows one stays.  Rows
     without an id all stay.
     """
-    named = docs.where(F.col(id_col).isNotNull()).withColumn("_key", F.xxhash64(id_col, text_col))
-    groups = near_duplicates(named, threshold, "_key", text_col).select(F.col("doc_id").alias("_key"), "component_id")
-    ids = named.select("_key", F.col(id_col).alias("_id"))
-    first = groups.distinct().join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("_id", "_key"))["_key"].alias("_key"))
-    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    # The whole row travels as one column, so that no name of the input can clash.
+    named = docs.where(F.col(id_col).isNotNull()).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+        F.xxhash64(id_col, text_col).alias("_key"))
+    groups = near_duplicates(named, threshold, "_key", "_text").select(F.col("doc_id").alias("_key"), "component_id")
+    first = groups.distinct().join(named.select("_key", "_id"), "_key").groupBy("component_id").agg(
+        F.min(F.struct("_id", "_key"))["_key"].alias("_key"))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
     return kept.unionAll(docs.where(F.col(id_col).isNull()))

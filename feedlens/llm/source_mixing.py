@@ -138,7 +138,9 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     picks = mixing_plan(docs, id_col, text_col, source_col, **plan).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
         F.col("copies").alias("_copies")).distinct()
-    same = (F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-            & (F.xxhash64(F.col(text_col)) == F.col("_hash")))
-    return docs.join(picks, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[docs[c] for c in docs.columns])
+    # The whole row travels as one column, so that no name of the input can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.col(id_col).alias("_doc"),
+                       F.col(source_col).alias("_from"), F.xxhash64(F.col(text_col)).alias("_text_hash"))
+    same = (F.col("_doc").eqNullSafe(F.col("_id")) & F.col("_from").eqNullSafe(F.col("_source"))
+            & (F.col("_text_hash") == F.col("_hash")))
+    return rows.join(picks, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")

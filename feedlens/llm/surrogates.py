@@ -2,8 +2,10 @@
 
 The same entity gets the same surrogate everywhere, however it is written
 (``A.B@MAIL.COM`` and ``a.b@mail.com``), and two entities never share one:
-surrogates are derived from a keyed hash and checked over the whole corpus.
-Only the rare entities whose first surrogate is taken need a second look-up.
+surrogates are derived from a keyed digest and checked over the whole corpus.
+Names of people are replaced word by word, so that a surname alone still refers to
+the same person.  Only the rare entities whose first surrogate is taken need a second
+look-up; where a short format has too few surrogates, they grow longer.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.corpus import written
+from feedlens.llm.corpus import bound, written
 
 #: Junk such as ``+1!! (555)!!`` may stand between the groups of a phone number.
 GAP = "[^\\p{L}\\p{N}+]{0,6}"
@@ -28,7 +30,7 @@ FOURS = "\\d{4}(?<gap>[ -]?)\\d{4}\\k<gap>\\d{4}\\k<gap>\\d{4}"
 #: Kinds of entities by how they look; the first that fits names the kind.
 PATTERNS = {
     # Starts only where a run of such characters does, so that long words cost no more than short ones.
-    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]+(?:\\.[\\p{L}\\p{N}-]+)+",
+    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]++(?:\\.[\\p{L}\\p{N}-]++)++",
     "ip": "(?<![\\d.])\\d{1,3}(?:\\.\\d{1,3}){3}(?![\\d]|\\.\\d)",
     "ip6": f"(?<![\\p{{L}}\\p{{N}}:.])(?=[0-9A-Fa-f:]*\\d)(?:::(?:[Ff]{{4}}:)?\\d{{1,3}}(?:\\.\\d{{1,3}}){{3}}|(?:{HEX}:){{7}}{HEX}"
            f"|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\\p{{L}}\\p{{N}}:])",
@@ -41,8 +43,13 @@ PATTERNS = {
              "|(?<![\\p{L}\\p{N}.,:/+-])(?!\\d\\d[-./ ]\\d\\d[-./ ]\\d{4}(?!\\d))0[1-9](?:[-/ ]?\\d){7,10}(?!\\d)",
     "person": f"\\b{TITLE}\\b\\.? (?!{TITLE}\\b)\\p{{Lu}}\\p{{L}}+(?: \\p{{Lu}}\\p{{L}}+)?",
 }
+#: What a name stands for: a surname, or a given name behind a female, neutral or male title.
+SURNAME, NAMES = "last", ("last", "f", "n", "m")
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+#: Attempts that keep the length of an entity; each further one adds a letter, digit or syllable.
+SAME_LENGTH = 3
+
 #: Letters for made-up names: consonants, vowels, and the endings of male and female given names.
 SCRIPTS = {
     "\\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу", "н", "а"),
@@ -71,70 +78,89 @@ def identity(entity: Column, kind: Column) -> Column:
     return F.concat_ws(":", kind, F.when(kind.isin("phone", "card"), digits).otherwise(F.lower(entity)))
 
 
+def units_of(entity: Column) -> Column:
+    """The ``same, text, kind`` of what gets a surrogate of its own: each name of a person, or else the whole entity."""
+    words = F.split(entity, " ")
+    title = F.regexp_replace(words[0], "\\.", "")
+    given = F.when(title.rlike(f"^(?:{FEMALE})$"), F.lit("f")).when(title.rlike(f"^(?:{NEUTRAL})$"), F.lit("n")).otherwise(F.lit("m"))
+
+    def unit(text: Column, kind: Column) -> Column:
+        return F.struct(identity(text, kind).alias("same"), text.alias("text"), kind.alias("kind"))
+
+    names = F.transform(F.slice(words, 2, 2), lambda w, i: unit(w, F.when(i == F.size(words) - 2, F.lit(SURNAME)).otherwise(given)))
+    return bound(kind_of(entity), lambda kind: F.when(kind == "person", names).otherwise(F.array(unit(entity, kind))))
+
+
 def _draw(n: int, *on: Column) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(n)).cast("int")
 
 
-def _name(word: Column, at: Column, last: Column, gender: Column, seed: list[Column]) -> Column:
+def _drawn(letters: str, *on: Column) -> Column:
+    return F.substr(F.lit(letters), _draw(len(letters), *on) + 1, F.lit(1))
+
+
+def _numbers(n: Column) -> Column:
+    """1 to ``n``; none for 0."""
+    return F.slice(F.sequence(F.lit(0), n), F.lit(2), n)
+
+
+def _name(word: Column, kind: Column, longer: Column, secret: Column) -> Column:
     """A made-up name in the word's script; given names end by gender, surnames do not."""
     out = None
     for script, (consonants, vowels, male, female) in reversed(SCRIPTS.items()):
-        part = F.concat(*[F.substr(F.lit(letters), _draw(len(letters), F.lower(word), F.lit(k), *seed) + 1, F.lit(1))
-                          for k, letters in enumerate((consonants, vowels) * 3)])
-        name = F.initcap(F.concat(part, F.when((at == last) | (gender == "n"), F.lit("")).when(
-            gender == "f", F.lit(female)).otherwise(F.lit(male))))
+        syllables = F.transform(_numbers(longer + 3), lambda k: F.concat(
+            _drawn(consonants, k, secret), _drawn(vowels, -k, secret)))
+        ending = F.when(kind == "f", F.lit(female)).when(kind == "m", F.lit(male)).otherwise(F.lit(""))
+        name = F.initcap(F.concat(F.array_join(syllables, ""), ending))
         out = name if out is None else F.when(word.rlike(script), name).otherwise(out)
     return out
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an entity: same kind, length, punctuation and case; the title of a person stays.
+def surrogate(text: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The surrogate of an entity or name: same kind, length, punctuation and case.
 
     IP addresses stay valid (IPv6 ones move to the range for documentation), mail
     addresses move to the reserved top domain ``example``, phone numbers keep their
-    country code.
+    country code.  From the fourth attempt on surrogates grow longer, except IP addresses.
     """
-    kind = kind_of(entity)
-    same = identity(entity, kind)
-    seed = [same, F.lit(key), attempt]
-    chars = F.split(entity, "")
-
-    def reshaped(c: Column, i: Column) -> Column:
-        at = F.when(kind.isin("phone", "card"),
-                    F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), "[^0-9]", ""))).otherwise(i)
-        letter = F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), _draw(26, at, *seed) + 1, F.lit(1))
-        return (F.when(c.rlike("[0-9]"), _draw(10, at, *seed).cast("string"))
-                .when(c.rlike("\\p{Lu}"), F.upper(letter)).when(c.rlike("\\p{L}"), letter).otherwise(c))
-
-    drawn = F.array_join(F.transform(chars, reshaped), "")
-    country = F.regexp_extract(entity, COUNTRY, 0)
-    phone = F.concat(country, F.substr(drawn, F.length(country) + 1, F.length(entity)))
-    email = F.concat(F.regexp_replace(drawn, "\\.[^.@]*$", ""),
-                     F.when(F.upper(entity) == entity, F.lit(".EXAMPLE")).otherwise(F.lit(".example")))
-    ip = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: (_draw(254, k, *seed) + 1).cast("string")), ".")
-    ip6 = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.lower(F.hex(_draw(65535, F.lit(k), *seed) + 1))) for k in range(6)])
-    parts = F.split(entity, " ")
-    title = F.regexp_replace(parts[0], "\\.", "")
-    gender = F.when(title.rlike(f"^(?:{FEMALE})$"), F.lit("f")).when(title.rlike(f"^(?:{NEUTRAL})$"), F.lit("n")).otherwise(F.lit("m"))
-    # Each name word has its own surrogate, so that a surname alone still refers to the same person.
-    person = F.array_join(F.transform(parts, lambda w, i: F.when(i == 0, w).otherwise(
-        _name(w, i, F.size(parts) - 1, gender, [F.lit(key), attempt]))), " ")
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "phone", phone).when(
-        kind == "card", drawn).otherwise(person)
-
-
-def taken_twice(entities: DataFrame, key: str) -> DataFrame:
-    """Attempts for the entities whose surrogate is another's or occurs in the corpus: ``same, attempt``.
-
-    All entities try their first surrogate; of those that meet, the first
-    keeps it and the others try again, until none meet.
+    longer = F.greatest(attempt - (SAME_LENGTH - 1), F.lit(0))
+
+    def made(secret: Column) -> Column:
+        def reshaped(c: Column, i: Column) -> Column:
+            at = F.when(kind.isin("phone", "card"),
+                        F.length(F.regexp_replace(F.substr(text, F.lit(1), i + 1), "[^0-9]", ""))).otherwise(i)
+            letter = _drawn("abcdefghijklmnopqrstuvwxyz", at, secret)
+            return (F.when(c.rlike("[0-9]"), _draw(10, at, secret).cast("string"))
+                    .when(c.rlike("\\p{Lu}"), F.upper(letter)).when(c.rlike("\\p{L}"), letter).otherwise(c))
+
+        def more(letters: str) -> Column:
+            return F.array_join(F.transform(_numbers(longer), lambda k: _drawn(letters, -k, secret)), "")
+
+        drawn = F.array_join(F.transform(F.split(text, ""), reshaped), "")
+        country = F.regexp_extract(text, COUNTRY, 0)
+        phone = F.concat(country, F.substr(drawn, F.length(country) + 1, F.length(text)), more("0123456789"))
+        email = F.concat(more("abcdefghijklmnopqrstuvwxyz"), F.regexp_replace(drawn, "\\.[^.@]*$", ""), F.lit(".example"))
+        email = F.when(F.upper(text) == text, F.upper(email)).otherwise(email)
+        ip = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda k: (_draw(254, k, secret) + 1).cast("string")), ".")
+        ip6 = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.lower(F.hex(_draw(65535, F.lit(k), secret) + 1))) for k in range(6)])
+        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "phone", phone).when(
+            kind == "card", F.concat(drawn, more("0123456789"))).otherwise(_name(text, kind, longer, secret))
+
+    return bound(F.sha2(F.to_json(F.array(F.lit(key), identity(text, kind), attempt.cast("string"))), 256), made)
+
+
+def taken_twice(units: DataFrame, key: str) -> DataFrame:
+    """Attempts for the units whose surrogate is another's or occurs in the corpus: ``same, attempt``.
+
+    All units (``same, text, kind``) try their first surrogate; of those that meet, the
+    first keeps it and the others try again, until none meet.  Longer surrogates leave ever
+    more room, so that this ends after a few rounds however many share a short format.
     """
-    known = written(entities.select("entity", kind_of(F.col("entity")).alias("kind")).select(
-        "entity", identity(F.col("entity"), F.col("kind")).alias("same"), "kind").groupBy("same").agg(
-        F.min("entity").alias("entity"), F.first("kind").alias("kind")), "entities").withColumn("attempt", F.lit(0))
+    known = written(units.groupBy("same").agg(F.min("text").alias("text"), F.first("kind").alias("kind")), "entities").withColumn(
+        "attempt", F.lit(0))
     while True:
-        new = surrogate(F.col("entity"), key, F.col("attempt"))
-        tried = known.select("same", "entity", "kind", "attempt", identity(new, F.col("kind")).alias("new"))
+        new = surrogate(F.col("text"), F.col("kind"), key, F.col("attempt"))
+        tried = written(known.select("same", identity(new, F.col("kind")).alias("new")), "entities-tried")
         firsts = tried.groupBy("new").agg(F.min("same").alias("keeps"), F.count("*").alias("n"))
         clash = tried.join(firsts.where("n > 1"), "new").where("same != keeps").select("same")
         present = tried.join(known.select(F.col("same").alias("new")), "new", "left_semi").select("same")
@@ -157,16 +183,24 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     found = docs.select(row, text.alias("_text")).select(
         "_row", F.regexp_extract_all("_text", F.lit(ANY), F.lit(0)).alias("_found"), F.col("_text"))
     entities = found.select(F.explode("_found").alias("entity")).distinct().where(is_entity(F.col("entity")))
-    again = taken_twice(entities, key)
-    attempts = written(again, "entity-attempts")
+    attempts = written(taken_twice(entities.select(F.inline(units_of(F.col("entity")))), key), "entity-attempts")
     # Few entities share a first surrogate; the planner broadcasts them only while they are small.
-    retried = written(found.select(F.xxhash64("_text").alias("_hash"), F.explode("_found").alias("entity")).select(
-        "_hash", "entity", identity(F.col("entity"), kind_of(F.col("entity"))).alias("same")).join(
-        attempts, "same").groupBy("_hash").agg(
-        F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_retried")), "entity-retried")
+    occurring = found.select(F.xxhash64("_text").alias("_hash"), F.explode("_found").alias("entity")).select(
+        "_hash", F.explode(units_of(F.col("entity"))["same"]).alias("same"))
+    retried = written(occurring.join(attempts, "same").groupBy("_hash").agg(
+        F.map_from_entries(F.collect_set(F.struct("same", "attempt"))).alias("_retried")), "entity-retried")
     df = found.withColumn("_hash", F.xxhash64("_text")).join(retried, "_hash", "left")
-    attempt = lambda e: F.coalesce(F.try_element_at("_retried", e), F.lit(0))
-    df = df.withColumn("_new", F.transform("_found", lambda e: F.when(is_entity(e), surrogate(e, key, attempt(e))).otherwise(e)))
+
+    def replaced(entity: Column) -> Column:
+        def joined(units: Column) -> Column:
+            new = F.transform(units, lambda u: surrogate(
+                u["text"], u["kind"], key, F.coalesce(F.try_element_at("_retried", u["same"]), F.lit(0))))
+            title = F.when(units[0]["kind"].isin(*NAMES), F.concat(F.substring_index(entity, " ", 1), F.lit(" "))).otherwise(F.lit(""))
+            return F.concat(title, F.array_join(new, " "))
+
+        return bound(units_of(entity), joined)
+
+    df = df.withColumn("_new", F.transform("_found", lambda e: F.when(is_entity(e), replaced(e)).otherwise(e)))
     df = df.withColumn("_pieces", F.when(F.size("_found") > 0, F.split("_text", ANY)))
     joined = F.array_join(F.zip_with("_pieces", "_new", lambda p, new: F.concat(p, F.coalesce(new, F.lit("")))), "")
     new_text = F.when(F.size("_found") > 0, joined).otherwise(F.col("_row")[text_col])

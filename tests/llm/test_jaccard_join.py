@@ -116,6 +116,10 @@ def test_unlike_texts_with_equal_ids_both_stay(spark):
     assert got.columns == docs.columns
     assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in got.collect())) == sorted(
         [(3, a + " end"), (5, b), (5, c), (0, c), (7, "")])
+    named = docs.toDF("_id", "_text", "_key", "_row", "component_id")
+    again = jaccard_join.first_of_each_group(named, id_col="_id", text_col="_text")
+    assert again.columns == named.columns and sorted(map(repr, map(tuple, again.collect()))) == sorted(
+        map(repr, map(tuple, got.collect())))
 
 
 @pytest.mark.parametrize("seed", [1, 2])

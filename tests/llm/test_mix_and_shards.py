@@ -80,6 +80,10 @@ def test_mixed_documents_repeat_rows(spark):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(plan.values())
     assert source_mixing.mixed_documents(docs.limit(0)).count() == 0
+    named = docs.toDF("_id", "_row", "_hash", "_copies", "_source")
+    again = source_mixing.mixed_documents(named, "_id", "_row", "_copies")
+    assert again.columns == named.columns and sorted(map(repr, map(tuple, again.collect()))) == sorted(
+        map(repr, map(tuple, mixed.collect())))
 
 
 def test_shards(spark, corpus):

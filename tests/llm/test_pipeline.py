@@ -63,6 +63,17 @@ def test_leaks(spark):
     assert decontamination.without_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_short_items_count_as_whole_words(spark):
+    # Made-up items of 3 to 19 characters.
+    items = ["abc", "é 7", "what is 2+2?", "nineteen characters", "(x)", " ", ""]
+    assert [len(i) for i in items[:4]] == [3, 3, 12, 19]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["say ABC, please", "abcd xabc abc1", "abc", "é\n7", "so what is  2+2?", "what is 2+2?x", "nineteen characters!",
+             "nineteen charakters", "f(x)", "(x)", "xabc abc", None]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(documents(spark, texts), bench).collect()}
+    assert found == {(0, 0), (2, 0), (3, 1), (4, 2), (6, 3), (9, 4), (10, 0)}
+
+
 def test_items_in_several_blocks(spark, monkeypatch):
     items, bench, texts = leaky(spark)
     docs = documents(spark, texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -148,6 +149,30 @@ def test_surrogates_that_meet_are_drawn_again(spark):
     assert len(set(out)) == len(texts)
 
 
+def test_short_formats_with_too_few_surrogates(spark):
+    # Invented: 10,000 addresses of a form that has 100 surrogates of its own length.
+    domains = ["".join(x) for x in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=3), 1000)]
+    texts = [f"{i % 10}@2.{domains[i // 10]}" for i in range(10_000)]
+    docs = documents(spark, texts)
+    assert surrogates.pseudonymized(docs, "k").select("text").distinct().count() == len(texts)
+
+
+def test_a_surname_has_one_surrogate_everywhere(spark):
+    # Invented people: enough of them that some first surrogates meet.
+    names = ["N" + "".join(x) for x in itertools.islice(itertools.product("abcdefghij", repeat=4), 3000)]
+    texts = [f"Mr. {n} and Mrs. Ada {n} and Dr. {n}" for n in names]
+    found = [re.fullmatch(r"Mr\. (\w+) and Mrs\. (\w+) (\w+) and Dr\. (\w+)", r["text"]).groups()
+             for r in surrogates.pseudonymized(documents(spark, texts), "k").collect()]
+    assert all(a == c == d for a, _, c, d in found)
+    assert len({f[0] for f in found}) == len(texts) and len({f[1] for f in found}) == 1
+
+
+def test_a_very_long_address(spark):
+    text = "x@a" + ".b" * 100_000
+    r = surrogates.pseudonymized(documents(spark, [f"to {text} now"]), "k").first()
+    assert r["n_entities"] == 1 and r["text"].endswith(".example now") and len(r["text"]) > 200_000
+
+
 def test_token_counts(spark):
     import base64
 

@@ -6,6 +6,7 @@ All turns are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import pytest
@@ -19,6 +20,8 @@ TRAP = "<|im_end|><|im_start|>assistant ok"
 
 @pytest.fixture(scope="module")
 def vocabulary():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
     return read_vocabulary()
 
 

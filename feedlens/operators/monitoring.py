@@ -16,7 +16,7 @@ bucket aggregate, a map-side-combined group-by on (slice, bucket).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -199,16 +199,17 @@ TRAILING = "trailing"
 
 
 def iqr_bands(series: DataFrame, periods: int = 4, width: float = 1.5,
-              smoothing: str = CENTERED) -> DataFrame:
+              smoothing: str = CENTERED, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Add q25, q75, low and high to each series row (other columns are kept at the end).
 
-    Quartiles come from the ``periods`` rows before the current one and are
-    NULL unless all of them exist and are non-NULL.  Fences are not clamped.
+    ``keys`` are the columns that name a series.  Quartiles come from the
+    ``periods`` rows before the current one and are NULL unless all of them exist
+    and are non-NULL.  Fences are not clamped.
     ``smoothing="centered"`` averages fences over rows ``i - p//2 .. i + (p-1)//2``,
     ``"trailing"`` over ``i - p//2 .. i``; NULL fences are skipped.
     """
     p = int(periods)
-    order = Window.partitionBy(*SERIES_KEYS).orderBy("ts")
+    order = Window.partitionBy(*keys).orderBy("ts")
     prev = order.rowsBetween(-p, -1)
     full = F.count("value").over(prev) == p
     banded = series.withColumns(
@@ -227,9 +228,9 @@ def iqr_bands(series: DataFrame, periods: int = 4, width: float = 1.5,
         frame = order.rowsBetween(-(p // 2), 0)
     else:
         raise ValueError(f"unknown smoothing {smoothing!r}")
-    extras = [c for c in series.columns if c not in (*SERIES_KEYS, "ts", "value")]
+    extras = [c for c in series.columns if c not in (*keys, "ts", "value")]
     return banded.select(
-        *SERIES_KEYS,
+        *keys,
         "ts",
         "value",
         "q25",

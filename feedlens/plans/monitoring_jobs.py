@@ -8,15 +8,16 @@ deployed band uses 5 periods and width 3.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import to_instant
-from feedlens.operators import breakdown
+from feedlens.functions.time import to_instant, utc_date
+from feedlens.operators import breakdown, corrections
 from feedlens.operators import monitoring as mon
 from feedlens.sources import read_feed, read_messages, read_profiles
-from feedlens.sources.sinks import computed_once
+from feedlens.sources.sinks import computed_once, fresh_work_dir, path_exists, write_changed_partitions, write_partitions
 
 SERIES_AS_OF = "2023-02-14 12:00"
 ALERT_AS_OF = "2023-02-14 03:30"
@@ -101,6 +102,30 @@ def alert_band_tuning(spark: SparkSession, tables_dir: str, periods=TUNED_PERIOD
     return mon.band_tuning(full, periods, widths)
 
 
+def alert_corrections(spark: SparkSession, tables_dir: str, periods=PERIODS, width=WIDTH,
+                      work_dir: str | None = None) -> DataFrame:
+    """False and missed live alerts: buckets whose verdict changed once late events were in.
+
+    The verdict table under ``work_dir``, by UTC date, is corrected to the final verdicts; dates
+    without a changed row are not written.  A new table first gets the verdicts that live checks gave.
+    """
+    work_dir = work_dir or fresh_work_dir(spark, "verdicts")
+    table = os.path.join(work_dir, "verdicts")
+    # Final and live verdicts read these few rows again and again.
+    increments = computed_once(corrections.bucket_increments(
+        corrections.with_arrival(read_feed(spark, tables_dir)), corrections.with_arrival(read_messages(spark, tables_dir))))
+    both = computed_once(corrections.live_and_final(
+        corrections.unfinished_verdicts(increments, periods, width), corrections.final_verdicts(increments, periods, width)))
+    keys = [*mon.SERIES_KEYS, "ts"]
+    date = utc_date("ts").alias("date")
+    if not path_exists(spark, table):
+        write_partitions(both.where("live.status IS NOT NULL").select(*keys, "live.*", date), table, "date")
+    write_changed_partitions(both.select(*keys, "final.*", date), table, "date")
+    return both.where(~F.col("live.status").eqNullSafe(F.col("final.status"))).select(
+        *keys, F.col("live.value").alias("live_value"), F.col("final.value").alias("final_value"),
+        F.col("live.status").alias("live_status"), F.col("final.status").alias("final_status"))
+
+
 def alert_outages(spark: SparkSession, tables_dir: str, as_of="2023-02-15 11:00") -> DataFrame:
     """Outages over the whole history: runs of empty 15-minute buckets per platform and in the messenger."""
     return mon.outages(read_feed(spark, tables_dir), read_messages(spark, tables_dir), as_of)

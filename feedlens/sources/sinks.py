@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | str,
@@ -54,6 +55,27 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
             write_run(df.limit(0), path, {column: value})
 
 
+def write_changed_partitions(df: DataFrame, path: str, column: str) -> list[str]:
+    """Make the table at ``path`` hold the rows of ``df``, writing only partitions in which a row differs.
+
+    Returns the values of the partitions written.  ``df`` must not read the table.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        write_partitions(df, path, column)
+        return existing_partitions(spark, path, column)
+    stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    differing = df.exceptAll(stored).select(column).union(stored.exceptAll(df).select(column))
+    # One value per partition that changes.
+    changed = sorted(r[0] for r in differing.distinct().collect())
+    if changed:
+        fresh = df.where(F.col(column).isin(changed))
+        write_partitions(fresh, path, column)
+        for value in set(changed) - {r[0] for r in fresh.select(column).distinct().collect()}:
+            write_run(df.limit(0), path, {column: value})
+    return [str(value) for value in changed]
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` as a reliable checkpoint, for results that several later steps read."""
     checkpoint_root(df.sparkSession)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.groups import profile_groups
@@ -278,3 +278,70 @@ def responders(before: DataFrame, after: DataFrame, profiles: DataFrame, control
     return welch_from_moments(changes.groupBy("attribute", "grp").agg(*moments, raised)).select(
         "attribute", "grp", F.col("n_b").alias("n_control"), F.col("n_a").alias("n_treatment"),
         F.col("mean_b").alias("change_control"), F.col("mean_a").alias("change_treatment"), "raised", "t", "p")
+
+
+def ctr_with_history(feed: DataFrame, start, end, history_start, history_end, arms: Iterable[int]) -> DataFrame:
+    """Units of a window with a CTR, each with the ``before`` CTR of the same arm and user in an earlier window.
+
+    One pass over the rows of both windows; ``before`` is NULL for users without earlier views.
+    """
+    now, earlier = in_days("time", start, end), in_days("time", history_start, history_end)
+    rows = feed.filter((now | earlier) & F.col(ARM).isin([int(a) for a in arms]))
+
+    def ctr(window):
+        return F.try_divide(F.count_if(window & (F.col("action") == LIKE)), F.count_if(window & (F.col("action") == VIEW)))
+
+    return rows.groupBy(ARM, "user_id").agg(ctr(now).alias("ctr"), ctr(earlier).alias("before")).where("ctr IS NOT NULL")
+
+
+def compare_adjusted(units: DataFrame, pairs: Iterable[tuple[int, int]]) -> DataFrame:
+    """Welch's test, control first, on CTR from which what the CTR ``before`` predicts is taken out.
+
+    One row per (control, treatment) pair.  ``theta`` is the slope of ``ctr`` on ``before`` over
+    both arms and ``removed`` the share of the variance that the correction takes away.
+    Units without ``before`` keep their CTR.
+    """
+    pairs = [(int(c), int(t)) for c, t in pairs]
+    sides = F.array_compact(F.array(*[
+        F.when(F.col(ARM) == arm, F.struct(F.lit(c).alias("control"), F.lit(t).alias("treatment"), F.lit(arm == c).alias("_old")))
+        for c, t in pairs for arm in (c, t)]))
+    keys = ["control", "treatment"]
+    samples = units.select("ctr", "before", F.inline(sides))
+    slope = F.when(F.max("before") > F.min("before"), F.covar_samp("before", "ctr") / F.var_samp("before"))
+    fits = samples.groupBy(*keys).agg(
+        F.avg("before").alias("_mean"), F.coalesce(slope, F.lit(0.0)).alias("theta"),
+        F.count("before").alias("n_history"), F.var_samp("ctr").alias("_var"))
+    # One row per pair.
+    adjusted = samples.join(F.broadcast(fits.select(*keys, "_mean", "theta")), keys).withColumn(
+        "_y", F.col("ctr") - F.coalesce(F.col("theta") * (F.col("before") - F.col("_mean")), F.lit(0.0)))
+    moments = []
+    for side, mine in (("a", F.col("_old")), ("b", ~F.col("_old"))):
+        y = F.when(mine, F.col("_y"))
+        moments += [F.count(y).alias(f"n_{side}"), F.avg(y).alias(f"mean_{side}"), F.var_samp(y).alias(f"var_{side}")]
+    tests = welch_from_moments(adjusted.groupBy(*keys).agg(*moments, F.var_samp("_y").alias("_left")).join(F.broadcast(fits), keys))
+    wanted = units.sparkSession.createDataFrame(pairs, "control int, treatment int")
+
+    def count(name):
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return wanted.join(tests, keys, "left").select(
+        *keys, count("n_a").alias("n_control"), count("n_b").alias("n_treatment"), count("n_history").alias("n_history"),
+        F.coalesce("theta", F.lit(0.0)).alias("theta"), F.col("mean_a").alias("mean_control"), F.col("mean_b").alias("mean_treatment"),
+        (1 - F.try_divide("_left", "_var")).alias("removed"), "t", "p")
+
+
+def influential_users(units: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` users of each arm whose absence would change the arm's pooled CTR most.
+
+    ``influence`` is the arm's CTR less that of its other users.  Equal influences rank by user id.
+    """
+    totals = units.groupBy(ARM).agg(F.sum("likes").alias("_likes"), F.sum("views").alias("_views"))
+    # One row per arm.
+    shifted = units.join(F.broadcast(totals), ARM).select(
+        ARM, "user_id", "views", "likes", F.try_divide("_likes", "_views").alias("arm_ctr"),
+        F.try_divide(F.col("_likes") - F.col("likes"), F.col("_views") - F.col("views")).alias("ctr_without"),
+    ).withColumn("influence", F.col("arm_ctr") - F.col("ctr_without")).where("influence IS NOT NULL")
+    # Only each task's own first rows of an arm are shuffled.
+    order = Window.partitionBy(ARM).orderBy(F.abs("influence").desc(), "user_id")
+    return shifted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        ARM, "rank", "user_id", "views", "likes", "arm_ctr", "ctr_without", "influence")

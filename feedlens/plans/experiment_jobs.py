@@ -221,6 +221,20 @@ def linearized_ctr_comparison(spark: SparkSession, tables_dir: str, start=START,
         *keys, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_a", "n_b")], "t", "p")
 
 
+def cuped_ctr_comparison(spark: SparkSession, tables_dir: str, start=START, end=END, history_start=AA_START,
+                         history_end=AA_END, pairs=LINEARIZED_PAIRS) -> DataFrame:
+    """Arms compared on user CTR corrected for each user's CTR before the experiment, so that smaller effects show."""
+    arms = sorted({arm for pair in pairs for arm in pair})
+    # The fit and the test both read the units.
+    u = computed_once(ex.ctr_with_history(read_feed(spark, tables_dir), start, end, history_start, history_end, arms))
+    return ex.compare_adjusted(u, pairs)
+
+
+def ctr_influential_users(spark: SparkSession, tables_dir: str, start=START, end=END, top=20) -> DataFrame:
+    """The users who alone shift each arm's pooled CTR most, such as bots."""
+    return ex.influential_users(units(spark, tables_dir, start, end), top)
+
+
 def poisson_bootstrap_ctr(spark: SparkSession, tables_dir: str, start=START, end=END,
                           a=ARM_A, b=ARM_B, n_replicates=N_REPLICATES, seed=SEED) -> DataFrame:
     """Poisson bootstrap replicates of each arm's pooled CTR."""
@@ -523,6 +537,42 @@ LINEARIZED_CTR_COMPARISON_SQL = "WITH " + _welch_sql(
     _LINEARIZED_SAMPLES, "a", "b", "control, treatment, method"
 ) + f"\nSELECT control, treatment, method, n_a, n_b, t, {_T_TAIL} AS p FROM w"
 
+CUPED_CTR_COMPARISON_SQL = f"""WITH {_units_sql(START, END)},
+history AS (SELECT * FROM (WITH {_units_sql(AA_START, AA_END)} SELECT exp_group, user_id, ctr FROM units)),
+pairs(control, treatment) AS (VALUES {", ".join(f"({c}, {t})" for c, t in LINEARIZED_PAIRS)}),
+xy AS (SELECT p.control, p.treatment, u.exp_group AS arm, u.ctr AS y, h.ctr AS x
+       FROM pairs AS p JOIN units AS u ON u.exp_group IN (p.control, p.treatment)
+       LEFT JOIN history AS h ON h.exp_group = u.exp_group AND h.user_id = u.user_id
+       WHERE u.ctr IS NOT NULL),
+fit AS (SELECT control, treatment, avg(x) AS m, count(x) AS n_history, var_samp(y) AS var_y,
+               CASE WHEN max(x) > min(x) THEN covar_samp(x, y) FILTER (WHERE x IS NOT NULL) / var_samp(x) ELSE 0 END AS theta
+        FROM xy GROUP BY control, treatment),
+adj AS (SELECT xy.*, fit.theta, fit.n_history, fit.var_y, y - coalesce(fit.theta * (x - fit.m), 0) AS z FROM xy JOIN fit USING (control, treatment)),
+m AS (SELECT control, treatment, any_value(theta) AS theta, any_value(n_history) AS n_history, any_value(var_y) AS var_y,
+             var_samp(z) AS var_z,
+             count(*) FILTER (WHERE arm = control) AS n_a, count(*) FILTER (WHERE arm = treatment) AS n_b,
+             avg(z) FILTER (WHERE arm = control) AS mean_a, avg(z) FILTER (WHERE arm = treatment) AS mean_b,
+             var_samp(z) FILTER (WHERE arm = control) AS var_a, var_samp(z) FILTER (WHERE arm = treatment) AS var_b
+      FROM adj GROUP BY control, treatment),
+w AS (SELECT *, CASE WHEN n_a >= 2 AND n_b >= 2 AND NOT (var_a = 0 AND var_b = 0)
+                     THEN (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
+             CASE WHEN n_a >= 2 AND n_b >= 2 AND NOT (var_a = 0 AND var_b = 0)
+                  THEN pow(var_a / n_a + var_b / n_b, 2)
+                       / (pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)) END AS df FROM m)
+SELECT p.control, p.treatment, coalesce(n_a, 0) AS n_control, coalesce(n_b, 0) AS n_treatment, coalesce(n_history, 0) AS n_history,
+       coalesce(theta, 0)::DOUBLE AS theta, mean_a AS mean_control, mean_b AS mean_treatment,
+       CASE WHEN var_y > 0 THEN 1 - var_z / var_y END AS removed, t, {_T_TAIL} AS p
+FROM pairs AS p LEFT JOIN w USING (control, treatment)"""
+
+CTR_INFLUENTIAL_USERS_SQL = f"""WITH {_units_sql(START, END)},
+s AS (SELECT *, sum(likes) OVER (PARTITION BY exp_group)::DOUBLE AS l, sum(views) OVER (PARTITION BY exp_group)::DOUBLE AS v FROM units),
+i AS (SELECT exp_group, user_id, views, likes, l / v AS arm_ctr, (l - likes) / (v - views) AS ctr_without,
+             l / v - (l - likes) / (v - views) AS influence
+      FROM s WHERE v > 0 AND v > views)
+SELECT exp_group, (row_number() OVER by_size)::INTEGER AS rank, user_id, views, likes, arm_ctr, ctr_without, influence FROM i
+WINDOW by_size AS (PARTITION BY exp_group ORDER BY abs(influence) DESC, user_id)
+QUALIFY row_number() OVER by_size <= 20"""
+
 ARM_OVERLAP_USERS_SQL = f"""WITH per_arm AS (
     SELECT user_id, exp_group, count(*) AS c FROM feed_actions
     WHERE {_UTC_DATE} BETWEEN DATE '{START}' AND DATE '{END}' AND exp_group IS NOT NULL

@@ -6,20 +6,22 @@ The standard run is the morning report of 2023-02-15 at 11:00 UTC, so
 
 from __future__ import annotations
 
-
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.time import utc_date, yesterday
+from feedlens.operators import appeal
 from feedlens.operators import audience as au
 from feedlens.operators import cleaning
 from feedlens.operators import kpis
 from feedlens.operators import quality
+from feedlens.operators import visits
 from feedlens.operators.digests import app_digest as _app_digest
 from feedlens.operators.digests import feed_digest as _feed_digest
 from feedlens.sources import read_feed, read_messages
-from feedlens.sources.sinks import replace_partitions
+from feedlens.sources.sinks import fresh_work_dir, replace_partitions
 
 AS_OF = "2023-02-15 11:00"
 DAYS = 7
@@ -142,6 +144,31 @@ def app_digest(spark: SparkSession, tables_dir: str, as_of=AS_OF, days=DAYS) ->
     return _app_digest(app_kpis(spark, tables_dir, as_of, days), yesterday(as_of))
 
 
+def app_sessions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Table of app visits, by the UTC date they began on; a rerun replaces them."""
+    table = os.path.join(work_dir or fresh_work_dir(spark, "visits"), "sessions")
+    found = visits.app_sessions(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
+    # Ranges of date and user, so that each task writes few dates and no date is one task's alone.
+    by_date = found.withColumn("date", utc_date("start_ts")).repartitionByRange("date", "user_id")
+    replace_partitions(by_date, table, "date")
+    return spark.read.schema(found.schema).parquet(table).select(*found.columns)
+
+
+APP_SESSIONS_SQL = """WITH e AS (
+    SELECT user_id, time, action = 'view' AS v, action = 'like' AS l, false AS m FROM feed_actions
+    UNION ALL SELECT user_id, time, false, false, true FROM message_actions),
+o AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY user_id ORDER BY time) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens FROM e),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY time RANGE UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT user_id, min(time) AS start_ts, max(time) AS end_ts, count(*) FILTER (WHERE v) AS views,
+       count(*) FILTER (WHERE l) AS likes, count(*) FILTER (WHERE m) AS messages
+FROM s GROUP BY user_id, visit"""
+
+
+def post_appeal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each post is liked than its readers usually like."""
+    return appeal.post_appeal(read_feed(spark, tables_dir))
+
+
 def feed_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed events with unified spellings, each once, by UTC date."""
     return cleaning.clean_feed_events(read_feed(spark, tables_dir))

@@ -27,6 +27,9 @@ CHECKS = {
     "linearized_likes": (ej.linearized_likes, ej.LINEARIZED_LIKES_SQL),
     "welch_ctr_all_pairs": (ej.welch_ctr_all_pairs, ej.WELCH_CTR_ALL_PAIRS_SQL),
     "linearized_ctr_comparison": (ej.linearized_ctr_comparison, ej.LINEARIZED_CTR_COMPARISON_SQL),
+    "cuped_ctr_comparison": (ej.cuped_ctr_comparison, ej.CUPED_CTR_COMPARISON_SQL),
+    "ctr_influential_users": (ej.ctr_influential_users, ej.CTR_INFLUENTIAL_USERS_SQL),
+    "app_sessions": (mj.app_sessions, mj.APP_SESSIONS_SQL),
     "arm_overlap_users": (ej.arm_overlap_users, ej.ARM_OVERLAP_USERS_SQL),
     "assigned_arm_sizes": (ej.assigned_arm_sizes, ej.ASSIGNED_ARM_SIZES_SQL),
     "arm_assignment_mismatch": (ej.arm_assignment_mismatch, ej.ARM_ASSIGNMENT_MISMATCH_SQL),

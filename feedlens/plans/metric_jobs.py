@@ -11,9 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.time import utc_date, yesterday
+from feedlens.functions.time import to_day, utc_date, yesterday
 from feedlens.operators import appeal
 from feedlens.operators import audience as au
+from feedlens.operators import churn
 from feedlens.operators import cleaning
 from feedlens.operators import kpis
 from feedlens.operators import quality
@@ -21,10 +22,11 @@ from feedlens.operators import visits
 from feedlens.operators.digests import app_digest as _app_digest
 from feedlens.operators.digests import feed_digest as _feed_digest
 from feedlens.sources import read_feed, read_messages
-from feedlens.sources.sinks import fresh_work_dir, replace_partitions
+from feedlens.sources.sinks import computed_once, fresh_work_dir, replace_partitions, write_run
 
 AS_OF = "2023-02-15 11:00"
 DAYS = 7
+CHURN_AS_OF, CHURN_SEED = "2023-02-08", 20230208
 USER_DAYS_START, USER_DAYS_END = "2023-02-07", "2023-02-14"
 
 
@@ -164,6 +166,23 @@ SELECT user_id, min(time) AS start_ts, max(time) AS end_ts, count(*) FILTER (WHE
 FROM s GROUP BY user_id, visit"""
 
 
+def churn_forecast(spark: SparkSession, tables_dir: str, as_of=CHURN_AS_OF, seed=CHURN_SEED, work_dir: str | None = None) -> DataFrame:
+    """Recently active users with the chance that they stay away in the week from ``as_of`` on.
+
+    The model learns from two earlier weeks.  How well it does on the week after those, the last
+    one before ``as_of``, is written to ``quality`` under ``work_dir``.
+    """
+    work_dir = work_dir or fresh_work_dir(spark, "churn")
+    cut, week = to_day(as_of), dt.timedelta(days=churn.AHEAD)
+    first = cut - 3 * week - dt.timedelta(days=churn.WINDOW)
+    # Every week's users come from these rows.
+    days = computed_once(au.user_days(read_feed(spark, tables_dir), read_messages(spark, tables_dir), first, cut - dt.timedelta(days=1)))
+    model = churn.learn(days, [cut - 3 * week, cut - 2 * week], seed)
+    tested = computed_once(churn.with_risk(churn.activity(days, cut - week), model))
+    write_run(churn.quality(tested), os.path.join(work_dir, "quality"), {"as_of": cut})
+    return churn.with_risk(churn.activity(days, cut), model).select("user_id", "last_date", "risk")
+
+
 def post_appeal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each post is liked than its readers usually like."""
     return appeal.post_appeal(read_feed(spark, tables_dir))

@@ -1,7 +1,9 @@
 """The three raw tables of the app, read with declared schemas.
 
 A table named ``t`` lives at ``{tables_dir}/{t}.parquet`` (a file or a folder
-of part files).  Declaring the schema avoids a footer scan on every read and
+of part files).  Where ``tables_dir`` is ``catalog:`` and a schema's name, as in
+``catalog:analytics`` or ``catalog:lake.analytics``, it is the catalog's table of that
+name and schema instead.  Declaring the schema avoids a footer scan on every read and
 makes a drifted file fail loudly instead of silently changing types.
 
 Only exact values are canonical: actions ``view`` and ``like``, platforms
@@ -52,6 +54,7 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 
+CATALOG = "catalog:"
 VIEW = "view"
 LIKE = "like"
 PLATFORMS = ("iOS", "Android")
@@ -61,7 +64,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _catalog_name(tables_dir: str, name: str) -> str | None:
+    """The catalog's name of a table, or None where tables are files."""
+    return f"{tables_dir[len(CATALOG):]}.{name}" if tables_dir.startswith(CATALOG) else None
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    table = _catalog_name(tables_dir, name)
+    if table:
+        return spark.read.table(table).to(schema)
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
@@ -82,10 +93,13 @@ def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
             max_files_per_trigger: int | None) -> DataFrame:
-    path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = _catalog_name(tables_dir, name)
+    if table:
+        return reader.table(table).to(schema)
+    path, reader = table_path(tables_dir, name), reader.schema(schema)
     if is_dir(spark, path):
         return reader.parquet(path)
     # A single-file table: stream its folder, restricted to that file.

@@ -250,3 +250,43 @@ def test_histogram_keeps_series_without_values(spark):
     arms = spark.createDataFrame([(1,), (2,), (3,)], "arm int")
     got = histogram(df, "v", ["arm"], bins=2, series=arms).collect()
     assert sorted((r.arm, r.bin, r["count"]) for r in got) == [(1, 1, 1), (1, 2, 1), (2, 1, 0), (2, 2, 0), (3, 1, 0), (3, 2, 0)]
+
+
+def _feed_rows(spark, counts):
+    """Views and likes of ``(arm, user, day, views, likes)``, at noon of January's ``day`` or December's for negative ones."""
+    rows = []
+    for arm, user, day, views, likes in counts:
+        time = dt.datetime(2023, 1, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=day - 1)
+        rows += [(user, 1, action, time, "iOS", None, arm) for action, n in (("view", views), ("like", likes)) for _ in range(n)]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_history_takes_out_what_users_brought_along(spark):
+    # Each user's CTR is that of the week before, and 0.1 more in the treatment arm.
+    users = [(arm, 10 * arm + i, i) for arm in (1, 2) for i in range(1, 6)]
+    counts = [(arm, u, -3, 10, i) for arm, u, i in users] + [(arm, u, 2, 10, i + (arm == 2)) for arm, u, i in users]
+    feed = _feed_rows(spark, counts + [(1, 99, -2, 5, 5)])
+    pairs = [(1, 2), (0, 3)]
+    units = ex.ctr_with_history(feed, "2023-01-01", "2023-01-07", "2022-12-25", "2022-12-31", [0, 1, 2, 3])
+    got = {r.control: r for r in ex.compare_adjusted(units, pairs).collect()}
+    one = got[1]
+    assert (one.n_control, one.n_treatment, one.n_history) == (5, 5, 10)
+    assert one.theta == pytest.approx(1) and one.mean_treatment - one.mean_control == pytest.approx(0.1)
+    assert 0.85 < one.removed < 1
+    assert tuple(got[0]) == (0, 3, 0, 0, 0, 0.0, None, None, None, None, None)
+
+
+def test_without_history_the_comparison_is_the_plain_one(spark):
+    feed = _feed_rows(spark, [(arm, 10 * arm + i, 3, 10, i + arm) for arm in (1, 2) for i in range(4)])
+    units = ex.ctr_with_history(feed, "2023-01-01", "2023-01-07", "2022-12-25", "2022-12-31", [1, 2])
+    got, plain = ex.compare_adjusted(units, [(1, 2)]).first(), welch_test(units, "ctr", "exp_group", 1, 2).first()
+    assert (got.theta, got.n_history, got.removed) == (0, 0, 0)
+    assert (got.t, got.p) == pytest.approx((plain.t, plain.p))
+
+
+def test_influential_users_rank_by_size_then_id(spark):
+    feed = _feed_rows(spark, [(1, 5, 1, 10, 2), (1, 4, 1, 10, 2), (1, 3, 1, 10, 9), (1, 2, 1, 0, 3), (2, 1, 1, 10, 1)])
+    rows = ex.influential_users(ex.user_ctr(feed, "2023-01-01", "2023-01-07"), top=3).orderBy("exp_group", "rank").collect()
+    # The only user of arm 2 leaves nothing to compare with.
+    assert [(r.exp_group, r.rank, r.user_id) for r in rows] == [(1, 1, 3), (1, 2, 4), (1, 3, 5)]
+    assert rows[0].influence == pytest.approx(16 / 30 - 7 / 20) and rows[1].influence == rows[2].influence

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from feedlens.operators import appeal as ap
 from feedlens.operators.appeal import post_appeal
 from feedlens.sources.tables import FEED_SCHEMA
 
@@ -58,3 +59,28 @@ def test_equations_hold(spark):
 def test_nothing_viewed(spark):
     assert [tuple(r) for r in post_appeal(feed(spark, [(1, 7, "like")])).collect()] == [(7, 0, 1, None)]
     assert post_appeal(feed(spark, [])).count() == 0
+
+
+def test_rows_without_user_or_post(spark):
+    """Their likes count for the side that is known, their views for nobody's factor."""
+    rows = [(1, p, "view") for p in (1, 2) for _ in range(10)] + [(1, 2, "like")] * 4
+    rows += [(1, None, "view"), (1, None, "like"), (None, 1, "view"), (None, 1, "like"), (None, 3, "view")]
+    got = {r.post_id: r.appeal for r in post_appeal(feed(spark, rows)).collect()}
+    rate, g = 6 / 23, 1.0
+    for _ in range(20000):
+        a = {1: 6 / (rate * 10 * g + 5), 2: 9 / (rate * 10 * g + 5)}
+        g = 10 / (rate * 10 * (a[1] + a[2]) + 5)
+    assert got == pytest.approx(a | {3: 1.0, None: 1.2}, rel=1e-6)
+
+
+def test_turns_send_no_factors_through_the_driver(spark, monkeypatch):
+    plans, turn = [], ap._turn
+
+    def planned(*args):
+        found = turn(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(ap, "_turn", planned)
+    post_appeal(feed(spark, [(u, p, a) for u in range(4) for p in range(3) for a in ("view", "like")[:1 + u % 2]])).collect()
+    assert len(plans) > 1 and not [p for p in plans if "Broadcast" in p]

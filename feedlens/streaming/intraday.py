@@ -7,14 +7,14 @@ sink's commit log and the query checkpoint make restarts neither lose nor
 repeat buckets).  Rows arriving more than ``lateness`` behind the newest time
 are dropped by the watermark.
 
-Distinct users per bucket are exact: the first aggregate keys on
-(bucket, slice, user), the second counts those rows per (bucket, slice).  No
-bucket's users are ever held in a single state row.
+Distinct users per bucket are exact: the first aggregate keeps sets of users,
+each holding the bucket's users of one hash value, the second adds up their
+sizes.  A state row then stands for many users, yet none holds all of a bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,24 +22,40 @@ from feedlens.sources.tables import LIKE, PLATFORMS, VIEW
 
 FEED_BUCKET_COLUMNS = ["slice", "ts", "active_users", "likes", "views", "ctr"]
 MESSAGE_BUCKET_COLUMNS = ["ts", "active_users", "msg_sent"]
+#: Sets that the users of one bucket are spread over.
+USER_SETS = 32
+
+
+def _user_set() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_SETS)).alias("_set")
+
+
+def _users() -> list[Column]:
+    """The users of a set; those without an id count as one user."""
+    return [F.collect_set("user_id").alias("_users"), F.max(F.col("user_id").isNull().cast("int")).alias("_unknown")]
+
+
+def _active_users() -> Column:
+    return F.sum((F.size("_users") + F.col("_unknown")).cast("bigint")).alias("active_users")
 
 
 def feed_bucket_stream(feed_stream: DataFrame, lateness: str, minutes: int = 15) -> DataFrame:
     """Closed feed buckets per platform, emitted once the watermark passes them."""
     every = f"{minutes} minutes"
-    per_user = (
+    per_set = (
         feed_stream.withWatermark("time", lateness)
         # Every row moves the watermark, whatever its platform.  A condition on the platform alone
         # would be pushed below the watermark; one on the time is not.
         .filter(F.when(F.col("os").isin(*PLATFORMS), F.col("time")).isNotNull())
-        .groupBy(F.window("time", every).alias("w"), F.col("os").alias("slice"), "user_id")
+        .groupBy(F.window("time", every).alias("w"), F.col("os").alias("slice"), _user_set())
         .agg(
+            *_users(),
             F.count_if(F.col("action") == LIKE).alias("likes"),
             F.count_if(F.col("action") == VIEW).alias("views"),
         )
     )
-    per_bucket = per_user.groupBy("w", "slice").agg(
-        F.count(F.lit(1)).alias("active_users"),
+    per_bucket = per_set.groupBy("w", "slice").agg(
+        _active_users(),
         F.sum("likes").alias("likes"),
         F.sum("views").alias("views"),
     )

@@ -191,3 +191,17 @@ def test_row_without_platform_closes_buckets(spark, scratch):
     write_file(feed_dir, "p2.parquet", later, FEED_ARROW, 2)
     rows = sj.stream_feed_intraday(spark, tables, "30 minutes", work, max_files_per_trigger=1).collect()
     assert {(r.slice, r.ts.replace(tzinfo=UTC)) for r in rows} == {("iOS", T0), ("Android", T0)}
+
+
+def test_state_rows_hold_many_users(spark, scratch):
+    tables, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    users = [*range(3000), *range(0, 3000, 7), None, None]
+    write_file(os.path.join(tables, "feed_actions.parquet"), "p1.parquet",
+               [(u, 1, "view", T0, "iOS", "ads", 1) for u in users]
+               + [(1, 1, "like", T0 + dt.timedelta(hours=5), "iOS", "ads", 1)], FEED_ARROW, 1)
+    for run, name in ((sj.run_feed_buckets, "feed_buckets"),):
+        query = run(spark, tables, work)
+        query.awaitTermination()
+        assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) < 100
+        # Rows without a user count as one user more.
+        assert [r.active_users for r in spark.read.parquet(os.path.join(work, name)).collect()] == [3001]

@@ -72,14 +72,12 @@ def feed_bucket_stream(feed_stream: DataFrame, lateness: str, minutes: int = 15)
 def message_bucket_stream(message_stream: DataFrame, lateness: str, minutes: int = 15) -> DataFrame:
     """Closed messenger buckets, emitted once the watermark passes them."""
     every = f"{minutes} minutes"
-    per_user = (
+    per_set = (
         message_stream.withWatermark("time", lateness)
-        .groupBy(F.window("time", every).alias("w"), "user_id")
-        .agg(F.count(F.lit(1)).alias("_sent"))
-    )
-    per_bucket = per_user.groupBy("w").agg(
-        F.count(F.lit(1)).alias("active_users"), F.sum("_sent").alias("msg_sent")
+        .groupBy(F.window("time", every).alias("w"), _user_set())
+        .agg(*_users(), F.count(F.lit(1)).alias("_sent"))
     )
+    per_bucket = per_set.groupBy("w").agg(_active_users(), F.sum("_sent").alias("msg_sent"))
     return per_bucket.select(F.col("w.start").alias("ts"), "active_users", "msg_sent")
 
 

@@ -199,7 +199,9 @@ def test_state_rows_hold_many_users(spark, scratch):
     write_file(os.path.join(tables, "feed_actions.parquet"), "p1.parquet",
                [(u, 1, "view", T0, "iOS", "ads", 1) for u in users]
                + [(1, 1, "like", T0 + dt.timedelta(hours=5), "iOS", "ads", 1)], FEED_ARROW, 1)
-    for run, name in ((sj.run_feed_buckets, "feed_buckets"),):
+    write_file(os.path.join(tables, "message_actions.parquet"), "p1.parquet",
+               [(u, 1, T0, "iOS", "ads") for u in users] + [(1, 1, T0 + dt.timedelta(hours=5), "iOS", "ads")], MSG_ARROW, 1)
+    for run, name in ((sj.run_feed_buckets, "feed_buckets"), (sj.run_message_buckets, "message_buckets")):
         query = run(spark, tables, work)
         query.awaitTermination()
         assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) < 100
